@@ -9,11 +9,18 @@ reproducible and independent of partitioning.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The grouped fit below runs in Python workers; shipping this module by value
+# lets it run where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COHORT = ["platform", "panel"]
 TREND_KEY = ["platform", "panel", "x_name"]
 # The two trends of run noise: against the failure rate and against the call load of passing samples.
@@ -75,16 +82,15 @@ def regression_band(
         .select(*TREND_KEY, "n", "b", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
         .select(*TREND_KEY, "b", F.pmod(F.xxhash64(F.lit(seed), "b", "j"), F.col("n")).alias("idx"))
     )
-    replicates = (
-        draws.join(indexed, [*TREND_KEY, "idx"])
+    # Sums are folded over each replicate's points in index order, so a rerun
+    # gives the same bits whatever the partitioning.
+    counted = draws.groupBy(*TREND_KEY, "b", "idx").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    per_rep = (
+        counted.join(indexed, [*TREND_KEY, "idx"])
         .groupBy(*TREND_KEY, "b")
-        .agg(
-            F.regr_slope("y", "x").alias("b_slope"),
-            F.regr_intercept("y", "x").alias("b_intercept"),
-            (F.min("x") < F.max("x")).alias("varied"),
-        )
-        .where("varied")
+        .agg(F.array_sort(F.collect_list(F.struct("idx", "c", "x", "y"))).alias("pts"))
     )
+    replicates = per_rep.select(*TREND_KEY, "b", *_ordered_fit(F.col("pts"))).where("varied")
     steps = grid - 1 if grid > 1 else 1
     lines = fitted.select(
         *TREND_KEY, "slope", "intercept", "x_min", "x_max",
@@ -107,6 +113,23 @@ def regression_band(
     )
 
 
+def _ordered_fit(pts: F.Column) -> list[F.Column]:
+    """Least-squares slope and intercept of weighted points, summed in array order."""
+    zero = F.lit(0.0)
+    n = F.aggregate(pts, zero, lambda acc, p: acc + p["c"])
+    mx = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * p["x"]) / n
+    my = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * p["y"]) / n
+    sxx = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * (p["x"] - mx) * (p["x"] - mx))
+    sxy = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * (p["x"] - mx) * (p["y"] - my))
+    slope = F.try_divide(sxy, sxx)
+    return [
+        slope.alias("b_slope"),
+        (my - slope * mx).alias("b_intercept"),
+        (F.array_min(F.transform(pts, lambda p: p["x"])) < F.array_max(F.transform(pts, lambda p: p["x"]))).alias(
+            "varied"),
+    ]
+
+
 TRIMMED_SCHEMA = "platform string, panel string, slope double, intercept double, n_kept bigint, n_dropped bigint, rounds bigint"
 
 

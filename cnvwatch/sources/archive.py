@@ -38,10 +38,6 @@ TABLE_SCHEMAS = {
 }
 
 
-def _columns(schema: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
-
-
 @dataclass(frozen=True)
 class Archive:
     """The six input tables of one archive and the root its paths start with."""
@@ -59,8 +55,8 @@ class Archive:
         """Read the six tables from `{data_dir}/{table}.parquet`."""
         frames = {}
         for table, schema in TABLE_SCHEMAS.items():
-            df = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
-            frames[table] = df.select(*_columns(schema))
+            # A declared schema spares the footer reads of schema inference and prunes extra columns.
+            frames[table] = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
         return cls.from_tables(frames, root=root)
 
     @classmethod
