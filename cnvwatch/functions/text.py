@@ -1,7 +1,10 @@
-"""Column functions for the plain-text files of the archive.
+"""Spark SQL expressions for the plain-text files of the archive.
 
-All of them are built from Spark SQL expressions so they run inside
-whole-stage code generation; none calls back into Python.
+The builders take the SQL text of an input expression (usually a column
+name) and return SQL text, so a whole parser becomes one expression that is
+handed to Spark at once and runs inside whole-stage code generation; none
+calls back into Python. The `Column` wrappers at the end are for callers
+that work with column names.
 """
 
 from __future__ import annotations
@@ -11,44 +14,79 @@ from pyspark.sql import functions as F
 
 # A line break is CRLF, CR or LF.
 LINE_BREAK = r"\r\n|\r|\n"
+# One line break at the very end of a body.
+FINAL_BREAK = r"(\r\n|\r|\n)\z"
+# Leading or trailing white space (tabs and line breaks included).
+EDGE_SPACE = r"\A\s+|\s+\z"
 # A decimal number with an optional exponent, as a whole field.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A whole-number field.
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
-def body_lines(body: Column) -> Column:
-    """Split a file body into lines at CRLF, CR or LF.
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding `text` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Text after the last line break is a line only when it is non-empty, so
-    'a\\n' is one line and the empty body has none.
-    """
-    trimmed = F.regexp_replace(body, r"(\r\n|\r|\n)\z", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, LINE_BREAK, -1)
+
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lines_sql(body: str) -> str:
+    """Lines of a body split at CRLF, CR or LF; text after the last break is a line only when non-empty."""
+    return (
+        f"CASE WHEN {body} = '' THEN CAST(array() AS array<string>) "
+        f"ELSE split(regexp_replace({body}, {sql_literal(FINAL_BREAK)}, ''), {sql_literal(LINE_BREAK)}, -1) END"
     )
 
 
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (tabs and line breaks included)."""
-    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+def strip_sql(text: str) -> str:
+    """Text without leading and trailing white space."""
+    return f"regexp_replace({text}, {sql_literal(EDGE_SPACE)}, '')"
 
 
-def finite_or_null(c: Column) -> Column:
+def finite_sql(value: str) -> str:
     """NaN and infinities become NULL, so they never pass a threshold or poison a mean."""
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
+    return f"(CASE WHEN isnan({value}) OR abs({value}) = double('Infinity') THEN NULL ELSE {value} END)"
+
+
+def decimal_sql(text: str) -> str:
+    """Text read as a finite double; anything that is not a decimal number gives NULL."""
+    s = strip_sql(text)
+    return finite_sql(f"(CASE WHEN {s} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN try_cast({s} AS double) END)")
+
+
+def integer_sql(text: str) -> str:
+    """Text read as a bigint; non-integers and overflows give NULL."""
+    s = strip_sql(text)
+    return f"(CASE WHEN {s} RLIKE {sql_literal(INTEGER_PATTERN)} THEN try_cast({s} AS bigint) END)"
+
+
+def body_lines(body: str) -> Column:
+    """Lines of the body held in column `body`."""
+    return F.expr(lines_sql(quote_name(body)))
+
+
+def strip_space(text: str) -> Column:
+    """Column `text` without surrounding white space."""
+    return F.expr(strip_sql(quote_name(text)))
+
+
+def parse_decimal(text: str) -> Column:
+    """Column `text` read as a finite double."""
+    return F.expr(decimal_sql(quote_name(text)))
 
 
-def parse_decimal(text: Column) -> Column:
-    """Read text as a finite double; anything that is not a decimal number gives NULL."""
-    s = strip_space(text)
-    return finite_or_null(F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double")))
+def parse_integer(text: str) -> Column:
+    """Column `text` read as a bigint."""
+    return F.expr(integer_sql(quote_name(text)))
 
 
-def parse_integer(text: Column) -> Column:
-    """Read text as a bigint; non-integers and overflows give NULL."""
-    s = strip_space(text)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+def finite_or_null(value: str) -> Column:
+    """Column `value` with NaN and infinities as NULL."""
+    return F.expr(finite_sql(quote_name(value)))
 
 
 def file_name(path: Column) -> Column:

@@ -50,7 +50,7 @@ def call_counts_by_file(bed: DataFrame) -> DataFrame:
     lines counts 0.
     """
     per_delivery = (
-        distinct_bed_lines(bed).where(is_call_line(F.col("line")))
+        distinct_bed_lines(bed).where(is_call_line("line"))
         .groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("cnv_calls"))
     )
     return current_bed_deliveries(bed).join(per_delivery, ["file_path", "landed_at"], "left").select(
@@ -61,7 +61,7 @@ def call_counts_by_file(bed: DataFrame) -> DataFrame:
 def read_qc_status(files: DataFrame, archive: Archive) -> DataFrame:
     """CNV status of every sample whose listed status file has a delivery."""
     status = current_bodies(archive.status_files).select(
-        F.col("file_path").alias("qc_path"), qc_status(F.col("content")).alias("cnv_qc")
+        F.col("file_path").alias("qc_path"), qc_status("content").alias("cnv_qc")
     )
     return files.where("has_qc").join(status, "qc_path").select(*SAMPLE_KEY, "cnv_qc")
 
@@ -69,7 +69,7 @@ def read_qc_status(files: DataFrame, archive: Archive) -> DataFrame:
 def read_cnv_metrics(files: DataFrame, archive: Archive) -> DataFrame:
     """stdev, mad, iqr and bivar of every sample whose listed metrics file has a delivery."""
     metrics = current_bodies(archive.metrics_files).select(
-        F.col("file_path").alias("metrics_path"), *metrics_fields(F.col("content"))
+        F.col("file_path").alias("metrics_path"), *metrics_fields("content")
     )
     return files.where("has_metrics").join(metrics, "metrics_path").select(
         *SAMPLE_KEY, "stdev", "mad", "iqr", "bivar"
@@ -95,8 +95,8 @@ def read_cnv_calls(files: DataFrame, archive: Archive, salt_buckets: int = 16) -
     """
     owners = files.where("has_bed").select(F.col("bed_path").alias("file_path"), *SAMPLE_KEY)
     lines = current_bed_lines(archive.bed_lines, owners, salt_buckets)
-    return lines.where(is_call_line(F.col("line"))).select(
-        *SAMPLE_KEY, "line_no", *call_fields(F.col("line"))
+    return lines.where(is_call_line("line")).select(
+        *SAMPLE_KEY, "line_no", *call_fields("line")
     )
 
 
@@ -112,10 +112,10 @@ def cnv_sample_table(
     present files.
     """
     status = by_folder(current_bodies(archive.status_files), ".cnv.qc", naming).select(
-        "sample_dir", qc_status(F.col("content")).alias("cnv_qc"), F.col("landed_at").alias("qc_landed")
+        "sample_dir", qc_status("content").alias("cnv_qc"), F.col("landed_at").alias("qc_landed")
     )
     metrics = by_folder(current_bodies(archive.metrics_files), ".metrics", naming).select(
-        "sample_dir", *metrics_fields(F.col("content")), F.col("landed_at").alias("metrics_landed")
+        "sample_dir", *metrics_fields("content"), F.col("landed_at").alias("metrics_landed")
     )
     counts = by_folder(call_counts_by_file(archive.bed_lines), ".cnv.bed", naming).select(
         "sample_dir", F.col("cnv_calls").alias("bed_calls"), F.col("landed_at").alias("bed_landed")

@@ -47,9 +47,9 @@ def read_coverage(files: DataFrame, archive: Archive) -> DataFrame:
     """
     enable_last_key_wins(files.sparkSession)
     records = coverage_bodies(files, archive).select(
-        *RUN_KEY, "file_path", F.explode(coverage_documents(F.col("content"))).alias("record")
+        *RUN_KEY, "file_path", F.explode(coverage_documents("content")).alias("record")
     )
-    return records.select(*RUN_KEY, "file_path", *coverage_fields(F.col("record")))
+    return records.select(*RUN_KEY, "file_path", *coverage_fields("record"))
 
 
 def normalize_coverage_sample(records: DataFrame, naming: NamingRules = DEFAULT_NAMING) -> DataFrame:
@@ -72,18 +72,14 @@ def fill_coverage(records: DataFrame) -> DataFrame:
         F.bool_or(~F.col("is_deep")).alias("run_has_standard"),
     )
     joined = records.join(flags, RUN_KEY)
-    zero = F.lit(0.0)
     filled = {}
     for c in COMMON_METRICS:
-        filled[c] = F.coalesce(F.col(c), zero)
+        filled[c] = f"coalesce(`{c}`, 0D)"
     for c in DEEP_METRICS:
-        filled[c] = F.when(F.col("run_has_deep"), F.coalesce(F.col(c), zero)).otherwise(F.col(c))
+        filled[c] = f"CASE WHEN run_has_deep THEN coalesce(`{c}`, 0D) ELSE `{c}` END"
     for c in STANDARD_METRICS:
-        filled[c] = F.when(F.col("run_has_standard"), F.coalesce(F.col(c), zero)).otherwise(F.col(c))
-    passthrough = [c for c in records.columns if c not in filled]
-    return joined.select(*passthrough, *[filled[c].alias(c) for c in COVERAGE_METRICS]).select(
-        *records.columns
-    )
+        filled[c] = f"CASE WHEN run_has_standard THEN coalesce(`{c}`, 0D) ELSE `{c}` END"
+    return joined.select(*[F.expr(filled[c]).alias(c) if c in filled else F.col(c) for c in records.columns])
 
 
 def coverage_qc(filled: DataFrame, rule: CoverageRule = DEFAULT_COVERAGE_RULE) -> DataFrame:

@@ -117,7 +117,7 @@ def status_change_history(status_files: DataFrame) -> DataFrame:
         bodies.withColumn("deliveries", F.count(F.lit(1)).over(per_path))
         .where(F.col("deliveries") >= 2)
         .withColumn("delivery_no", F.row_number().over(in_order).cast("bigint"))
-        .withColumn("cnv_qc", qc_status(F.col("content")))
+        .withColumn("cnv_qc", qc_status("content"))
     )
     previous = F.lag("cnv_qc").over(in_order)
     return numbered.select(

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cnvwatch.functions.text import DECIMAL_PATTERN, body_lines, strip_space
-from cnvwatch.operators.coverage import coverage_bodies
+from cnvwatch.functions.text import DECIMAL_PATTERN, sql_literal, strip_sql
 from cnvwatch.sources.archive import Archive
 from cnvwatch.sources.landing import current_bodies
 from cnvwatch.sources.parsers import (
@@ -22,12 +21,12 @@ from cnvwatch.sources.parsers import (
     TAIL_KEYS,
     enable_last_key_wins,
     metrics_data_line,
+    metrics_line_sql,
     qc_lines,
     qc_status,
 )
 
 ISSUE_COLUMNS = ["platform", "panel", "run_id", "sample", "file_path", "issue", "detail"]
-ISSUE_SCHEMA = "issue string, detail string"
 # Keys a record of each profile must carry.
 STANDARD_REQUIRED = ["sample"] + [k for k, _ in COMMON_KEYS + STANDARD_KEYS + TAIL_KEYS]
 DEEP_REQUIRED = ["sample"] + [k for k, _ in COMMON_KEYS + DEEP_KEYS + TAIL_KEYS]
@@ -54,13 +53,13 @@ def status_issues(files: DataFrame, archive: Archive) -> DataFrame:
     bodies = current_bodies(archive.status_files).select("file_path", "content")
     listed = _listed(files, "qc_path", "has_qc").join(bodies, "file_path", "left")
     delivered = F.col("content").isNotNull()
-    no_line = delivered & (F.size(qc_lines(F.col("content"))) == 0)
-    no_token = delivered & qc_status(F.col("content")).isNull()
+    no_line = delivered & (F.size(qc_lines("content")) == 0)
+    no_token = delivered & qc_status("content").isNull()
     return _explode_issues(listed, [
         _issue(~delivered, "not_delivered", F.lit("listed status file without any delivery")),
         _issue(no_line, "status_no_qc_line", F.lit("no line starts with #QC")),
         _issue(no_token, "status_no_token", F.concat(F.lit("last #QC line has no second word: "),
-                                                     F.try_element_at(qc_lines(F.col("content")), F.lit(-1)))),
+                                                     F.try_element_at(qc_lines("content"), F.lit(-1)))),
     ])
 
 
@@ -68,15 +67,16 @@ def metrics_issues(files: DataFrame, archive: Archive) -> DataFrame:
     bodies = current_bodies(archive.metrics_files).select("file_path", "content")
     listed = _listed(files, "metrics_path", "has_metrics").join(bodies, "file_path", "left")
     delivered = F.col("content").isNotNull()
-    line = metrics_data_line(F.col("content"))
-    fields = F.split(strip_space(line), "\t", -1)
-    finite = [strip_space(F.get(fields, i)).rlike(DECIMAL_PATTERN) for i in range(2, 6)]
-    numeric = F.coalesce(finite[0] & finite[1] & finite[2] & finite[3], F.lit(False))
-    # A decimal of overflowing magnitude reads as infinity; count it as not numeric too.
-    values = [strip_space(F.get(fields, i)).try_cast("double") for i in range(2, 6)]
-    bounded = F.coalesce(
-        (F.abs(values[0]) < float("inf")) & (F.abs(values[1]) < float("inf"))
-        & (F.abs(values[2]) < float("inf")) & (F.abs(values[3]) < float("inf")), F.lit(False))
+    line = metrics_data_line("content")
+    fields = f"split({strip_sql(metrics_line_sql('content'))}, {sql_literal(chr(9))}, -1)"
+    # Each of fields 3-6 must be a decimal number of finite magnitude.
+    checks = " AND ".join(
+        f"({strip_sql(f'get({fields}, {i})')} RLIKE {sql_literal(DECIMAL_PATTERN)} "
+        f"AND abs(try_cast({strip_sql(f'get({fields}, {i})')} AS double)) < double('Infinity'))"
+        for i in range(2, 6)
+    )
+    numeric = F.expr(f"coalesce({checks}, false)")
+    bounded = F.lit(True)
     return _explode_issues(listed, [
         _issue(~delivered, "not_delivered", F.lit("listed metrics file without any delivery")),
         _issue(delivered & line.isNull(), "metrics_no_data_row", F.lit("no line after the header lines")),

@@ -1,8 +1,9 @@
-"""Parsers of the four QC file formats, as Spark column expressions.
+"""Parsers of the four QC file formats, as Spark SQL expressions.
 
-Each parser maps a body (or one BED line) to typed columns without any
-Python on the executors: line splitting, filtering and JSON decoding are
-higher-order and JSON functions evaluated in the JVM.
+Each parser maps a body (or one BED line), named by its column, to typed
+columns without any Python on the executors: line splitting, filtering and
+JSON decoding are higher-order and JSON functions evaluated in the JVM, and
+each parsed value is a single expression handed to Spark at once.
 
 Malformed input never stops a job; it yields NULLs, and the validation job
 reports it.
@@ -13,25 +14,33 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cnvwatch.functions.text import body_lines, parse_decimal, parse_integer, strip_space
+from cnvwatch.functions.text import decimal_sql, integer_sql, lines_sql, quote_name, sql_literal, strip_sql
 
 # ---------------------------------------------------------------- status (.cnv.qc)
 
 
-def qc_lines(body: Column) -> Column:
+def qc_lines_sql(body: str) -> str:
     """Lines of a status body that start with '#QC' ('#QC_REASON x' included)."""
-    return F.filter(body_lines(body), lambda line: line.startswith("#QC"))
+    return f"filter({lines_sql(body)}, ln -> startswith(ln, '#QC'))"
 
 
-def qc_status(body: Column) -> Column:
+def qc_status_sql(body: str) -> str:
     """CNV status: second single-space-separated word of the last '#QC' line, stripped.
 
     No '#QC' line (or an empty body) gives ''; a '#QC' line without a second
     word (such as '#QC\\tPASS') gives NULL; two spaces after '#QC' give ''.
     """
-    lines = qc_lines(body)
-    last = strip_space(F.try_element_at(lines, F.lit(-1)))
-    return F.when(F.size(lines) == 0, F.lit("")).otherwise(F.get(F.split(last, " ", -1), 1))
+    lines = qc_lines_sql(body)
+    last = strip_sql(f"try_element_at({lines}, -1)")
+    return f"(CASE WHEN size({lines}) = 0 THEN '' ELSE get(split({last}, ' ', -1), 1) END)"
+
+
+def qc_lines(body: str) -> Column:
+    return F.expr(qc_lines_sql(quote_name(body)))
+
+
+def qc_status(body: str) -> Column:
+    return F.expr(qc_status_sql(quote_name(body)))
 
 
 # ---------------------------------------------------------------- metrics (.metrics)
@@ -39,15 +48,24 @@ def qc_status(body: Column) -> Column:
 METRIC_FIELDS = ("stdev", "mad", "iqr", "bivar")
 
 
-def metrics_data_line(body: Column) -> Column:
+def metrics_line_sql(body: str) -> str:
     """First line of a metrics body not starting with 'sample', or NULL when there is none."""
-    return F.get(F.filter(body_lines(body), lambda line: ~line.startswith("sample")), 0)
+    return f"get(filter({lines_sql(body)}, ln -> NOT startswith(ln, 'sample')), 0)"
+
+
+def metrics_field_sql(body: str, position: int) -> str:
+    """Tab-separated field `position` (0-based) of the stripped first data line."""
+    return f"get(split({strip_sql(metrics_line_sql(body))}, {sql_literal(chr(9))}, -1), {position})"
 
 
-def metrics_fields(body: Column) -> list[Column]:
-    """stdev, mad, iqr, bivar: tab-separated fields 3 to 6 of the first data line."""
-    fields = F.split(strip_space(metrics_data_line(body)), "\t", -1)
-    return [parse_decimal(F.get(fields, i + 2)).alias(name) for i, name in enumerate(METRIC_FIELDS)]
+def metrics_data_line(body: str) -> Column:
+    return F.expr(metrics_line_sql(quote_name(body)))
+
+
+def metrics_fields(body: str) -> list[Column]:
+    """stdev, mad, iqr, bivar: tab-separated fields 3 to 6 of the first data line, as finite doubles."""
+    b = quote_name(body)
+    return [F.expr(decimal_sql(metrics_field_sql(b, i + 2))).alias(name) for i, name in enumerate(METRIC_FIELDS)]
 
 
 # ---------------------------------------------------------------- calls (.cnv.bed)
@@ -64,29 +82,27 @@ CALL_FIELDS = (
 )
 
 
-def call_text(line: Column) -> Column:
+def call_text_sql(line: str) -> str:
     """A BED line without its trailing CR and without everything from the first '#'."""
-    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r"(?s)#.*", "")
+    return f"regexp_replace(regexp_replace({line}, {sql_literal(chr(13) + r'\z')}, ''), {sql_literal('(?s)#.*')}, '')"
 
 
-def is_call_line(line: Column) -> Column:
+def is_call_line(line: str) -> Column:
     """A line is a call unless it is blank or a comment once comments are cut off."""
-    return call_text(line).rlike(r"\S")
+    return F.expr(f"{call_text_sql(quote_name(line))} RLIKE {sql_literal(r'\S')}")
 
 
-def call_fields(line: Column) -> list[Column]:
+def call_fields(line: str) -> list[Column]:
     """The eight tab-separated call fields, typed; missing or non-numeric fields are NULL."""
-    parts = F.split(call_text(line), "\t", -1)
+    parts = f"split({call_text_sql(quote_name(line))}, {sql_literal(chr(9))}, -1)"
     cols = []
     for i, (name, kind) in enumerate(CALL_FIELDS):
-        raw = F.get(parts, i)
+        raw = f"get({parts}, {i})"
         if kind == "bigint":
-            value = parse_integer(raw)
+            raw = integer_sql(raw)
         elif kind == "double":
-            value = parse_decimal(raw)
-        else:
-            value = raw
-        cols.append(value.alias(name))
+            raw = decimal_sql(raw)
+        cols.append(F.expr(raw).alias(name))
     return cols
 
 
@@ -120,44 +136,50 @@ DEEP_METRICS = tuple(c for _, c in DEEP_KEYS)
 
 
 def enable_last_key_wins(spark: SparkSession) -> None:
-    """A JSON object may repeat a key; like most JSON readers, keep the last value.
+    """Let a JSON object repeat a key instead of failing the job.
 
-    Spark's default is to fail on duplicate map keys, which would stop the
+    Spark's default is to raise on duplicate map keys, which would stop the
     whole job on one odd document.
     """
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
-def coverage_documents(body: Column) -> Column:
+def coverage_documents_sql(body: str) -> str:
     """array<map<string,string>>: the records of a coverage body.
 
     An object is one record and an array one record per object element; a
     body that is neither (empty, truncated, a bare value) gives no record.
     Values stay text: numbers keep their JSON spelling, null stays NULL.
     """
-    as_array = F.from_json(body, "array<string>")
-    elements = F.transform(as_array, lambda e: F.from_json(e, "map<string,string>"))
-    records = F.when(as_array.isNotNull(), elements).otherwise(
-        F.array(F.from_json(body, "map<string,string>"))
+    arr = f"from_json({body}, 'array<string>')"
+    return (
+        f"filter(CASE WHEN {arr} IS NOT NULL THEN transform({arr}, e -> from_json(e, 'map<string,string>')) "
+        f"ELSE array(from_json({body}, 'map<string,string>')) END, m -> m IS NOT NULL)"
     )
-    return F.filter(records, lambda m: m.isNotNull())
 
 
-def coverage_fields(record: Column) -> list[Column]:
-    """Typed columns of one record, with the profile applied.
+def coverage_documents(body: str) -> Column:
+    return F.expr(coverage_documents_sql(quote_name(body)))
+
+
+def coverage_fields(record: str) -> list[Column]:
+    """Typed columns of the record held in map column `record`, with the profile applied.
 
     is_deep is true when the key X1000 is present, even with a null value.
     Deep records keep X150, X500, X1000 and yield; standard records keep X100
     and pcr_dup_rate; the other profile's columns are NULL.
     """
-    deep = F.map_contains_key(record, DEEP_MARKER)
-    cols = [record["sample"].alias("sample"), deep.alias("is_deep")]
+    r = quote_name(record)
+    deep = f"map_contains_key({r}, {sql_literal(DEEP_MARKER)})"
     values = {}
     for key, name in COMMON_KEYS + TAIL_KEYS:
-        values[name] = parse_decimal(record[key])
+        values[name] = decimal_sql(f"{r}[{sql_literal(key)}]")
     for key, name in STANDARD_KEYS:
-        values[name] = F.when(~deep, parse_decimal(record[key]))
+        values[name] = f"CASE WHEN NOT {deep} THEN {decimal_sql(f'{r}[{sql_literal(key)}]')} END"
     for key, name in DEEP_KEYS:
-        values[name] = F.when(deep, parse_decimal(record[key]))
-    cols.extend(values[name].alias(name) for name in COVERAGE_METRICS)
-    return cols
+        values[name] = f"CASE WHEN {deep} THEN {decimal_sql(f'{r}[{sql_literal(key)}]')} END"
+    return [
+        F.expr(f"{r}['sample']").alias("sample"),
+        F.expr(deep).alias("is_deep"),
+        *[F.expr(values[name]).alias(name) for name in COVERAGE_METRICS],
+    ]
