@@ -76,9 +76,13 @@ def read_cnv_metrics(files: DataFrame, archive: Archive) -> DataFrame:
     )
 
 
-def cnv_call_counts(files: DataFrame, archive: Archive) -> DataFrame:
-    """Call count of every sample with a listed BED file; 0 when it was never delivered."""
-    counts = call_counts_by_file(archive.bed_lines).select(
+def cnv_call_counts(files: DataFrame, archive: Archive, bed_counts: DataFrame | None = None) -> DataFrame:
+    """Call count of every sample with a listed BED file; 0 when it was never delivered.
+
+    `bed_counts` (file_path, landed_at, cnv_calls of current deliveries) may be
+    given when it is maintained elsewhere, for instance by a stream.
+    """
+    counts = (bed_counts if bed_counts is not None else call_counts_by_file(archive.bed_lines)).select(
         F.col("file_path").alias("bed_path"), "cnv_calls"
     )
     return files.where("has_bed").join(counts, "bed_path", "left").select(
@@ -101,7 +105,8 @@ def read_cnv_calls(files: DataFrame, archive: Archive, salt_buckets: int = 16) -
 
 
 def cnv_sample_table(
-    folders: DataFrame, archive: Archive, naming: NamingRules = DEFAULT_NAMING, with_landed: bool = False
+    folders: DataFrame, archive: Archive, naming: NamingRules = DEFAULT_NAMING, with_landed: bool = False,
+    bed_counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per sample folder with CNV status, noise metrics and call count.
 
@@ -109,7 +114,7 @@ def cnv_sample_table(
     delivered; calls are 0 without a listed, delivered BED file. Extra columns
     of `folders` (sample_dir, is_control) are kept. With `with_landed`, the
     row also carries last_landed_at, the newest current delivery among its
-    present files.
+    present files. `bed_counts` is as in `cnv_call_counts`.
     """
     status = by_folder(current_bodies(archive.status_files), ".cnv.qc", naming).select(
         "sample_dir", qc_status("content").alias("cnv_qc"), F.col("landed_at").alias("qc_landed")
@@ -117,7 +122,8 @@ def cnv_sample_table(
     metrics = by_folder(current_bodies(archive.metrics_files), ".metrics", naming).select(
         "sample_dir", *metrics_fields("content"), F.col("landed_at").alias("metrics_landed")
     )
-    counts = by_folder(call_counts_by_file(archive.bed_lines), ".cnv.bed", naming).select(
+    per_file = bed_counts if bed_counts is not None else call_counts_by_file(archive.bed_lines)
+    counts = by_folder(per_file, ".cnv.bed", naming).select(
         "sample_dir", F.col("cnv_calls").alias("bed_calls"), F.col("landed_at").alias("bed_landed")
     )
     joined = (

@@ -38,6 +38,7 @@ class QcReport:
         coverage_rule: CoverageRule = DEFAULT_COVERAGE_RULE,
         legacy_rule: LegacyCoverageRule = DEFAULT_LEGACY_RULE,
         salt_buckets: int = 16,
+        bed_counts: DataFrame | None = None,
     ) -> None:
         self.archive = archive
         self.prefix = prefix
@@ -45,6 +46,8 @@ class QcReport:
         self.coverage_rule = coverage_rule
         self.legacy_rule = legacy_rule
         self.salt_buckets = salt_buckets
+        # Current call counts per BED file, when maintained outside the batch plan (by a stream).
+        self.bed_counts = bed_counts
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT, **kw) -> QcReport:
@@ -73,7 +76,8 @@ class QcReport:
     @cached_property
     def cnv_samples(self) -> DataFrame:
         """One row per non-control sample folder: status, noise metrics, call count."""
-        return cnv.cnv_sample_table(self.sample_files, self.archive, self.naming).drop("sample_dir")
+        table = cnv.cnv_sample_table(self.sample_files, self.archive, self.naming, bed_counts=self.bed_counts)
+        return table.drop("sample_dir")
 
     @cached_property
     def cnv_calls(self) -> DataFrame:
