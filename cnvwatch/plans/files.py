@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cnvwatch.config import DEFAULT_ROOT
 from cnvwatch.operators import audits, cnv, deliveries, monitoring, validation
 from cnvwatch.operators import coverage as cov
+from cnvwatch.plans.discovery import CATALOG_CTES
 from cnvwatch.plans.report import QcReport
 from cnvwatch.sources.archive import Archive
 from cnvwatch.sources.landing import landed_files
@@ -146,3 +147,94 @@ def validate_qc_files(spark: SparkSession, data_dir: str, prefix: str = "", root
     """Every problem found in listed status, metrics and coverage files of non-control folders."""
     r = QcReport.load(spark, data_dir, prefix, root)
     return validation.validate_qc_files(r.sample_files, r.archive)
+
+
+# Reference SQL (DuckDB) for the CNV-side jobs, built on the catalog statement.
+CNV_CTES = CATALOG_CTES + r""",
+current_status AS (
+  SELECT file_path, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, content DESC) AS rn
+    FROM status_files) WHERE rn = 1
+),
+current_metrics AS (
+  SELECT file_path, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, content DESC) AS rn
+    FROM metrics_files) WHERE rn = 1
+),
+status_lines AS (
+  SELECT file_path,
+         list_filter(CASE WHEN content = '' THEN []::VARCHAR[]
+                          ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END,
+                     lambda x: starts_with(x, '#QC')) AS qc
+  FROM current_status
+),
+status AS (
+  SELECT file_path,
+         CASE WHEN len(qc) = 0 THEN ''
+              ELSE string_split(regexp_replace(qc[-1], '^\s+|\s+$', '', 'g'), ' ')[2] END AS cnv_qc
+  FROM status_lines
+),
+metric_fields AS (
+  SELECT file_path,
+         string_split(regexp_replace(list_filter(
+             CASE WHEN content = '' THEN []::VARCHAR[]
+                  ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END,
+             lambda x: NOT starts_with(x, 'sample'))[1], '^\s+|\s+$', '', 'g'), chr(9)) AS f
+  FROM current_metrics
+),
+metrics AS (
+  SELECT file_path,
+         CASE WHEN regexp_full_match(trim(f[3]), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(TRY_CAST(trim(f[3]) AS DOUBLE)) THEN TRY_CAST(trim(f[3]) AS DOUBLE) END AS stdev,
+         CASE WHEN regexp_full_match(trim(f[4]), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(TRY_CAST(trim(f[4]) AS DOUBLE)) THEN TRY_CAST(trim(f[4]) AS DOUBLE) END AS mad,
+         CASE WHEN regexp_full_match(trim(f[5]), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(TRY_CAST(trim(f[5]) AS DOUBLE)) THEN TRY_CAST(trim(f[5]) AS DOUBLE) END AS iqr,
+         CASE WHEN regexp_full_match(trim(f[6]), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+              AND isfinite(TRY_CAST(trim(f[6]) AS DOUBLE)) THEN TRY_CAST(trim(f[6]) AS DOUBLE) END AS bivar
+  FROM metric_fields
+),
+bed_current AS (SELECT file_path, max(landed_at) AS landed_at FROM bed_lines GROUP BY file_path),
+bed_calls AS (
+  SELECT b.file_path, CAST(count(DISTINCT b.line_no) AS BIGINT) AS cnv_calls
+  FROM bed_lines b JOIN bed_current c ON b.file_path = c.file_path AND b.landed_at = c.landed_at
+  WHERE regexp_matches(regexp_replace(regexp_replace(b.line, '\r$', ''), '(?s)#.*', ''), '\S')
+  GROUP BY b.file_path
+),
+bed_counts AS (
+  SELECT c.file_path, coalesce(k.cnv_calls, 0) AS cnv_calls
+  FROM bed_current c LEFT JOIN bed_calls k ON c.file_path = k.file_path
+)
+"""
+
+READ_QC_STATUS_SQL = CNV_CTES + """
+SELECT f.platform, f.panel, f.run_id, f.sample, s.cnv_qc
+FROM flagged_files f JOIN status s ON s.file_path = f.qc_path WHERE f.has_qc
+"""
+
+READ_CNV_METRICS_SQL = CNV_CTES + """
+SELECT f.platform, f.panel, f.run_id, f.sample, m.stdev, m.mad, m.iqr, m.bivar
+FROM flagged_files f JOIN metrics m ON m.file_path = f.metrics_path WHERE f.has_metrics
+"""
+
+CNV_CALL_COUNTS_SQL = CNV_CTES + """
+SELECT f.platform, f.panel, f.run_id, f.sample, coalesce(b.cnv_calls, 0) AS cnv_calls
+FROM flagged_files f LEFT JOIN bed_counts b ON b.file_path = f.bed_path WHERE f.has_bed
+"""
+
+BUILD_CNV_SAMPLES_SQL = CNV_CTES + """
+SELECT f.platform, f.panel, f.run_id, f.sample,
+       CASE WHEN f.has_qc THEN s.cnv_qc END AS cnv_qc,
+       CASE WHEN f.has_metrics THEN m.stdev END AS stdev,
+       CASE WHEN f.has_metrics THEN m.mad END AS mad,
+       CASE WHEN f.has_metrics THEN m.iqr END AS iqr,
+       CASE WHEN f.has_metrics THEN m.bivar END AS bivar,
+       CASE WHEN f.has_bed THEN coalesce(b.cnv_calls, 0) ELSE 0 END AS cnv_calls
+FROM flagged_files f
+LEFT JOIN status s ON s.file_path = f.qc_path
+LEFT JOIN metrics m ON m.file_path = f.metrics_path
+LEFT JOIN bed_counts b ON b.file_path = f.bed_path
+"""
+
+QC_STATUS_VALUES_SQL = "SELECT platform, panel, cnv_qc, CAST(count(*) AS BIGINT) AS samples, " \
+    "coalesce(cnv_qc = 'PASS', false) AS is_pass FROM (" + READ_QC_STATUS_SQL + ") GROUP BY ALL"
