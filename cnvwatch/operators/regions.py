@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvwatch.functions.qc import strip_chr
+from cnvwatch.session import materialize
 
 GROUP = ["platform", "panel", "chrom", "type"]
 
@@ -32,6 +33,8 @@ def recurrent_cnv_regions(calls: DataFrame, chunk_bases: int = 1_000_000) -> Dat
         "run_id", "sample", "line_no", "start", "end",
         F.floor(F.col("start") / F.lit(chunk_bases)).cast("bigint").alias("chunk"),
     )
+    # The kept calls feed four branches below; write them once.
+    kept = materialize(kept)
     order = ["start", "end", "run_id", "sample", "line_no"]
     in_chunk = Window.partitionBy(*GROUP, "chunk").orderBy(*order)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)

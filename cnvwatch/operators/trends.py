@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cnvwatch.session import materialize
+
 # The grouped fit below runs in Python workers; shipping this module by value
 # lets it run where the package is not installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,7 +61,6 @@ def regression_fit(points: DataFrame) -> DataFrame:
 
 def regression_band(
     points: DataFrame,
-    fits: DataFrame,
     n_boot: int = 1000,
     grid: int = 100,
     ci: float = 95.0,
@@ -72,6 +73,9 @@ def regression_band(
     equal are dropped. lower and upper are the (100 - ci) / 2 and
     (100 + ci) / 2 percentiles of the replicate lines at each grid x.
     """
+    # One point per run: tiny, and read by every branch below.
+    points = materialize(points)
+    fits = regression_fit(points)
     fitted = fits.where(F.col("slope").isNotNull())
     order = Window.partitionBy(*TREND_KEY).orderBy("run_id")
     indexed = points.withColumn("idx", (F.row_number().over(order) - 1).cast("bigint")).select(

@@ -141,7 +141,7 @@ class QcReport:
         return trends.regression_fit(self.trend_points)
 
     def regression_band(self, n_boot: int = 1000, grid: int = 100, ci: float = 95.0, seed: int = 42) -> DataFrame:
-        return trends.regression_band(self.trend_points, self.regression_fit, n_boot, grid, ci, seed)
+        return trends.regression_band(self.trend_points, n_boot, grid, ci, seed)
 
     def datasets(self) -> dict[str, DataFrame]:
         """The seven report datasets by name."""
