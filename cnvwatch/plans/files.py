@@ -10,6 +10,7 @@ from cnvwatch.operators import audits, cnv, deliveries, monitoring, validation
 from cnvwatch.operators import coverage as cov
 from cnvwatch.plans.discovery import CATALOG_CTES
 from cnvwatch.plans.report import QcReport
+from cnvwatch.sources import catalog
 from cnvwatch.sources.archive import Archive
 from cnvwatch.sources.landing import landed_files
 
@@ -34,6 +35,14 @@ def status_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.status_change_history(Archive.load(spark, data_dir).status_files)
 
 
+def controls_summary(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
+    """Status, noise metrics and call count of every negative-control folder, computed as for samples."""
+    r = QcReport.load(spark, data_dir, prefix, root)
+    controls = r.samples.where("is_control").drop("is_control")
+    folders = catalog.folder_contents(r.archive, controls, r.naming)
+    return cnv.cnv_sample_table(folders, r.archive, r.naming)
+
+
 def read_qc_status(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """CNV status of every sample with a listed, delivered status file."""
     r = QcReport.load(spark, data_dir, prefix, root)
@@ -238,3 +247,161 @@ LEFT JOIN bed_counts b ON b.file_path = f.bed_path
 
 QC_STATUS_VALUES_SQL = "SELECT platform, panel, cnv_qc, CAST(count(*) AS BIGINT) AS samples, " \
     "coalesce(cnv_qc = 'PASS', false) AS is_pass FROM (" + READ_QC_STATUS_SQL + ") GROUP BY ALL"
+
+
+def _duck_strip(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _duck_integer(text: str) -> str:
+    s = _duck_strip(text)
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?\\d+') THEN TRY_CAST({s} AS BIGINT) END"
+
+
+def _duck_decimal(text: str) -> str:
+    s = _duck_strip(text)
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"AND isfinite(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+READ_CNV_CALLS_SQL = CNV_CTES + r""",
+bed_distinct AS (SELECT DISTINCT file_path, landed_at, line_no, line FROM bed_lines),
+call_text AS (
+  SELECT f.platform, f.panel, f.run_id, f.sample, b.line_no,
+         regexp_replace(regexp_replace(b.line, '\r$', ''), '(?s)#.*', '') AS t
+  FROM flagged_files f
+  JOIN bed_current c ON c.file_path = f.bed_path
+  JOIN bed_distinct b ON b.file_path = c.file_path AND b.landed_at = c.landed_at
+  WHERE f.has_bed
+),
+call_parts AS (
+  SELECT platform, panel, run_id, sample, line_no, string_split(t, chr(9)) AS p
+  FROM call_text WHERE regexp_matches(t, '\S')
+)
+SELECT platform, panel, run_id, sample, line_no, p[1] AS chromosome,
+       """ + _duck_integer("p[2]") + """ AS start,
+       """ + _duck_integer("p[3]") + """ AS "end",
+       p[4] AS type, p[5] AS genes,
+       """ + _duck_decimal("p[6]") + """ AS coverage_ratio,
+       """ + _duck_decimal("p[7]") + """ AS copy_number,
+       p[8] AS method
+FROM call_parts
+"""
+
+CONTROLS_SUMMARY_SQL = CNV_CTES + """,
+control_files AS (
+  SELECT sample_dir, platform, panel, run_id, sample,
+         sample_dir || '/' || sample || '.cnv.qc' AS qc_path,
+         sample_dir || '/' || sample || '.metrics' AS metrics_path,
+         sample_dir || '/' || sample || '.cnv.bed' AS bed_path
+  FROM samples WHERE is_control
+),
+flagged_controls AS (
+  SELECT c.*,
+         qc_path IN (SELECT entry_path FROM listed_files) AS has_qc,
+         metrics_path IN (SELECT entry_path FROM listed_files) AS has_metrics,
+         bed_path IN (SELECT entry_path FROM listed_files) AS has_bed
+  FROM control_files c
+)
+SELECT f.sample_dir, f.platform, f.panel, f.run_id, f.sample,
+       CASE WHEN f.has_qc THEN s.cnv_qc END AS cnv_qc,
+       CASE WHEN f.has_metrics THEN m.stdev END AS stdev,
+       CASE WHEN f.has_metrics THEN m.mad END AS mad,
+       CASE WHEN f.has_metrics THEN m.iqr END AS iqr,
+       CASE WHEN f.has_metrics THEN m.bivar END AS bivar,
+       CASE WHEN f.has_bed THEN coalesce(b.cnv_calls, 0) ELSE 0 END AS cnv_calls
+FROM flagged_controls f
+LEFT JOIN status s ON s.file_path = f.qc_path
+LEFT JOIN metrics m ON m.file_path = f.metrics_path
+LEFT JOIN bed_counts b ON b.file_path = f.bed_path
+"""
+
+OVERSIZED_BED_FILES_SQL = """
+WITH counts AS (""" + CNV_CALL_COUNTS_SQL + """),
+cohorts AS (
+  SELECT platform, panel, quantile_cont(cnv_calls, 0.5) AS median_calls, sum(cnv_calls) AS total_calls
+  FROM counts GROUP BY platform, panel
+)
+SELECT c.platform, c.panel, c.run_id, c.sample, c.cnv_calls, k.median_calls,
+       c.cnv_calls / k.total_calls AS share
+FROM counts c JOIN cohorts k ON c.platform = k.platform AND c.panel = k.panel
+WHERE c.cnv_calls >= 100 AND c.cnv_calls > 10 * k.median_calls
+"""
+
+# The four feeds as (file_kind, file_path, landed_at) deliveries, exactly repeated rows once.
+DELIVERIES_CTES = r"""
+WITH deliveries AS (
+  SELECT DISTINCT 'status' AS file_kind, file_path, CAST(landed_at AS TIMESTAMP) AS landed_at FROM status_files
+  UNION ALL SELECT DISTINCT 'metrics', file_path, CAST(landed_at AS TIMESTAMP) FROM metrics_files
+  UNION ALL SELECT DISTINCT 'coverage', file_path, CAST(landed_at AS TIMESTAMP) FROM coverage_files
+  UNION ALL SELECT DISTINCT 'bed', file_path, CAST(landed_at AS TIMESTAMP) FROM bed_lines
+),
+bodies AS (
+  SELECT 'status' AS file_kind, file_path, CAST(landed_at AS TIMESTAMP) AS landed_at,
+         max(content) AS body, NULL AS lines FROM status_files GROUP BY ALL
+  UNION ALL SELECT 'metrics', file_path, CAST(landed_at AS TIMESTAMP), max(content), NULL
+  FROM metrics_files GROUP BY ALL
+  UNION ALL SELECT 'coverage', file_path, CAST(landed_at AS TIMESTAMP), max(content), NULL
+  FROM coverage_files GROUP BY ALL
+  UNION ALL SELECT 'bed', file_path, landed_at, NULL, list(struct_pack(n := line_no, l := line) ORDER BY line_no, line)
+  FROM (SELECT DISTINCT file_path, CAST(landed_at AS TIMESTAMP) AS landed_at, line_no, line FROM bed_lines)
+  GROUP BY ALL
+),
+per_path AS (
+  SELECT file_kind, file_path, CAST(count(*) AS BIGINT) AS deliveries,
+         min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM deliveries GROUP BY file_kind, file_path
+)
+"""
+
+REDELIVERED_FILES_SQL = DELIVERIES_CTES + """
+SELECT p.file_kind, p.file_path, p.deliveries, p.first_landed_at, p.last_landed_at,
+       (f.body IS DISTINCT FROM l.body) OR (f.lines IS DISTINCT FROM l.lines) AS body_changed
+FROM per_path p
+JOIN bodies f ON f.file_kind = p.file_kind AND f.file_path = p.file_path AND f.landed_at = p.first_landed_at
+JOIN bodies l ON l.file_kind = p.file_kind AND l.file_path = p.file_path AND l.landed_at = p.last_landed_at
+WHERE p.deliveries >= 2
+"""
+
+LATE_DELIVERIES_SQL = DELIVERIES_CTES + r""",
+dated AS (
+  SELECT file_kind, file_path, first_landed_at,
+         regexp_extract(file_path, '^/vault/ngs/([^/]+)/([^/]+)/', 1) AS platform,
+         regexp_extract(file_path, '^/vault/ngs/([^/]+)/([^/]+)/', 2) AS run_id
+  FROM per_path WHERE regexp_matches(file_path, '^/vault/ngs/[^/]+/[^/]+/')
+),
+with_date AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(run_id, 1, 6), '\d{6}')
+                 THEN CAST(try_strptime('20' || substr(run_id, 1, 6), '%Y%m%d') AS DATE) END AS run_date
+  FROM dated
+)
+SELECT file_kind, file_path, platform, run_id, run_date, first_landed_at,
+       (epoch(first_landed_at) - epoch(CAST(run_date AS TIMESTAMP))) / 86400.0 AS delay_days
+FROM with_date
+WHERE run_date IS NOT NULL AND (epoch(first_landed_at) - epoch(CAST(run_date AS TIMESTAMP))) / 86400.0 > 7
+"""
+
+STATUS_CHANGE_HISTORY_SQL = r"""
+WITH deliveries AS (
+  SELECT file_path, CAST(landed_at AS TIMESTAMP) AS landed_at, max(content) AS content
+  FROM status_files GROUP BY ALL
+),
+redelivered AS (SELECT file_path FROM deliveries GROUP BY file_path HAVING count(*) >= 2),
+status_lines AS (
+  SELECT d.file_path, d.landed_at,
+         list_filter(CASE WHEN content = '' THEN []::VARCHAR[]
+                          ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END,
+                     lambda x: starts_with(x, '#QC')) AS qc
+  FROM deliveries d JOIN redelivered r ON d.file_path = r.file_path
+),
+status AS (
+  SELECT file_path, landed_at,
+         CASE WHEN len(qc) = 0 THEN ''
+              ELSE string_split(regexp_replace(qc[-1], '^\s+|\s+$', '', 'g'), ' ')[2] END AS cnv_qc
+  FROM status_lines
+)
+SELECT file_path, row_number() OVER w AS delivery_no, landed_at, cnv_qc,
+       coalesce(row_number() OVER w > 1 AND cnv_qc IS DISTINCT FROM lag(cnv_qc) OVER w, false) AS changed
+FROM status
+WINDOW w AS (PARTITION BY file_path ORDER BY landed_at)
+"""
