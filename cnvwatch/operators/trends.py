@@ -69,44 +69,52 @@ def regression_band(
     """Percentile bootstrap band around each fitted trend on an even grid of x values.
 
     Replicate b draws n points with replacement; draw j takes the point whose
-    index is a hash of (seed, b, j) modulo n. Replicates whose drawn x are all
-    equal are dropped. lower and upper are the (100 - ci) / 2 and
-    (100 + ci) / 2 percentiles of the replicate lines at each grid x.
+    index (in run order) is a hash of (seed, b, j) modulo n. Replicates whose
+    drawn x are all equal are dropped. lower and upper are the (100 - ci) / 2
+    and (100 + ci) / 2 percentiles of the replicate lines at each grid x.
+
+    Each trend's points travel as one array in run order (one entry per run,
+    so bounded by the runs of a cohort); every replicate gathers its draws
+    from that array and folds them in draw order, which keeps reruns
+    bit-identical without shuffling individual draws.
     """
     # One point per run: tiny, and read by every branch below.
     points = materialize(points)
-    fits = regression_fit(points)
-    fitted = fits.where(F.col("slope").isNotNull())
-    order = Window.partitionBy(*TREND_KEY).orderBy("run_id")
-    indexed = points.withColumn("idx", (F.row_number().over(order) - 1).cast("bigint")).select(
-        *TREND_KEY, "idx", "x", "y"
+    fitted = regression_fit(points).where(F.col("slope").isNotNull())
+    arrays = points.groupBy(*TREND_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("run_id", "x", "y"))).alias("pts")
     )
-    draws = (
-        fitted.select(*TREND_KEY, "n", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-        .select(*TREND_KEY, "n", "b", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
-        .select(*TREND_KEY, "b", F.pmod(F.xxhash64(F.lit(seed), "b", "j"), F.col("n")).alias("idx"))
+    steps = grid - 1 if grid > 1 else 1
+    x_min, x_max = F.col("x_min"), F.col("x_max")
+    grid_x = F.transform(
+        F.sequence(F.lit(0), F.lit(grid - 1)), lambda g: x_min + g * (x_max - x_min) / F.lit(steps)
     )
-    # Sums are folded over each replicate's points in index order, so a rerun
-    # gives the same bits whatever the partitioning.
-    counted = draws.groupBy(*TREND_KEY, "b", "idx").agg(F.count(F.lit(1)).cast("double").alias("c"))
-    per_rep = (
-        counted.join(indexed, [*TREND_KEY, "idx"])
-        .groupBy(*TREND_KEY, "b")
-        .agg(F.array_sort(F.collect_list(F.struct("idx", "c", "x", "y"))).alias("pts"))
+    pts, n, b = F.col("pts"), F.col("n"), F.col("b")
+    drawn = F.transform(
+        F.sequence(F.lit(0), n - 1), lambda j: pts[F.pmod(F.xxhash64(F.lit(seed), b, j), n)]
     )
-    replicates = per_rep.select(*TREND_KEY, "b", *_ordered_fit(F.col("pts"))).where("varied")
-    steps = grid - 1 if grid > 1 else 1
-    lines = fitted.select(
-        *TREND_KEY, "slope", "intercept", "x_min", "x_max",
-        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"),
-    ).withColumn("x", F.col("x_min") + F.col("grid_index") * (F.col("x_max") - F.col("x_min")) / F.lit(steps))
+    replicates = (
+        fitted.join(arrays, TREND_KEY)
+        .select(*TREND_KEY, "n", "pts", grid_x.alias("grid_x"),
+                F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
+        # Replicates cost CPU, not bytes: spread them over an explicit number
+        # of partitions, which adaptive execution does not coalesce.
+        .repartition(_partitions(points), *TREND_KEY, "b")
+        .select(*TREND_KEY, "grid_x", drawn.alias("pts"))
+    )
+    fits = _ordered_fit(replicates, [*TREND_KEY, "grid_x"]).where("varied")
     lo, hi = (100.0 - ci) / 200.0, (100.0 + ci) / 200.0
     band = (
-        replicates.join(lines.select(*TREND_KEY, "grid_index", "x"), TREND_KEY)
-        .withColumn("pred", F.col("b_intercept") + F.col("b_slope") * F.col("x"))
+        fits.select(
+            *TREND_KEY,
+            F.posexplode(F.transform("grid_x", lambda x: F.col("b_intercept") + F.col("b_slope") * x)).alias(
+                "grid_index", "pred"),
+        )
         .groupBy(*TREND_KEY, "grid_index")
         .agg(F.percentile("pred", [lo, hi]).alias("q"))
     )
+    lines = fitted.select(*TREND_KEY, "slope", "intercept",
+                          F.posexplode(grid_x).alias("grid_index", "x"))
     return lines.join(band, [*TREND_KEY, "grid_index"]).select(
         *TREND_KEY,
         F.col("grid_index").cast("int").alias("grid_index"),
@@ -117,21 +125,48 @@ def regression_band(
     )
 
 
-def _ordered_fit(pts: F.Column) -> list[F.Column]:
-    """Least-squares slope and intercept of weighted points, summed in array order."""
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _ordered_fit(reps: DataFrame, keys: list[str]) -> DataFrame:
+    """Least-squares slope and intercept of the points in `pts`, summed in array order.
+
+    The means are computed in one projection and the centred sums in the next,
+    so each array is folded a fixed number of times (linear in its length)
+    rather than once per element.
+    """
     zero = F.lit(0.0)
-    n = F.aggregate(pts, zero, lambda acc, p: acc + p["c"])
-    mx = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * p["x"]) / n
-    my = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * p["y"]) / n
-    sxx = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * (p["x"] - mx) * (p["x"] - mx))
-    sxy = F.aggregate(pts, zero, lambda acc, p: acc + p["c"] * (p["x"] - mx) * (p["y"] - my))
-    slope = F.try_divide(sxy, sxx)
-    return [
+    first = F.aggregate(
+        F.col("pts"),
+        F.struct(zero.alias("n"), zero.alias("sx"), zero.alias("sy")),
+        lambda acc, p: F.struct(
+            (acc["n"] + F.lit(1.0)).alias("n"),
+            (acc["sx"] + p["x"]).alias("sx"),
+            (acc["sy"] + p["y"]).alias("sy"),
+        ),
+    )
+    xs = F.transform(F.col("pts"), lambda p: p["x"])
+    means = reps.select(
+        *keys, "pts", first.alias("m"), (F.array_min(xs) < F.array_max(xs)).alias("varied")
+    ).select(*keys, "pts", "varied", (F.col("m.sx") / F.col("m.n")).alias("mx"),
+             (F.col("m.sy") / F.col("m.n")).alias("my"))
+    mx, my = F.col("mx"), F.col("my")
+    second = F.aggregate(
+        F.col("pts"),
+        F.struct(zero.alias("sxx"), zero.alias("sxy")),
+        lambda acc, p: F.struct(
+            (acc["sxx"] + (p["x"] - mx) * (p["x"] - mx)).alias("sxx"),
+            (acc["sxy"] + (p["x"] - mx) * (p["y"] - my)).alias("sxy"),
+        ),
+    )
+    slope = F.try_divide(F.col("s.sxy"), F.col("s.sxx"))
+    return means.select(*keys, "mx", "my", "varied", second.alias("s")).select(
+        *keys,
         slope.alias("b_slope"),
         (my - slope * mx).alias("b_intercept"),
-        (F.array_min(F.transform(pts, lambda p: p["x"])) < F.array_max(F.transform(pts, lambda p: p["x"]))).alias(
-            "varied"),
-    ]
+        "varied",
+    )
 
 
 TRIMMED_SCHEMA = "platform string, panel string, slope double, intercept double, n_kept bigint, n_dropped bigint, rounds bigint"
