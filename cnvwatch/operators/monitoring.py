@@ -61,6 +61,28 @@ def coverage_pass_rate_by_run(report: DataFrame) -> DataFrame:
     return per_run.withColumn("coverage_pass_rate", F.col("num_coverage_pass") / F.col("num_rows"))
 
 
+def coverage_pass_rate_drift(per_run: DataFrame, window_runs: int = 5, min_drop: float = 0.2) -> DataFrame:
+    """Runs whose coverage pass rate falls against the runs just before them in the same cohort.
+
+    `per_run` is the output of `coverage_pass_rate_by_run`. In run id order,
+    each run is compared with the pooled pass rate (passes over rows) of up to
+    `window_runs` preceding runs of its cohort; a run is listed when its own
+    rate is lower by at least `min_drop`. The first run of a cohort has no
+    baseline and is never listed. The window holds one row per run, so a
+    cohort's work is bounded by its number of runs, not by its samples.
+    """
+    order = Window.partitionBy(*COHORT).orderBy("run_id")
+    before = order.rowsBetween(-window_runs, -1)
+    compared = per_run.select(
+        *RUN_KEY,
+        "num_rows",
+        "coverage_pass_rate",
+        F.sum("num_rows").over(before).alias("baseline_rows"),
+        (F.sum("num_coverage_pass").over(before) / F.sum("num_rows").over(before)).alias("baseline_pass_rate"),
+    ).withColumn("rate_drop", F.col("baseline_pass_rate") - F.col("coverage_pass_rate"))
+    return compared.where(F.col("rate_drop") >= F.lit(min_drop))
+
+
 def cnv_coverage_concordance(report: DataFrame, naming: NamingRules = DEFAULT_NAMING) -> DataFrame:
     """Per cohort: two-by-two counts of CNV pass/fail against current coverage pass/fail, and agreement."""
     cnv_ok = is_cnv_pass(F.col("cnv_qc"), naming)

@@ -106,6 +106,13 @@ def coverage_pass_rate_by_run(spark: SparkSession, data_dir: str, prefix: str =
     return monitoring.coverage_pass_rate_by_run(QcReport.load(spark, data_dir, prefix, root).all_samples)
 
 
+def coverage_pass_rate_drift(spark: SparkSession, data_dir: str, prefix: str = "",
+                             root: str = DEFAULT_ROOT) -> DataFrame:
+    """Per cohort, runs whose coverage pass rate drops against the preceding runs."""
+    report = QcReport.load(spark, data_dir, prefix, root)
+    return monitoring.coverage_pass_rate_drift(monitoring.coverage_pass_rate_by_run(report.all_samples_by_run))
+
+
 def cnv_coverage_concordance(spark: SparkSession, data_dir: str, prefix: str = "",
                              root: str = DEFAULT_ROOT) -> DataFrame:
     """Per cohort, CNV status against coverage grade over the run-matched report."""
