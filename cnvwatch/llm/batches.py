@@ -1,38 +1,37 @@
-"""Applying a Python function to one column of a DataFrame, batch by batch, inside Spark tasks."""
+"""Applying Python functions to columns of a DataFrame, batch by batch, inside Spark tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes that separate words: every ASCII byte but digits and letters. Capital letters become small ones.
-_WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
-)
 
+def values_of(column: pa.Array) -> list:
+    """The column's values as Python objects; lists of numbers come as numpy arrays, with NaN for null floats."""
+    if not pa.types.is_list(column.type) or column.type.value_type not in (pa.int32(), pa.int64(), pa.float32(), pa.float64()):
+        return column.to_pylist()
+    flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return [flat[a:b] if valid else None for a, b, valid in zip(ends, ends[1:], column.is_valid().to_pylist(), strict=False)]
 
-def words(text: bytes | None) -> list[bytes]:
-    """Words of a UTF-8 text: runs of digits, letters and non-ASCII characters, A-Z in lower case; null has none."""
-    return text.translate(_WORD_BYTES).split() if text else []
 
-
-def map_column(
+def map_columns(
     df: DataFrame,
-    column: str,
+    columns: list[str],
     keep: list[str],
     results: dict[str, tuple[str, pa.DataType]],
-    start: Callable[[], Callable[[list], list]],
+    start: Callable[[], Callable[..., list]],
     as_bytes: bool = False,
 ) -> DataFrame:
-    """The `keep` columns of `df` and, beside them, what a function makes of each value of `column`.
+    """The `keep` columns of `df` and, beside them, what a function makes of the values of `columns`.
 
-    `start` runs once in each task and returns a function from a list of values
-    (None for null) to a list of as many tuples. `results` names the tuple's
-    members with their Spark and Arrow types. With `as_bytes`, strings arrive
-    as UTF-8 bytes. Tasks hold one Arrow batch at a time.
+    `start` runs once in each task and returns a function that takes one list of
+    values for each of `columns` (None for null) and returns as many tuples.
+    `results` names the tuple's members with their Spark and Arrow types. With
+    `as_bytes`, strings arrive as UTF-8 bytes. Tasks hold one Arrow batch at a time.
     """
     names = list(results)
     types = [kind for _, kind in results.values()]
@@ -40,14 +39,15 @@ def map_column(
     def run(batches):
         apply = start()
         for batch in batches:
-            values = batch.column(len(keep))
+            values = batch.columns[len(keep) :]
             if as_bytes:
-                values = values.cast(pa.binary())
-            rows = apply(values.to_pylist())
+                values = [v.cast(pa.binary()) if pa.types.is_string(v.type) else v for v in values]
+            rows = apply(*map(values_of, values))
             made = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], keep + names)
 
-    chosen = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{column}`").alias("__value"))
+    inputs = [F.col(f"`{c}`").alias(f"__input{i}") for i, c in enumerate(columns)]
+    chosen = df.select(*[F.col(f"`{c}`") for c in keep], *inputs)
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[: len(keep)]]
     schema = ", ".join(kept + [f"`{name}` {kind}" for name, (kind, _) in results.items()])
     return chosen.mapInArrow(run, schema)

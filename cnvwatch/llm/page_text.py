@@ -18,7 +18,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cnvwatch.llm.batches import map_column
+from cnvwatch.llm.batches import map_columns
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
@@ -167,4 +167,4 @@ def extract_page_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...
         return apply
 
     results = {"text": ("string", pa.string()), "n_chars": ("bigint", pa.int64())}
-    return map_column(pages, html, list(keep), results, start)
+    return map_columns(pages, [html], list(keep), results, start)

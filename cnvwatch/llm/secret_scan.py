@@ -18,7 +18,7 @@ from re import _parser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cnvwatch.llm.batches import map_column
+from cnvwatch.llm.batches import map_columns
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class Rule:
 #: Reported for every text.
 BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2, True),
-    Rule("access", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]+", 16),
+    Rule("access", r"AKIA[A-Z0-9]{14,}"),
+    Rule("hex", r"[0-9a-f]{16,}"),
 )
 #: Formats of keys that services and tools issue.
 FORMAT_RULES = (
@@ -171,4 +171,4 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
 
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     results = {"secrets": ("array<struct<kind:string,start:bigint,end:bigint>>", pa.list_(span))}
-    return map_column(docs, text, list(keep), results, start)
+    return map_columns(docs, [text], list(keep), results, start)

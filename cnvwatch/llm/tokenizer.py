@@ -13,21 +13,26 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cnvwatch.llm.batches import map_column
+from cnvwatch.llm.batches import map_columns
 
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded pieces that a task remembers; beyond that it starts anew, so memory stays bounded.
-REMEMBERED = 400_000
-#: Longer pieces are rarely met again.
+#: A blank whose successor is white space or the text's end; without one, every blank starts a piece.
+LOOSE_BLANK = regex.compile(r" (?:\p{White_Space}|$)")
+#: Encoded pieces and words that a worker remembers; beyond that it starts anew, so memory stays bounded.
+REMEMBERED = 800_000
+#: Longer ones are rarely met again.
 LONGEST_REMEMBERED = 40
 
 
@@ -38,6 +43,22 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """A bounded memory of a function from strings to bytes."""
+
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.function(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class BytePairTokenizer:
     """Encodes and decodes with the vocabulary, merges and added tokens of a tokenizer file's content."""
 
@@ -47,64 +68,74 @@ class BytePairTokenizer:
         letters = byte_characters()
         of_letter = {c: b for b, c in letters.items()}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: bytes(of_letter[c] for c in s) for s, i in vocab.items()}
-        self.strings |= {i: s.encode() for s, i in self.added.items()}
+        strings = {i: bytes(of_letter[c] for c in s) for s, i in vocab.items()} | {i: s.encode() for s, i in self.added.items()}
+        self.strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
         self.of_byte = [vocab[letters[b]] for b in range(256)]
-        self.merges = {}
+        self.ranks: dict[int, int] = {}  # of the pair (left, right), as left << 32 | right
+        self.merged: list[int] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.merged.append(vocab[left + right])
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
-        self.known: dict[str, list[int]] = {}
+        self.pieces = Remembered(self.merge)
+        self.words = Remembered(lambda word: b"".join(map(self.pieces.__getitem__, PIECES.findall(word))))
 
-    def merge(self, piece: str) -> list[int]:
-        """The symbols of one piece after all merges."""
-        merges = self.merges
+    def merge(self, piece: str) -> bytes:
+        """The symbols of one piece after all merges, as 32-bit numbers."""
+        ranks, merged = self.ranks, self.merged
         symbols = [self.of_byte[b] for b in piece.encode()]
         n = len(symbols)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
+        # An entry is a rank and a position in one number; a rank belongs to one pair of symbols.
         queue = []
         for i in range(n - 1):
-            if (found := merges.get((symbols[i], symbols[i + 1]))) is not None:
-                queue.append((found[0], i, symbols[i], symbols[i + 1], found[1]))
+            if (rank := ranks.get(symbols[i] << 32 | symbols[i + 1])) is not None:
+                queue.append(rank << 32 | i)
         heapq.heapify(queue)
         while queue:
-            _, i, left, right, merged = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if symbols[i] != left or j < 0 or symbols[j] != right:
+            if j < 0 or symbols[i] < 0 or ranks.get(symbols[i] << 32 | symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = merged, -1
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (found := merges.get((symbols[a], symbols[b]))) is not None:
-                    heapq.heappush(queue, (found[0], a, symbols[a], symbols[b], found[1]))
-        return [s for s in symbols if s >= 0]
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known
+            symbol = symbols[i] = merged[rank]
+            symbols[j] = -1
+            k = after[i] = after[j]
+            if k >= 0:
+                before[k] = i
+                if (rank := ranks.get(symbol << 32 | symbols[k])) is not None:
+                    heapq.heappush(queue, rank << 32 | i)
+            h = before[i]
+            if h >= 0 and (rank := ranks.get(symbols[h] << 32 | symbol)) is not None:
+                heapq.heappush(queue, rank << 32 | h)
+        return array("I", [s for s in symbols if s >= 0]).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token numbers."""
+        found = []
         for part in self.split_added.split(text) if self.split_added else [text]:
             if part in self.added:
-                ids.append(self.added[part])
-                continue
-            for piece in PIECES.findall(part):
-                found = known.get(piece)
-                if found is None:
-                    found = self.merge(piece)
-                    if len(piece) <= LONGEST_REMEMBERED:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        known[piece] = found
-                ids += found
-        return ids
+                found.append(array("I", [self.added[part]]).tobytes())
+            elif LOOSE_BLANK.search(part):
+                found += map(self.pieces.__getitem__, PIECES.findall(part))
+            else:
+                first, *others = part.split(" ")
+                found.append(self.words[first])
+                found += map(self.words.__getitem__, [" " + word for word in others])
+        return np.frombuffer(b"".join(found), "uint32").astype("int32")
 
     def decode(self, ids) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(content: str) -> BytePairTokenizer:
+    """One tokenizer for a worker's tasks, which share what it remembers."""
+    return BytePairTokenizer(content)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file; by default the byte-level vocabulary in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -121,10 +152,10 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def start():
-        tokens = BytePairTokenizer(content.value)
-        return lambda texts: [(np.array(tokens.encode(t or ""), "int32"),) for t in texts]
+        tokens = tokenizer_of(content.value)
+        return lambda texts: [(tokens.encode(t or ""),) for t in texts]
 
-    return map_column(docs, text, list(keep), {"token_ids": ("array<int>", pa.list_(pa.int32()))}, start)
+    return map_columns(docs, [text], list(keep), {"token_ids": ("array<int>", pa.list_(pa.int32()))}, start)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, ids: str = "token_ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -132,7 +163,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, ids: str = "
     content = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def start():
-        tokens = BytePairTokenizer(content.value)
-        return lambda rows: [(tokens.decode(r or []),) for r in rows]
+        tokens = tokenizer_of(content.value)
+        return lambda rows: [(tokens.decode([] if r is None else r.tolist()),) for r in rows]
 
-    return map_column(encoded, ids, list(keep), {"text": ("string", pa.string())}, start)
+    return map_columns(encoded, [ids], list(keep), {"text": ("string", pa.string())}, start)
