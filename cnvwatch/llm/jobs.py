@@ -9,9 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnvwatch.llm.batches import map_columns
+from cnvwatch.llm.contamination import find_test_passages
+from cnvwatch.llm.language import identify_language, train_language_model
+from cnvwatch.llm.license_scan import find_licenses
+from cnvwatch.llm.line_templates import drop_recurring_lines
+from cnvwatch.llm.near_duplicates import near_duplicate_classes
 from cnvwatch.llm.page_text import extract_page_text
 from cnvwatch.llm.secret_scan import BASE_RULES, find_secrets
 from cnvwatch.llm.tokenizer import decode_tokens, encode_texts
+from cnvwatch.llm.url_filter import judge_urls, train_url_model
+from cnvwatch.llm.vector_search import nearest_vectors
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -60,3 +67,69 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         decoded, ["token_ids"], ["doc_id", "n_tokens", "decoded_sha256"], {"ids_sha256": ("string", pa.string())}, start
     )
     return hashed.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the others are marked as held out."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = train_language_model(docs.where("not held_out"))
+    return identify_language(docs, model, keep=("doc_id", "held_out"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_duplicate_classes(read(spark, tables_dir, "documents"))
+
+
+def document_test_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and in how many of its items."""
+    found = find_test_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start)
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license phrases and notices of every document."""
+    found = find_licenses(read(spark, tables_dir, "documents"))
+    base = F.transform("places", lambda p: p.label)
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.get("places", F.lit(0)).start.alias("first_word"),
+        F.try_element_at("places", F.lit(-1)).start.alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.concat(base, "notices")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.col("share")).alias("score"),
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    cleaned = drop_recurring_lines(read(spark, tables_dir, "documents"))
+    return cleaned.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block the address of every page."""
+    pages = read(spark, tables_dir, "pages")
+    return judge_urls(pages, train_url_model(pages))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
