@@ -5,11 +5,11 @@ it has occurred before. For each of several hash functions the sketch takes the
 few shingles of least hash and keeps them in text order; two texts agree there
 more often the fewer edits part them. Texts that agree share a bucket.
 
-Within a bucket nobody is compared with everybody. The text that meets most
-others in all its buckets leads: an original is closer to each of its edited
-copies than they are to one another. All others of like length are compared
-with the leader; those that differ from it form what is left of the bucket and
-choose new leaders, four times as many in each round, until nothing is left.
+Within a large bucket not all are compared with all. The few texts that meet
+most others in all their buckets lead: an original is closer to each of its
+edited copies than they are to one another. All others of like length are
+compared with the leaders. Those that are similar to none choose new leaders
+among themselves, four times as many in each round, until nothing is left.
 Linked texts make a class.
 """
 
@@ -30,6 +30,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 #: Hash functions, and shingles that each of them takes.
 SKETCHES, TAKEN = 20, 4
+#: Texts of a bucket that lead at first; smaller buckets are compared in full.
+LEADERS = 8
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype="uint64"))[:, None]
 
 
@@ -119,24 +121,28 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
     def start():
         return lambda a, b: [(aligned_similarity(x, y) >= SIMILAR,) for x, y in zip(a, b, strict=True)]
 
-    links, leading = None, 1
+    links = compared = None
+    leading = LEADERS
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "key")
         leaders = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leading)
         leaders = materialize(leaders.select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("key", "length", "rank")]))
         met = left.join(leaders, "bucket").where("(leader_rank, -leader_key) > (rank, -key)")
         met = met.where(f"least(length, leader_length) >= {SIMILAR} * greatest(length, leader_length)")
-        met = met.select("bucket", F.col("leader_key").alias("leader"), "key")
-        pairs = met.select("leader", "key").distinct()
+        pairs = met.select(F.col("leader_key").alias("leader"), "key").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["leader", "key"], "left_anti")
         pairs = pairs.join(texts.select(F.col("key").alias("leader"), F.col("text").alias("a")), "leader")
         pairs = pairs.join(texts.select("key", F.col("text").alias("b")), "key")
-        compared = map_columns(pairs, ["a", "b"], ["leader", "key"], {"similar": ("boolean", pa.bool_())}, start, as_bytes=True)
-        found = materialize(compared.where("similar").select("leader", "key"))
+        judged = map_columns(pairs, ["a", "b"], ["leader", "key"], {"similar": ("boolean", pa.bool_())}, start, as_bytes=True)
+        judged = materialize(judged)
+        found = judged.where("similar").select("leader", "key")
         links = found if links is None else links.union(found)
-        done = met.join(found, ["leader", "key"]).select("bucket", "key").union(leaders.select("bucket", "leader_key"))
-        left = left.join(done, ["bucket", "key"], "left_anti")
+        compared = judged.drop("similar") if compared is None else compared.union(judged.drop("similar"))
+        left = left.join(found.select("key").distinct(), "key", "left_anti")
+        left = left.join(leaders.select("bucket", F.col("leader_key").alias("key")), ["bucket", "key"], "left_anti")
         others = left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-        left = materialize(left.join(others, "bucket", "left_semi"))
+        left = materialize(left.join(others, "bucket", "left_semi").select("bucket", "key", "length", "rank"))
         if left.isEmpty():
             return links
         leading *= 4

@@ -23,7 +23,7 @@ from cnvwatch.llm.batches import values_of
 
 TABLES = 24
 #: Axes that a query looks into in each table.
-PROBES = 8
+PROBES = 5
 
 
 class Rotations:
