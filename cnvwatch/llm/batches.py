@@ -51,3 +51,8 @@ def map_columns(
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[: len(keep)]]
     schema = ", ".join(kept + [f"`{name}` {kind}" for name, (kind, _) in results.items()])
     return chosen.mapInArrow(run, schema)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """`df`, which should be cheap to read again, marked for broadcast if it has no more than `most_rows` (narrow) rows."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

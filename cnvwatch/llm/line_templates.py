@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cnvwatch.llm.batches import broadcast_if_small
 from cnvwatch.session import materialize
 
 #: Leading tokens that the tree tells apart.
@@ -52,7 +53,7 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
     )
     leaves = materialize(leaves.where(f"docs >= {least_docs} and variants > 1").select("leaf", "common"))
 
-    variants = materialize(tokenized.join(leaves, "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
+    variants = materialize(tokenized.join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
     common = variants.where("line = common").select("leaf", F.col("tokens").alias("template"))
     agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
     alike = variants.join(common, "leaf").where(agree >= ALIKE * F.size("tokens")).select("leaf", "line")
@@ -62,7 +63,7 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
 
     own = counted.where(f"docs >= {least_docs}").select("line", "keeper").join(templates, "line", "left_anti")
     recurring = materialize(templates.union(own))
-    return lines.join(recurring, "line").where("doc != keeper").select("doc", "line_no")
+    return lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_docs: int = LEAST_DOCS) -> DataFrame:
