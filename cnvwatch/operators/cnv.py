@@ -20,12 +20,10 @@ from cnvwatch.functions.qc import accession
 from cnvwatch.functions.text import file_name, parent_dir
 from cnvwatch.sources.archive import Archive
 from cnvwatch.sources.landing import (
-    current_bed_deliveries,
     current_bed_lines,
     current_bodies,
-    distinct_bed_lines,
 )
-from cnvwatch.sources.parsers import call_fields, is_call_line, metrics_fields, qc_status
+from cnvwatch.sources.parsers import call_fields, call_parts, is_call_line, metrics_fields, metrics_parts, qc_status
 
 SAMPLE_KEY = ["platform", "panel", "run_id", "sample"]
 CNV_SAMPLE_COLUMNS = SAMPLE_KEY + ["cnv_qc", "stdev", "mad", "iqr", "bivar", "cnv_calls"]
@@ -49,13 +47,11 @@ def call_counts_by_file(bed: DataFrame) -> DataFrame:
     file is reduced to one row by partial aggregation; a delivery without call
     lines counts 0.
     """
-    per_delivery = (
-        distinct_bed_lines(bed).where(is_call_line("line"))
-        .groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("cnv_calls"))
-    )
-    return current_bed_deliveries(bed).join(per_delivery, ["file_path", "landed_at"], "left").select(
-        "file_path", "landed_at", F.coalesce(F.col("cnv_calls"), F.lit(0)).cast("bigint").alias("cnv_calls")
-    )
+    lines = bed.select("file_path", "landed_at", "line_no", is_call_line("line").alias("is_call"))
+    distinct = lines.groupBy("file_path", "landed_at", "line_no").agg(F.max("is_call").alias("is_call"))
+    per_delivery = distinct.groupBy("file_path", "landed_at").agg(F.count_if("is_call").alias("cnv_calls"))
+    latest = per_delivery.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    return latest.join(per_delivery, ["file_path", "landed_at"])
 
 
 def read_qc_status(files: DataFrame, archive: Archive) -> DataFrame:
@@ -68,8 +64,8 @@ def read_qc_status(files: DataFrame, archive: Archive) -> DataFrame:
 
 def read_cnv_metrics(files: DataFrame, archive: Archive) -> DataFrame:
     """stdev, mad, iqr and bivar of every sample whose listed metrics file has a delivery."""
-    metrics = current_bodies(archive.metrics_files).select(
-        F.col("file_path").alias("metrics_path"), *metrics_fields("content")
+    metrics = current_bodies(archive.metrics_files).withColumn("parts", metrics_parts("content")).select(
+        F.col("file_path").alias("metrics_path"), *metrics_fields("parts")
     )
     return files.where("has_metrics").join(metrics, "metrics_path").select(
         *SAMPLE_KEY, "stdev", "mad", "iqr", "bivar"
@@ -98,10 +94,8 @@ def read_cnv_calls(files: DataFrame, archive: Archive, salt_buckets: int = 16) -
     call with NULL numbers.
     """
     owners = files.where("has_bed").select(F.col("bed_path").alias("file_path"), *SAMPLE_KEY)
-    lines = current_bed_lines(archive.bed_lines, owners, salt_buckets)
-    return lines.where(is_call_line("line")).select(
-        *SAMPLE_KEY, "line_no", *call_fields("line")
-    )
+    lines = current_bed_lines(archive.bed_lines, owners, salt_buckets).where(is_call_line("line"))
+    return lines.withColumn("parts", call_parts("line")).select(*SAMPLE_KEY, "line_no", *call_fields("parts"))
 
 
 def cnv_sample_table(
@@ -119,8 +113,9 @@ def cnv_sample_table(
     status = by_folder(current_bodies(archive.status_files), ".cnv.qc", naming).select(
         "sample_dir", qc_status("content").alias("cnv_qc"), F.col("landed_at").alias("qc_landed")
     )
-    metrics = by_folder(current_bodies(archive.metrics_files), ".metrics", naming).select(
-        "sample_dir", *metrics_fields("content"), F.col("landed_at").alias("metrics_landed")
+    bodies = by_folder(current_bodies(archive.metrics_files), ".metrics", naming)
+    metrics = bodies.withColumn("parts", metrics_parts("content")).select(
+        "sample_dir", *metrics_fields("parts"), F.col("landed_at").alias("metrics_landed")
     )
     per_file = bed_counts if bed_counts is not None else call_counts_by_file(archive.bed_lines)
     counts = by_folder(per_file, ".cnv.bed", naming).select(

@@ -23,7 +23,6 @@ from cnvwatch.sources.parsers import (
     STANDARD_METRICS,
     coverage_documents,
     coverage_fields,
-    enable_last_key_wins,
 )
 
 RUN_KEY = ["platform", "panel", "run_id"]
@@ -45,7 +44,6 @@ def read_coverage(files: DataFrame, archive: Archive) -> DataFrame:
 
     The sample name is the document's own text, not the folder's.
     """
-    enable_last_key_wins(files.sparkSession)
     records = coverage_bodies(files, archive).select(
         *RUN_KEY, "file_path", F.explode(coverage_documents("content")).alias("record")
     )

@@ -99,7 +99,7 @@ def late_deliveries(archive: Archive, max_days: float = 7.0) -> DataFrame:
         F.regexp_extract("file_path", pat, 2).alias("run_id"),
         "first_landed_at",
     ).withColumn("run_date", run_date(F.col("run_id"))).where(F.col("run_date").isNotNull())
-    micros = F.unix_micros("first_landed_at") - F.unix_micros(F.to_timestamp("run_date"))
+    micros = F.unix_micros("first_landed_at") - F.unix_date("run_date").cast("bigint") * F.lit(86_400_000_000)
     return dated.withColumn("delay_days", micros / F.lit(86_400_000_000.0)).where(
         F.col("delay_days") > max_days
     ).select("file_kind", "file_path", "platform", "run_id", "run_date", "first_landed_at", "delay_days")

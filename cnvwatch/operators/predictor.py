@@ -1,7 +1,7 @@
 """Predicting CNV QC failure from coverage metrics, before the CNV caller runs.
 
 A logistic regression (Spark ML, trained distributed) on the coverage
-metrics of run-matched report rows. Rows are split into training and
+metrics of samples whose CNV status is known; samples without one are scored, too. Rows are split into training and
 held-out sets by a hash of the accession, so a re-sequenced sample never sits
 on both sides.
 """
@@ -24,15 +24,19 @@ SAMPLE_KEY = ["platform", "panel", "run_id", "sample"]
 
 def training_rows(cnv_samples: DataFrame, graded: DataFrame, naming: NamingRules = DEFAULT_NAMING,
                   train_fraction: float = 0.8, seed: int = 11) -> DataFrame:
-    """Run-matched rows with a CNV status: features, label (1.0 = failed) and split ('train' or 'test')."""
+    """Every coverage row: features, the CNV status of its run's sample, label (1.0 = failed) and split.
+
+    Rows without a status have no label and are in the split 'new', others in
+    'train' or 'test'.
+    """
     coverage = graded.select("platform", "panel", "run_id", F.col("sample_key").alias("sample"),
                              *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    rows = cnv_samples.where(F.col("cnv_qc").isNotNull()).select(*SAMPLE_KEY, "cnv_qc").join(coverage, SAMPLE_KEY)
+    rows = coverage.join(cnv_samples.select(*SAMPLE_KEY, "cnv_qc"), SAMPLE_KEY, "left")
     u = F.pmod(F.xxhash64(F.lit(seed), "platform", "panel", "sample"), F.lit(1000)) / 1000.0
     return rows.select(
         *SAMPLE_KEY, "cnv_qc", *FEATURES,
-        F.when(F.col("cnv_qc") == naming.pass_status, 0.0).otherwise(1.0).alias("label"),
-        F.when(u < train_fraction, "train").otherwise("test").alias("split"),
+        F.when(F.col("cnv_qc").isNotNull(), (F.col("cnv_qc") != naming.pass_status).cast("double")).alias("label"),
+        F.when(F.col("cnv_qc").isNull(), "new").when(u < train_fraction, "train").otherwise("test").alias("split"),
     )
 
 
@@ -57,6 +61,6 @@ def score_samples(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def cnv_failure_predictor(cnv_samples: DataFrame, graded: DataFrame) -> DataFrame:
-    """Train on the training split, then score every row (held-out rows included)."""
+    """Train on the training split, then score every row: held-out ones and new samples without a status, too."""
     rows = training_rows(cnv_samples, graded)
     return score_samples(train_failure_model(rows), rows)

@@ -19,7 +19,8 @@ from cnvwatch.sources.parsers import (
     DEEP_MARKER,
     STANDARD_KEYS,
     TAIL_KEYS,
-    enable_last_key_wins,
+    json_array_sql,
+    json_object_sql,
     metrics_data_line,
     metrics_line_sql,
     qc_lines,
@@ -86,7 +87,6 @@ def metrics_issues(files: DataFrame, archive: Archive) -> DataFrame:
 
 
 def coverage_issues(files: DataFrame, archive: Archive) -> DataFrame:
-    enable_last_key_wins(files.sparkSession)
     bodies = current_bodies(archive.coverage_files).select("file_path", "content")
     listed = (
         files.where("has_coverage")
@@ -94,9 +94,8 @@ def coverage_issues(files: DataFrame, archive: Archive) -> DataFrame:
         .join(bodies, "file_path", "left")
     )
     delivered = F.col("content").isNotNull()
-    as_array = F.from_json(F.col("content"), "array<string>")
-    elements = F.transform(as_array, lambda e: F.from_json(e, "map<string,string>"))
-    as_object = F.from_json(F.col("content"), "map<string,string>")
+    elements = as_array = F.expr(json_array_sql("content"))
+    as_object = F.expr(json_object_sql("content"))
     bad_array = F.exists(elements, lambda m: m.isNull())
     good = F.when(as_array.isNotNull(), ~bad_array).otherwise(as_object.isNotNull())
     records = F.when(as_array.isNotNull(), elements).otherwise(F.array(as_object))

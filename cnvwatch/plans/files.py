@@ -1,4 +1,4 @@
-"""Jobs over the file feeds: parsed QC files, landing summaries, delivery audits, validation."""
+"""Jobs over the file feeds: parsed QC files, landing summaries, delivery audits."""
 
 from __future__ import annotations
 
@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnvwatch.config import DEFAULT_ROOT
-from cnvwatch.operators import audits, cnv, deliveries, monitoring, validation
+from cnvwatch.operators import audits, cnv, deliveries, monitoring
 from cnvwatch.operators import coverage as cov
 from cnvwatch.plans.discovery import CATALOG_CTES
 from cnvwatch.plans.report import QcReport
 from cnvwatch.sources import catalog
 from cnvwatch.sources.archive import Archive
-from cnvwatch.sources.landing import landed_files
-
-
-def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file kind and delivered path: current delivery, deliveries, listed flag, body size."""
-    return landed_files(Archive.load(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +60,6 @@ def cnv_call_counts(spark: SparkSession, data_dir: str, prefix: str = "", root:
     return cnv.cnv_call_counts(r.sample_files, r.archive)
 
 
-def build_cnv_samples(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
-    """The CNV sample table: one row per non-control sample folder."""
-    return QcReport.load(spark, data_dir, prefix, root).cnv_samples
-
-
 def qc_status_values(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """Per cohort, every distinct CNV status text read, with sample counts."""
     r = QcReport.load(spark, data_dir, prefix, root)
@@ -128,11 +117,6 @@ def legacy_coverage_qc(spark: SparkSession, data_dir: str, prefix: str = "", roo
     )
 
 
-def build_coverage_stats(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
-    """The per-run graded coverage table of every cohort."""
-    return QcReport.load(spark, data_dir, prefix, root).coverage_stats
-
-
 def coverage_key_inventory(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """Per cohort and top-level key of coverage documents: how often it appears and is null."""
     r = QcReport.load(spark, data_dir, prefix, root)
@@ -152,12 +136,6 @@ def coverage_failure_reasons(spark: SparkSession, data_dir: str, prefix: str = "
     return audits.coverage_failure_reasons(r.filled_coverage, r.coverage_rule)
 
 
-def validate_qc_files(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
-    """Every problem found in listed status, metrics and coverage files of non-control folders."""
-    r = QcReport.load(spark, data_dir, prefix, root)
-    return validation.validate_qc_files(r.sample_files, r.archive)
-
-
 # Reference SQL (DuckDB) for the CNV-side jobs, built on the catalog statement.
 CNV_CTES = CATALOG_CTES + r""",
 current_status AS (

@@ -78,12 +78,6 @@ def report_as_of(spark: SparkSession, data_dir: str, as_of: datetime | str = "20
     return QcReport(archive, prefix).run_stats_clinical
 
 
-def report_for_prefix(spark: SparkSession, data_dir: str, prefix: str = "2205", root: str = DEFAULT_ROOT) -> DataFrame:
-    """Clinical run statistics of a report run for the runs named with `prefix` alone."""
-    stats = QcReport.load(spark, data_dir, prefix, root).run_stats_clinical
-    return stats.select("platform", "panel", F.lit(prefix).alias("prefix"), *stats.columns[2:])
-
-
 def runs_without_cnv_pass(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """Runs in which no clinical sample passed CNV QC."""
     return monitoring.runs_without_cnv_pass(QcReport.load(spark, data_dir, prefix, root).run_stats_clinical)

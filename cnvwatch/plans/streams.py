@@ -55,8 +55,8 @@ def upsert_cnv_samples(spark: SparkSession, data_dir: str, batches: int = 3, roo
     base = Archive.load(spark, data_dir, root)
     state = job_dir(spark, "upsert_cnv_samples", data_dir, str(batches))
     table = None
-    for i, batch in enumerate(incremental.split_feeds(base, batches)):
-        table = incremental.upsert_cnv_samples(spark, base, batch, f"{i:04d}", state)
+    for batch in incremental.split_feeds(base, batches):
+        table = incremental.upsert_cnv_samples(spark, base, batch, state)
     return table
 
 
@@ -65,6 +65,6 @@ def incremental_run_stats(spark: SparkSession, data_dir: str, batches: int = 3,
     base = Archive.load(spark, data_dir, root)
     state = job_dir(spark, "incremental_run_stats", data_dir, str(batches))
     table = None
-    for i, batch in enumerate(incremental.split_feeds(base, batches)):
-        table = incremental.incremental_run_stats(spark, base, batch, f"{i:04d}", state)
+    for batch in incremental.split_feeds(base, batches):
+        table = incremental.incremental_run_stats(spark, base, batch, state)
     return table

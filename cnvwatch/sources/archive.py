@@ -9,7 +9,7 @@ same jobs run on a landed Parquet copy, on Delta/Hive tables or on streams.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +82,14 @@ class Archive:
         }[kind]
 
     def landed_by(self, as_of: datetime | str) -> Archive:
-        """The archive as it stood at `as_of`: deliveries landed later are left out.
+        """The archive as it stood at `as_of` (UTC unless it names a zone): deliveries landed later are left out.
 
         The listing and the layouts are kept whole; a listed file whose every
         delivery lands later then counts as not delivered.
         """
-        ts = F.lit(as_of).cast("timestamp")
+        moment = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+        ts = F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)))
         return replace(
             self,
             status_files=self.status_files.where(F.col("landed_at") <= ts),
@@ -96,6 +98,11 @@ class Archive:
             bed_lines=self.bed_lines.where(F.col("landed_at") <= ts),
         )
 
+    def of_cohorts(self, cohorts: list[tuple[str, str]]) -> Archive:
+        """The archive with the layouts of the given (platform, panel) pairs alone."""
+        chosen = F.struct("platform", "panel").isin([F.struct(F.lit(p), F.lit(q)) for p, q in cohorts])
+        return replace(self, layouts=self.layouts.where(chosen))
+
     def with_feeds(self, **feeds: DataFrame) -> Archive:
         """Copy of the archive with some feeds replaced (keys: status_files, ...)."""
         return replace(self, **feeds)

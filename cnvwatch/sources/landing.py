@@ -53,9 +53,8 @@ def current_bed_lines(bed: DataFrame, files: DataFrame | None = None, salt_bucke
     current = current_bed_deliveries(bed)
     if files is not None:
         current = current.join(files, "file_path")
-    return salted_join(
-        distinct_bed_lines(bed), current, ["file_path", "landed_at"], F.col("line_no"), salt_buckets
-    )
+    # Old deliveries go before repeats are removed; repeats are equal in every column.
+    return salted_join(bed, current, ["file_path", "landed_at"], F.col("line_no"), salt_buckets).distinct()
 
 
 def _body_summary(feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ reports it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cnvwatch.functions.text import decimal_sql, integer_sql, lines_sql, quote_name, sql_literal, strip_sql
@@ -53,19 +53,18 @@ def metrics_line_sql(body: str) -> str:
     return f"get(filter({lines_sql(body)}, ln -> NOT startswith(ln, 'sample')), 0)"
 
 
-def metrics_field_sql(body: str, position: int) -> str:
-    """Tab-separated field `position` (0-based) of the stripped first data line."""
-    return f"get(split({strip_sql(metrics_line_sql(body))}, {sql_literal(chr(9))}, -1), {position})"
-
-
 def metrics_data_line(body: str) -> Column:
     return F.expr(metrics_line_sql(quote_name(body)))
 
 
-def metrics_fields(body: str) -> list[Column]:
-    """stdev, mad, iqr, bivar: tab-separated fields 3 to 6 of the first data line, as finite doubles."""
-    b = quote_name(body)
-    return [F.expr(decimal_sql(metrics_field_sql(b, i + 2))).alias(name) for i, name in enumerate(METRIC_FIELDS)]
+def metrics_parts(body: str) -> Column:
+    """Tab-separated fields of the stripped first data line."""
+    return F.expr(f"split({strip_sql(metrics_line_sql(quote_name(body)))}, {sql_literal(chr(9))}, -1)")
+
+
+def metrics_fields(parts: str) -> list[Column]:
+    """stdev, mad, iqr, bivar as finite doubles: the third to sixth of a column of `metrics_parts`."""
+    return [F.expr(decimal_sql(f"get({quote_name(parts)}, {i + 2})")).alias(name) for i, name in enumerate(METRIC_FIELDS)]
 
 
 # ---------------------------------------------------------------- calls (.cnv.bed)
@@ -92,12 +91,16 @@ def is_call_line(line: str) -> Column:
     return F.expr(f"{call_text_sql(quote_name(line))} RLIKE {sql_literal(r'\S')}")
 
 
-def call_fields(line: str) -> list[Column]:
-    """The eight tab-separated call fields, typed; missing or non-numeric fields are NULL."""
-    parts = f"split({call_text_sql(quote_name(line))}, {sql_literal(chr(9))}, -1)"
+def call_parts(line: str) -> Column:
+    """Tab-separated fields of a BED line."""
+    return F.expr(f"split({call_text_sql(quote_name(line))}, {sql_literal(chr(9))}, -1)")
+
+
+def call_fields(parts: str) -> list[Column]:
+    """The eight call fields of a column of `call_parts`, typed; missing or non-numeric fields are NULL."""
     cols = []
     for i, (name, kind) in enumerate(CALL_FIELDS):
-        raw = f"get({parts}, {i})"
+        raw = f"get({quote_name(parts)}, {i})"
         if kind == "bigint":
             raw = integer_sql(raw)
         elif kind == "double":
@@ -135,27 +138,43 @@ STANDARD_METRICS = tuple(c for _, c in STANDARD_KEYS)
 DEEP_METRICS = tuple(c for _, c in DEEP_KEYS)
 
 
-def enable_last_key_wins(spark: SparkSession) -> None:
-    """Let a JSON object repeat a key instead of failing the job.
+def json_object_sql(body: str) -> str:
+    """map<string,string> of a body that is one JSON object and nothing else, or NULL.
+
+    The body is read as the only element of an array, so text after the object
+    makes it invalid. Values stay text: numbers keep their JSON spelling, null
+    stays NULL. A repeated key is kept as often as it occurs.
+    """
+    whole = f"from_json(concat('[', {body}, ']'), 'array<map<string,string>>')"
+    return f"(CASE WHEN size({whole}) = 1 THEN {whole}[0] END)"
+
 
-    Spark's default is to raise on duplicate map keys, which would stop the
-    whole job on one odd document.
+def json_array_sql(body: str) -> str:
+    """array<map<string,string>>: the objects of a body that is one JSON array and nothing else, or NULL.
+
+    Elements that are not objects are NULL.
     """
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    whole = f"from_json(concat('[', {body}, ']'), 'array<array<map<string,string>>>')"
+    mixed = (
+        f"transform(try_variant_get(try_parse_json({body}), '$', 'array<variant>'), "
+        "e -> CASE WHEN schema_of_variant(e) LIKE 'OBJECT%' THEN from_json(CAST(e AS STRING), 'map<string,string>') END)"
+    )
+    return f"(CASE WHEN size({whole}) = 1 THEN {whole}[0] ELSE {mixed} END)"
 
 
 def coverage_documents_sql(body: str) -> str:
     """array<map<string,string>>: the records of a coverage body.
 
     An object is one record and an array one record per object element; a
-    body that is neither (empty, truncated, a bare value) gives no record.
-    Values stay text: numbers keep their JSON spelling, null stays NULL.
+    body that is neither (empty, truncated, a bare value, followed by other
+    text) gives no record.
     """
-    arr = f"from_json({body}, 'array<string>')"
-    return (
-        f"filter(CASE WHEN {arr} IS NOT NULL THEN transform({arr}, e -> from_json(e, 'map<string,string>')) "
-        f"ELSE array(from_json({body}, 'map<string,string>')) END, m -> m IS NOT NULL)"
-    )
+    return f"filter(coalesce(array({json_object_sql(body)}), array()) || coalesce({json_array_sql(body)}, array()), m -> m IS NOT NULL)"
+
+
+def last_value_sql(record: str, key: str) -> str:
+    """The value of a key in a map column; of a repeated key, the last."""
+    return f"try_element_at(filter(map_entries({record}), e -> e.key = {sql_literal(key)}), -1).value"
 
 
 def coverage_documents(body: str) -> Column:
@@ -173,13 +192,13 @@ def coverage_fields(record: str) -> list[Column]:
     deep = f"map_contains_key({r}, {sql_literal(DEEP_MARKER)})"
     values = {}
     for key, name in COMMON_KEYS + TAIL_KEYS:
-        values[name] = decimal_sql(f"{r}[{sql_literal(key)}]")
+        values[name] = decimal_sql(last_value_sql(r, key))
     for key, name in STANDARD_KEYS:
-        values[name] = f"CASE WHEN NOT {deep} THEN {decimal_sql(f'{r}[{sql_literal(key)}]')} END"
+        values[name] = f"CASE WHEN NOT {deep} THEN {decimal_sql(last_value_sql(r, key))} END"
     for key, name in DEEP_KEYS:
-        values[name] = f"CASE WHEN {deep} THEN {decimal_sql(f'{r}[{sql_literal(key)}]')} END"
+        values[name] = f"CASE WHEN {deep} THEN {decimal_sql(last_value_sql(r, key))} END"
     return [
-        F.expr(f"{r}['sample']").alias("sample"),
+        F.expr(last_value_sql(r, "sample")).alias("sample"),
         F.expr(deep).alias("is_deep"),
         *[F.expr(values[name]).alias(name) for name in COVERAGE_METRICS],
     ]

@@ -12,8 +12,8 @@ maintain the state every QC table needs:
   file may arrive in any order and in any batch.
 
 Merges go through `foreachBatch` into versioned tables: batch N writes
-version N, so a batch replayed after a failure rewrites the same version and
-the result never holds a delivery twice. Progress is checkpointed, so a
+version N from the newest version below N, so a batch replayed after a failure
+rewrites the same version and the result never holds a delivery twice. Progress is checkpointed, so a
 stopped query resumes where it left off. No watermark is set: a delivery is
 applied however late it lands.
 """
@@ -45,8 +45,9 @@ class VersionedTable:
                 found.append(int(name[2:]))
         return sorted(found)
 
-    def latest(self) -> DataFrame:
-        versions = self._versions()
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest below `before`: what a merge that writes version `before` starts from."""
+        versions = [v for v in self._versions() if before is None or v < before]
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:012d}")
@@ -78,7 +79,7 @@ def stream_current_bodies(spark: SparkSession, source_dir: str, kind: str, state
     target = VersionedTable(spark, f"{state}/current", BODY_FEED_SCHEMA)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merged = target.latest().unionByName(batch.select("file_path", "landed_at", "content"))
+        merged = target.latest(epoch).unionByName(batch.select("file_path", "landed_at", "content"))
         current = merged.groupBy("file_path").agg(F.max(F.struct("landed_at", "content")).alias("cur"))
         target.commit(current.select("file_path", "cur.landed_at", "cur.content"), epoch)
 
@@ -104,7 +105,7 @@ def stream_bed_call_counts(spark: SparkSession, source_dir: str, state_dir: str
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # Updated deliveries carry their new running totals; they replace the stored rows.
-        kept = target.latest().join(batch.select("file_path", "landed_at"), ["file_path", "landed_at"], "left_anti")
+        kept = target.latest(epoch).join(batch.select("file_path", "landed_at"), ["file_path", "landed_at"], "left_anti")
         target.commit(kept.unionByName(batch.select("file_path", "landed_at", "cnv_calls")), epoch)
 
     query = (

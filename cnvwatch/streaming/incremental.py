@@ -5,11 +5,14 @@ merged into state tables that hold the current body of every path (for BED
 files, the distinct line keys of every delivery with a call flag); merging is
 idempotent, so a replayed or reordered batch changes nothing. Then only the
 sample folders (or runs) the batch touches are recomputed and swapped into the
-stored table. Applied batch ids are logged, so a restart skips what was done.
+stored table. A batch is known by the deliveries it holds, and applied batches
+are logged, so a restart skips what was done and nothing else.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from cnvwatch.operators import cnv
 from cnvwatch.operators.report import clinical_samples, sample_report
 from cnvwatch.operators.rollups import RUN_STATS_COLUMNS, run_stats
 from cnvwatch.plans.report import QcReport
-from cnvwatch.session import list_names, path_exists
+from cnvwatch.session import list_names
 from cnvwatch.sources.archive import BODY_FEED_SCHEMA, Archive
 from cnvwatch.sources.parsers import is_call_line
 from cnvwatch.streaming.feeds import VersionedTable
@@ -52,17 +55,17 @@ class DeliveryState:
     def merge(self, batch: dict[str, DataFrame], version: int) -> None:
         for table in BODY_FEEDS:
             if table in batch:
-                merged = self.bodies[table].latest().unionByName(batch[table].select("file_path", "landed_at", "content"))
+                merged = self.bodies[table].latest(version).unionByName(batch[table].select("file_path", "landed_at", "content"))
                 cur = merged.groupBy("file_path").agg(F.max(F.struct("landed_at", "content")).alias("c"))
                 self.bodies[table].commit(cur.select("file_path", "c.landed_at", "c.content"), version)
         if "bed_lines" in batch:
             keys = batch["bed_lines"].select("file_path", "landed_at", "line_no", is_call_line("line").alias("is_call"))
-            merged = self.lines.latest().unionByName(keys).dropDuplicates(["file_path", "landed_at", "line_no"])
+            merged = self.lines.latest(version).unionByName(keys).dropDuplicates(["file_path", "landed_at", "line_no"])
             self.lines.commit(merged, version)
 
-    def archive(self, base: Archive) -> Archive:
-        """`base` with its body feeds replaced by the current bodies."""
-        return base.with_feeds(**{t: self.bodies[t].latest() for t in BODY_FEEDS})
+    def archive(self, base: Archive, before: int | None = None) -> Archive:
+        """`base` with its body feeds replaced by the current bodies, or by those before a version."""
+        return base.with_feeds(**{t: self.bodies[t].latest(before) for t in BODY_FEEDS})
 
     def bed_counts(self) -> DataFrame:
         """Call counts of each BED file's current delivery."""
@@ -81,19 +84,30 @@ def touched_folders(batch: dict[str, DataFrame]) -> DataFrame:
     return paths.select(parent_dir(F.col("file_path")).alias("sample_dir")).distinct()
 
 
+def batch_identity(batch: dict[str, DataFrame]) -> str:
+    """An id for the deliveries of a batch, whatever their order."""
+    parts = []
+    for table, df in sorted(batch.items()):
+        body = ["line_no", "line"] if table == "bed_lines" else ["content"]
+        row = F.xxhash64("file_path", "landed_at", *body)
+        n, mix, total = df.agg(F.count("*"), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
+        parts.append(f"{table}:{n}:{mix}:{total}")
+    return hashlib.sha256(";".join(parts).encode()).hexdigest()[:32]
+
+
 def _next_version(table: VersionedTable) -> int:
     versions = table._versions()
     return versions[-1] + 1 if versions else 0
 
 
-def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], batch_id: str,
-                       state_dir: str) -> DataFrame:
+def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Apply one batch of deliveries and return the maintained CNV sample table.
 
     `base` supplies the listing and the layouts; its feeds are ignored.
     """
     state = DeliveryState(spark, state_dir)
     table = VersionedTable(spark, f"{state_dir}/cnv_samples", CNV_TABLE_SCHEMA)
+    batch_id = batch_identity(batch)
     if batch_id in state.applied():
         return table.latest()
     version = _next_version(table)
@@ -112,31 +126,31 @@ def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, Data
     return table.latest()
 
 
-def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], batch_id: str,
-                          state_dir: str) -> DataFrame:
+def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Apply one batch of deliveries and return the maintained clinical run statistics.
 
     Only runs touched by the batch are recomputed: runs of folders holding a
-    delivered file, plus, as coverage pairs by sample within a cohort, every
-    run of the cohort holding a sample whose coverage file was delivered.
+    delivered file and, as coverage pairs by sample within a cohort, every run of
+    the cohort with a sample that these runs' coverage records name, before or
+    after the batch. (One record can change how its whole run is filled up.)
     """
     state = DeliveryState(spark, state_dir)
     table = VersionedTable(spark, f"{state_dir}/run_stats_clinical", RUN_STATS_SCHEMA)
+    batch_id = batch_identity(batch)
     if batch_id in state.applied():
         return table.latest()
     version = _next_version(table)
+    cohort_sample = ["platform", "panel", F.col("sample_key").alias("sample")]
+    known = QcReport(state.archive(base, version)).graded_coverage
     state.merge(batch, version)
     report = QcReport(state.archive(base), bed_counts=state.bed_counts())
     run_key = ["platform", "panel", "run_id"]
     folders = report.sample_files
     touched = folders.join(touched_folders(batch), "sample_dir", "left_semi")
-    runs = touched.select(*run_key)
+    runs = touched.select(*run_key).distinct()
     if "coverage_files" in batch:
-        cov_samples = touched.join(
-            batch["coverage_files"].select(F.col("file_path").alias("coverage_path")), "coverage_path", "left_semi"
-        ).select("platform", "panel", "sample")
-        runs = runs.unionByName(folders.join(cov_samples, ["platform", "panel", "sample"], "left_semi").select(*run_key))
-    runs = runs.distinct()
+        named = known.unionByName(report.graded_coverage).join(runs, run_key, "left_semi").select(*cohort_sample)
+        runs = runs.unionByName(folders.join(named, ["platform", "panel", "sample"], "left_semi").select(*run_key)).distinct()
     first = not table._versions()
     cnv_rows = report.cnv_samples if first else report.cnv_samples.join(runs, run_key, "left_semi")
     fresh = run_stats(clinical_samples(sample_report(cnv_rows, report.graded_coverage), report.naming), report.naming)
@@ -166,6 +180,3 @@ def split_feeds(archive: Archive, parts: int, seed: int = 5) -> list[dict[str, D
         batches.append(batch)
     return batches
 
-
-def state_exists(spark: SparkSession, state_dir: str) -> bool:
-    return path_exists(spark, state_dir)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cnvwatch.functions import coverage_sample_key, is_clinical, is_control, round_half_even_2
 from cnvwatch.sources.parsers import (
     call_fields,
+    call_parts,
     coverage_documents,
     coverage_fields,
-    enable_last_key_wins,
     is_call_line,
     metrics_fields,
+    metrics_parts,
     qc_status,
 )
 
@@ -48,7 +49,7 @@ def test_qc_status(spark, body, expected):
     ("S\t1\tinf\t-Infinity\t1e999\t.5\n", [None, None, None, 0.5]),
 ])
 def test_metrics(spark, body, expected):
-    df = spark.createDataFrame([(body,)], "v string").select(*metrics_fields("v"))
+    df = spark.createDataFrame([(body,)], "v string").select(metrics_parts("v").alias("p")).select(*metrics_fields("p"))
     assert list(df.collect()[0]) == expected
 
 
@@ -68,13 +69,12 @@ def test_call_lines(spark, line, is_call):
 
 def test_call_fields_typed(spark):
     df = spark.createDataFrame([("chr7\t100\t250\tDUP\tG1,G2\t1.5\t3\tsplit\r",), ("1\tx\t2",)], "v string")
-    rows = df.select(*call_fields("v")).collect()
+    rows = df.select(call_parts("v").alias("p")).select(*call_fields("p")).collect()
     assert tuple(rows[0]) == ("chr7", 100, 250, "DUP", "G1,G2", 1.5, 3.0, "split")
     assert tuple(rows[1]) == ("1", None, 2, None, None, None, None, None)
 
 
 def test_coverage_documents_and_profiles(spark):
-    enable_last_key_wins(spark)
     bodies = [
         '{"sample": "A.trim", "X10": 99, "X20": "98", "X100": 50, "mean_QS": NaN}',
         '[{"sample": "B", "X1000": null, "X100": 40, "X150": 90}, 5, {"sample": "C"}]',
