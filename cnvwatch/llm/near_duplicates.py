@@ -10,16 +10,22 @@ most others in all their buckets lead: an original is closer to each of its
 edited copies than they are to one another. All others of like length are
 compared with the leaders. Those that are similar to none choose new leaders
 among themselves, four times as many in each round, until nothing is left.
+Texts of large buckets carry a bitmap of their shingles. Each bit in which two
+of them differ proves a shingle that only one has, so pairs with too many such
+bits are left out before their texts are fetched, and no similar pair is. They
+also carry their large buckets, so that a pair is taken from the first that it
+shares and not from each.
 Linked texts make a class.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvwatch.llm.batches import map_columns
@@ -32,6 +38,8 @@ SIMILAR = 0.8
 SKETCHES, TAKEN = 20, 4
 #: Texts of a bucket that lead at first; smaller buckets are compared in full.
 LEADERS = 8
+#: Numbers of 64 bits in a text's bitmap.
+BITMAP = 16
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype="uint64"))[:, None]
 
 
@@ -47,18 +55,21 @@ def labelled_shingles(text: bytes | None) -> np.ndarray:
     return shingles
 
 
-def sketch(text: bytes | None) -> tuple[int, list[int]]:
-    """The number of shingles and a bucket for each hash function; none for a text without words."""
+def sketch(text: bytes | None) -> tuple[int, list[int], list[int]]:
+    """The number of shingles, a bucket for each hash function (none for a text without words) and the bitmap."""
     shingles = labelled_shingles(text)
+    bits = np.zeros(64 * BITMAP, bool)
+    bits[shingles % np.uint64(len(bits))] = True
+    bitmap = np.packbits(bits).view("int64").tolist()
     if not len(shingles):
-        return 0, []
+        return 0, [], bitmap
     hashes = mixed(shingles[None, :] ^ _SEEDS)
     taken = min(TAKEN, len(shingles))
     least = np.sort(np.argpartition(hashes, taken - 1, axis=1)[:, :taken], axis=1)
     buckets = _SEEDS[:, 0].copy()
     for i in range(taken):
         buckets = mixed(buckets * np.uint64(0x9E3779B97F4A7C15) + shingles[least[:, i]])
-    return len(shingles), buckets.view("int64").tolist()
+    return len(shingles), buckets.view("int64").tolist(), bitmap
 
 
 def aligned_similarity(left: bytes | None, right: bytes | None) -> float:
@@ -105,30 +116,42 @@ def _components(links: DataFrame) -> DataFrame:
 
 def near_copy_links(texts: DataFrame) -> DataFrame:
     """Links (`leader`, `key`) between similar texts of a table of distinct (`key`, `text`)."""
-    results = {"length": ("int", pa.int32()), "buckets": ("array<bigint>", pa.list_(pa.int64()))}
+    numbers = ("array<bigint>", pa.list_(pa.int64()))
+    results = {"length": ("int", pa.int32()), "buckets": numbers, "bitmap": numbers}
 
     def start_sketches():
         return lambda column: list(map(sketch, column))
 
     sketched = map_columns(texts, ["text"], ["key"], results, start_sketches, as_bytes=True)
-    members = materialize(sketched.select("key", "length", F.explode("buckets").alias("bucket")))
+    sketched = materialize(sketched)
+    members = sketched.select("key", "length", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "bucket"))
-    ranks = members.groupBy("key").agg(F.sum("size").alias("rank"))
-    left = materialize(members.join(ranks, "key").select("bucket", "key", "length", "rank"))
+    large = F.col("size") > LEADERS
+    ranks = members.groupBy("key").agg(F.sum("size").alias("rank"), F.sort_array(F.collect_set(F.when(large, F.col("bucket")))).alias("shared"))
+    bitmaps = sketched.select("key", "bitmap").join(ranks.where("size(shared) > 0").select("key"), "key", "left_semi")
+    left = members.join(ranks, "key").join(bitmaps, "key", "left")
+    left = materialize(left.select("bucket", "key", "length", "rank", *[F.when(large, F.col(c)).alias(c) for c in ("bitmap", "shared")]))
     texts = materialize(texts.join(ranks.select("key"), "key", "left_semi"))
 
     def start():
         return lambda a, b: [(aligned_similarity(x, y) >= SIMILAR,) for x, y in zip(a, b, strict=True)]
 
+    differing = reduce(Column.__add__, [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("leader_bitmap", F.lit(i)))) for i in range(BITMAP)])
+    most_differing = (F.col("length") + F.col("leader_length")) * ((1 - SIMILAR) / (1 + SIMILAR)) + 1e-6
     links = compared = None
     leading = LEADERS
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "key")
         leaders = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leading)
-        leaders = materialize(leaders.select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("key", "length", "rank")]))
+        led = F.collect_set(F.when(F.col("shared").isNotNull(), F.col("bucket"))).over(Window.partitionBy("key"))
+        leaders = leaders.withColumn("led", led).select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("key", "length", "rank", "bitmap", "led")])
+        leaders = materialize(leaders)
         met = left.join(leaders, "bucket").where("(leader_rank, -leader_key) > (rank, -key)")
         met = met.where(f"least(length, leader_length) >= {SIMILAR} * greatest(length, leader_length)")
+        met = met.where(F.coalesce(differing <= most_differing, F.lit(True)))
+        # Who no longer is in the first shared bucket has led there, and met the other then.
+        met = met.where(F.coalesce(F.get(F.array_intersect("shared", "leader_led"), F.lit(0)) == F.col("bucket"), F.lit(True)))
         pairs = met.select(F.col("leader_key").alias("leader"), "key").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "key"], "left_anti")
@@ -142,12 +165,26 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
         left = left.join(found.select("key").distinct(), "key", "left_anti")
         left = left.join(leaders.select("bucket", F.col("leader_key").alias("key")), ["bucket", "key"], "left_anti")
         others = left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-        left = materialize(left.join(others, "bucket", "left_semi").select("bucket", "key", "length", "rank"))
+        left = materialize(left.join(others, "bucket", "left_semi").select(left.columns))
         if left.isEmpty():
             return links
         leading *= 4
 
 
+def _named_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """(`key`, `class_id`, `leads`) for the hash of every distinct text: the least id in its class, and whether it is this text's."""
+    rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("key"))
+    with_text = rows.where("length(text) > 0")
+    copies = materialize(with_text.groupBy("key").agg(F.min("id").alias("id")))
+    # One row of each text: that of the least id (repeated rows give equal links).
+    texts = with_text.join(copies.select("key", F.col("id").alias("first_id")), "key").where("id <=> first_id").select("key", "text")
+    classes = _components(near_copy_links(texts))
+    named = copies.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    # Texts with an id come before those without.
+    names = named.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"))
+    return named.join(names, "class").select("key", F.col("first.id").alias("class_id"), (F.col("first.key") == F.col("key")).alias("leads"))
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Every row's `key` with `class_id`, the least key among its near copies, and `first`, whether it is that one.
 
@@ -157,15 +194,18 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     own. Rows without a key take part, but name a class only if no other
     member has a key; repeated rows are repeated. Other columns are left out.
     """
-    rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("key"))
-    with_text = rows.where("length(text) > 0")
-    copies = materialize(with_text.groupBy("key").agg(F.min("id").alias("id")))
-    # One row of each text: that of the least id (repeated rows give equal links).
-    texts = with_text.join(copies.select("key", F.col("id").alias("first_id")), "key").where("id <=> first_id").select("key", "text")
-    classes = _components(near_copy_links(texts))
-    named = copies.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    names = named.groupBy("class").agg(F.min("id").alias("class_id"))
-    named = named.join(names, "class").select("key", "class_id")
-    ids = rows.select("id", F.when(F.length("text") > 0, F.col("key")).alias("key"))
-    found = ids.join(named, "key", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    ids = docs.select(F.col(f"`{key}`").alias("id"), F.when(F.length(f"`{text}`") > 0, F.xxhash64(f"`{text}`")).alias("key"))
+    found = ids.join(_named_texts(docs, text, key), "key", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
     return found.select(F.col("id").alias(key), "class_id", F.expr("id <=> class_id").alias("first"))
+
+
+def without_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One whole row of each class of near copies, that of the least `key`, and every row with a null or empty text.
+
+    Rows whose keys are null or repeated count by their texts, so none is lost but to a near copy.
+    """
+    leading = _named_texts(docs, text, key).where("leads").select(F.col("key").alias("__leading"), F.col("class_id").alias("__first"))
+    hashed = docs.withColumn("__hash", F.xxhash64(f"`{text}`"))
+    is_first = (F.col("__hash") == F.col("__leading")) & F.col(f"`{key}`").eqNullSafe(F.col("__first"))
+    kept = hashed.where(F.length(f"`{text}`") > 0).join(leading, is_first, "left_semi").dropDuplicates(["__hash"]).drop("__hash")
+    return kept.union(docs.where(F.coalesce(F.length(f"`{text}`"), F.lit(0)) == 0))

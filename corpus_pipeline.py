@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cnvwatch.llm.contamination import find_test_passages
 from cnvwatch.llm.language import UNKNOWN, identify_language, train_language_model
 from cnvwatch.llm.line_templates import drop_recurring_lines
-from cnvwatch.llm.near_duplicates import near_duplicate_classes
+from cnvwatch.llm.near_duplicates import without_near_copies
 from cnvwatch.llm.tokenizer import encode_texts
 from cnvwatch.session import shared_root
 
@@ -34,8 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each class of near copies."""
-    first = near_duplicate_classes(docs).where("first").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return without_near_copies(docs)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

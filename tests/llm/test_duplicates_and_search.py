@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from cnvwatch.llm.line_templates import drop_recurring_lines
-from cnvwatch.llm.near_duplicates import aligned_similarity, near_duplicate_classes
+from cnvwatch.llm.near_duplicates import SIMILAR, aligned_similarity, near_duplicate_classes, sketch, without_near_copies
 from cnvwatch.llm.vector_search import nearest_vectors
 
 
@@ -36,6 +36,31 @@ def test_classes_of_near_copies(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    words = prose(random.Random(3), 100)
+    text, edited, other = " ".join(words), " ".join(words[:99] + ["edited"]), " ".join(words[::-1])
+    rows = [(2, text), (1, edited), (1, edited), (1, other), (None, "no id"), (None, "no id"), (None, text), (3, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("text", "doc_id", "1 as key")
+    got = sorted(map(repr, ((r["doc_id"], r["text"]) for r in without_near_copies(docs).collect())))
+    assert got == sorted(map(repr, [(1, edited), (1, other), (None, "no id"), (3, None), (4, ""), (4, "")]))
+    assert without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_bitmaps_never_rule_out_similar_texts():
+    rng = random.Random(6)
+    similar = 0
+    for trial in range(300):
+        words = prose(rng, rng.choice([6, 40, 150, 3000]))
+        edited = [w for w in words if rng.random() > 0.02 * (trial % 3)]
+        a, b = " ".join(words).encode(), " ".join(edited).encode()
+        if aligned_similarity(a, b) >= SIMILAR:
+            similar += 1
+            (n, _, left), (m, _, right) = sketch(a), sketch(b)
+            differing = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(left, right, strict=True))
+            assert differing <= (n + m) * (1 - SIMILAR) / (1 + SIMILAR) + 1e-6
+    assert similar > 100
+
+
 def test_alignment_counts_runs_kept_in_order():
     words = prose(random.Random(2), 100)
     text = " ".join(words).encode()
