@@ -26,8 +26,8 @@ from cnvwatch.llm.batches import map_columns
 DEPTH = 3
 #: Classes of bytes.
 CLASSES = 40
-#: Bytes that are scored at a time.
-STRETCH = 1 << 20
+#: Bytes that are counted or scored at a time.
+STRETCH = 1 << 18
 UNKNOWN = "und"
 
 
@@ -102,28 +102,37 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     chance = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / float(1 << 40)
     sample = rows.where(chance < shares[F.col("lang")])
 
-    def count(width, number):
-        """Sum, by language, how often each number below `width` occurs in the texts."""
+    def count(number):
+        """Sum, by language, how often each number occurs in the texts."""
+
+        def counted(pending):
+            for name, numbers in pending.items():
+                found, times = np.unique(np.concatenate(numbers), return_counts=True)
+                columns = [pa.array([name] * len(found), pa.string()), pa.array(found.astype("int64")), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "number", "n"])
 
         def run(batches):
-            counts: dict[str, np.ndarray] = {}
+            pending: dict[str, list[np.ndarray]] = {}
+            size = 0
             for batch in batches:
-                for value, name in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    found, times = np.unique(number(value), return_counts=True)
-                    counts.setdefault(name, np.zeros(width, "int64"))[found] += times
-            for name, total in counts.items():
-                used = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(total[used])], ["lang", "number", "n"])
+                for value, name in zip(batch.column(0).cast(pa.binary()), batch.column(1), strict=True):
+                    numbers = number(value.as_py())
+                    pending.setdefault(name.as_py(), []).append(numbers)
+                    size += len(numbers)
+                    if size >= STRETCH:
+                        yield from counted(pending)
+                        pending, size = {}, 0
+            yield from counted(pending)
 
         found = sample.select("text", "lang").mapInArrow(run, "lang string, number bigint, n bigint")
         return found.groupBy("lang", "number").agg(F.sum("n").alias("n")).toArrow()
 
     used = np.zeros(256, "int64")
-    table = count(256, lambda value: np.frombuffer(value, "uint8"))
+    table = count(lambda value: np.frombuffer(value, "uint8"))
     np.add.at(used, table["number"].to_numpy(), table["n"].to_numpy())
     classes = byte_classes(used)
     width = CLASSES ** (DEPTH + 1)
-    table = count(width, lambda value: context_numbers(value, classes))
+    table = count(lambda value: context_numbers(value, classes))
     names, numbers, times = np.array(table["lang"].to_pylist()), table["number"].to_numpy(), table["n"].to_numpy()
     lengths = np.empty((width, len(languages)), "float32")
     for i, name in enumerate(languages):
