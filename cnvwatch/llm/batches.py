@@ -1,7 +1,8 @@
-"""Applying Python functions to columns of a DataFrame, batch by batch, inside Spark tasks."""
+"""Python functions on columns of a DataFrame, batch by batch inside Spark tasks, and written intermediates."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -9,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cnvwatch.session import shared_root
+
+#: Rows of a batch that are Python objects at the same time.
+AT_ONCE = 500
+
 
 def values_of(column: pa.Array) -> list:
     """The column's values as Python objects; lists of numbers come as numpy arrays, with NaN for null floats."""
@@ -31,7 +37,8 @@ def map_columns(
     `start` runs once in each task and returns a function that takes one list of
     values for each of `columns` (None for null) and returns as many tuples.
     `results` names the tuple's members with their Spark and Arrow types. With
-    `as_bytes`, strings arrive as UTF-8 bytes. Tasks hold one Arrow batch at a time.
+    `as_bytes`, strings arrive as UTF-8 bytes. Tasks hold one Arrow batch at a time,
+    and Python objects for AT_ONCE of its rows.
     """
     names = list(results)
     types = [kind for _, kind in results.values()]
@@ -39,12 +46,14 @@ def map_columns(
     def run(batches):
         apply = start()
         for batch in batches:
-            values = batch.columns[len(keep) :]
-            if as_bytes:
-                values = [v.cast(pa.binary()) if pa.types.is_string(v.type) else v for v in values]
-            rows = apply(*map(values_of, values))
-            made = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], keep + names)
+            for at in range(0, batch.num_rows, AT_ONCE):
+                rows = batch.slice(at, AT_ONCE)
+                values = rows.columns[len(keep) :]
+                if as_bytes:
+                    values = [v.cast(pa.binary()) if pa.types.is_string(v.type) else v for v in values]
+                found = apply(*map(values_of, values))
+                made = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(keep)], *made], keep + names)
 
     inputs = [F.col(f"`{c}`").alias(f"__input{i}") for i, c in enumerate(columns)]
     chosen = df.select(*[F.col(f"`{c}`") for c in keep], *inputs)
@@ -56,3 +65,14 @@ def map_columns(
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """`df`, which should be cheap to read again, marked for broadcast if it has no more than `most_rows` (narrow) rows."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def written(df: DataFrame) -> DataFrame:
+    """`df`, written as Parquet to the shared checkpoint folder and read again.
+
+    What follows no longer depends on the steps before, reads only the columns
+    that it uses, and can broadcast the table if its files are small.
+    """
+    folder = f"{shared_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import broadcast_if_small
-from cnvwatch.session import materialize
+from cnvwatch.llm.batches import broadcast_if_small, written
 
 #: Leading tokens that the tree tells apart.
 LEADING = 3
@@ -41,28 +40,30 @@ def _tokenized_lines(texts: DataFrame) -> DataFrame:
 
 
 def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
-    """(`doc`, `line_no`) of the lines to drop from a table of texts (`doc`, `text`), where `doc` is a hash of the text."""
-    tokenized = _tokenized_lines(texts)
-    lines = materialize(tokenized.drop("tokens").distinct())
+    """(`doc`, `line_no`) of the lines to drop from a table of texts (`doc`, `text`), where `doc` is a hash of the text.
+
+    Texts that the table repeats come back as often.
+    """
+    lines = written(_tokenized_lines(texts))
     held = lines.select("leaf", "line", "doc").distinct()
-    counted = held.groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper"))
+    counted = written(held.groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper")))
     # Ranks differ between lines, so that every attempt of a task finds the same one.
     rank = F.col("docs") * (1 << 24) + F.pmod("line", F.lit(1 << 24))
     leaves = counted.groupBy("leaf").agg(
         F.sum("docs").alias("docs"), F.count("*").alias("variants"), F.max_by("line", rank).alias("common")
     )
-    leaves = materialize(leaves.where(f"docs >= {least_docs} and variants > 1").select("leaf", "common"))
+    leaves = written(leaves.where(f"docs >= {least_docs} and variants > 1").select("leaf", "common"))
 
-    variants = materialize(tokenized.join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
+    variants = written(lines.join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
     common = variants.where("line = common").select("leaf", F.col("tokens").alias("template"))
     agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
     alike = variants.join(common, "leaf").where(agree >= ALIKE * F.size("tokens")).select("leaf", "line")
-    in_template = held.join(alike, ["leaf", "line"]).select("leaf", "doc").distinct()
+    in_template = lines.join(alike, ["leaf", "line"]).select("leaf", "doc").distinct()
     templates = in_template.groupBy("leaf").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper"))
     templates = alike.join(templates.where(f"docs >= {least_docs}"), "leaf").select("line", "keeper")
 
     own = counted.where(f"docs >= {least_docs}").select("line", "keeper").join(templates, "line", "left_anti")
-    recurring = materialize(templates.union(own))
+    recurring = written(templates.union(own))
     return lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")
 
 
@@ -76,7 +77,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", least_docs: int =
     """
     keyed = docs.drop("n_dropped").withColumn("__doc", F.xxhash64(f"`{text}`"))
     texts = keyed.where(F.length(f"`{text}`") > 0).select(F.col("__doc").alias("doc"), F.col(f"`{text}`").alias("text"))
-    dropped = recurring_lines(texts, least_docs).groupBy("doc").agg(F.collect_list("line_no").alias("__dropped"))
+    dropped = recurring_lines(texts, least_docs).groupBy("doc").agg(F.collect_set("line_no").alias("__dropped"))
     joined = keyed.join(dropped.withColumnRenamed("doc", "__doc"), "__doc", "left")
     lines = F.split(f"`{text}`", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__dropped")

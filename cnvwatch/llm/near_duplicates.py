@@ -28,9 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import map_columns
+from cnvwatch.llm.batches import map_columns, written
 from cnvwatch.llm.words import mixed, shingle_hashes, word_hashes
-from cnvwatch.session import materialize
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -104,10 +103,10 @@ def _components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        wide = materialize(wide.union(least.where("a > m")).distinct())
+        wide = written(wide.union(least.where("a > m")).distinct())
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         edges = wide.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = materialize(edges.union(least).distinct())
+        edges = written(edges.union(least).distinct())
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return edges.select(F.col("a").alias("key"), F.col("b").alias("class"))
@@ -123,16 +122,16 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
         return lambda column: list(map(sketch, column))
 
     sketched = map_columns(texts, ["text"], ["key"], results, start_sketches, as_bytes=True)
-    sketched = materialize(sketched)
+    sketched = written(sketched)
     members = sketched.select("key", "length", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(members.join(sizes, "bucket"))
+    members = written(members.join(sizes, "bucket"))
     large = F.col("size") > LEADERS
     ranks = members.groupBy("key").agg(F.sum("size").alias("rank"), F.sort_array(F.collect_set(F.when(large, F.col("bucket")))).alias("shared"))
     bitmaps = sketched.select("key", "bitmap").join(ranks.where("size(shared) > 0").select("key"), "key", "left_semi")
     left = members.join(ranks, "key").join(bitmaps, "key", "left")
-    left = materialize(left.select("bucket", "key", "length", "rank", *[F.when(large, F.col(c)).alias(c) for c in ("bitmap", "shared")]))
-    texts = materialize(texts.join(ranks.select("key"), "key", "left_semi"))
+    left = written(left.select("bucket", "key", "length", "rank", *[F.when(large, F.col(c)).alias(c) for c in ("bitmap", "shared")]))
+    texts = written(texts.join(ranks.select("key"), "key", "left_semi"))
 
     def start():
         return lambda a, b: [(aligned_similarity(x, y) >= SIMILAR,) for x, y in zip(a, b, strict=True)]
@@ -146,7 +145,7 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
         leaders = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leading)
         led = F.collect_set(F.when(F.col("shared").isNotNull(), F.col("bucket"))).over(Window.partitionBy("key"))
         leaders = leaders.withColumn("led", led).select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("key", "length", "rank", "bitmap", "led")])
-        leaders = materialize(leaders)
+        leaders = written(leaders)
         met = left.join(leaders, "bucket").where("(leader_rank, -leader_key) > (rank, -key)")
         met = met.where(f"least(length, leader_length) >= {SIMILAR} * greatest(length, leader_length)")
         met = met.where(F.coalesce(differing <= most_differing, F.lit(True)))
@@ -155,17 +154,20 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
         pairs = met.select(F.col("leader_key").alias("leader"), "key").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "key"], "left_anti")
-        pairs = pairs.join(texts.select(F.col("key").alias("leader"), F.col("text").alias("a")), "leader")
+        pairs = written(pairs)
+        # Leaders are few, so their texts are mostly small enough for Spark to send them to the others.
+        leading_texts = written(texts.join(pairs.select(F.col("leader").alias("key")).distinct(), "key", "left_semi"))
         pairs = pairs.join(texts.select("key", F.col("text").alias("b")), "key")
+        pairs = pairs.join(leading_texts.select(F.col("key").alias("leader"), F.col("text").alias("a")), "leader")
         judged = map_columns(pairs, ["a", "b"], ["leader", "key"], {"similar": ("boolean", pa.bool_())}, start, as_bytes=True)
-        judged = materialize(judged)
+        judged = written(judged)
         found = judged.where("similar").select("leader", "key")
         links = found if links is None else links.union(found)
         compared = judged.drop("similar") if compared is None else compared.union(judged.drop("similar"))
         left = left.join(found.select("key").distinct(), "key", "left_anti")
         left = left.join(leaders.select("bucket", F.col("leader_key").alias("key")), ["bucket", "key"], "left_anti")
         others = left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-        left = materialize(left.join(others, "bucket", "left_semi").select(left.columns))
+        left = written(left.join(others, "bucket", "left_semi").select(left.columns))
         if left.isEmpty():
             return links
         leading *= 4
@@ -175,7 +177,7 @@ def _named_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
     """(`key`, `class_id`, `leads`) for the hash of every distinct text: the least id in its class, and whether it is this text's."""
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"), F.xxhash64(f"`{text}`").alias("key"))
     with_text = rows.where("length(text) > 0")
-    copies = materialize(with_text.groupBy("key").agg(F.min("id").alias("id")))
+    copies = written(with_text.groupBy("key").agg(F.min("id").alias("id")))
     # One row of each text: that of the least id (repeated rows give equal links).
     texts = with_text.join(copies.select("key", F.col("id").alias("first_id")), "key").where("id <=> first_id").select("key", "text")
     classes = _components(near_copy_links(texts))
