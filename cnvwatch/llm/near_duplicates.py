@@ -8,14 +8,16 @@ more often the fewer edits part them. Texts that agree share a bucket.
 Within a large bucket not all are compared with all. The few texts that meet
 most others in all their buckets lead: an original is closer to each of its
 edited copies than they are to one another. All others of like length are
-compared with the leaders. Those that are similar to none choose new leaders
-among themselves, four times as many in each round, until nothing is left.
+compared with the leaders, and linked texts make a class. Leaders then leave the
+bucket, since they have met all in it. The others choose new leaders, four times
+as many in each round and from the smallest classes first, who are compared with
+the texts of other classes. A bucket is done when all that are left in it are of
+one class, so no link between two classes is missed in any bucket.
 Texts of large buckets carry a bitmap of their shingles. Each bit in which two
 of them differ proves a shingle that only one has, so pairs with too many such
 bits are left out before their texts are fetched, and no similar pair is. They
 also carry their large buckets, so that a pair is taken from the first that it
 shares and not from each.
-Linked texts make a class.
 """
 
 from __future__ import annotations
@@ -113,8 +115,8 @@ def _components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_copy_links(texts: DataFrame) -> DataFrame:
-    """Links (`leader`, `key`) between similar texts of a table of distinct (`key`, `text`)."""
+def near_copy_classes(texts: DataFrame) -> DataFrame:
+    """(`key`, `class`) for the texts of a table of distinct (`key`, `text`) that are similar to others; the class is its least key."""
     numbers = ("array<bigint>", pa.list_(pa.int64()))
     results = {"length": ("int", pa.int32()), "buckets": numbers, "bitmap": numbers}
 
@@ -138,22 +140,26 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
 
     differing = reduce(Column.__add__, [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("leader_bitmap", F.lit(i)))) for i in range(BITMAP)])
     most_differing = (F.col("length") + F.col("leader_length")) * ((1 - SIMILAR) / (1 + SIMILAR)) + 1e-6
-    links = compared = None
+    left = left.withColumns({"class": F.col("key"), "members": F.lit(1).cast("bigint")})
+    classes = compared = None
     leading = LEADERS
     while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("rank"), "key")
+        order = Window.partitionBy("bucket").orderBy("members", F.desc("rank"), "key")
         leaders = left.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leading)
         led = F.collect_set(F.when(F.col("shared").isNotNull(), F.col("bucket"))).over(Window.partitionBy("key"))
-        leaders = leaders.withColumn("led", led).select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("key", "length", "rank", "bitmap", "led")])
-        leaders = written(leaders)
-        met = left.join(leaders, "bucket").where("(leader_rank, -leader_key) > (rank, -key)")
+        carried = ("key", "length", "rank", "bitmap", "class", "members", "led")
+        leaders = written(leaders.withColumn("led", led).select("bucket", *[F.col(c).alias(f"leader_{c}") for c in carried]))
+        met = left.join(leaders, "bucket").where("class != leader_class")
+        met = met.where("(leader_members, -leader_rank, leader_key) < (members, -rank, key)")
         met = met.where(f"least(length, leader_length) >= {SIMILAR} * greatest(length, leader_length)")
         met = met.where(F.coalesce(differing <= most_differing, F.lit(True)))
         # Who no longer is in the first shared bucket has led there, and met the other then.
         met = met.where(F.coalesce(F.get(F.array_intersect("shared", "leader_led"), F.lit(0)) == F.col("bucket"), F.lit(True)))
         pairs = met.select(F.col("leader_key").alias("leader"), "key").distinct()
         if compared is not None:
-            pairs = pairs.join(compared, ["leader", "key"], "left_anti")
+            # Either of two texts may have led when they met before.
+            both = compared.union(compared.select(F.col("key").alias("leader"), F.col("leader").alias("key")))
+            pairs = pairs.join(both, ["leader", "key"], "left_anti")
         pairs = written(pairs)
         # Leaders are few, so their texts are mostly small enough for Spark to send them to the others.
         leading_texts = written(texts.join(pairs.select(F.col("leader").alias("key")).distinct(), "key", "left_semi"))
@@ -162,14 +168,21 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
         judged = map_columns(pairs, ["a", "b"], ["leader", "key"], {"similar": ("boolean", pa.bool_())}, start, as_bytes=True)
         judged = written(judged)
         found = judged.where("similar").select("leader", "key")
-        links = found if links is None else links.union(found)
         compared = judged.drop("similar") if compared is None else compared.union(judged.drop("similar"))
-        left = left.join(found.select("key").distinct(), "key", "left_anti")
         left = left.join(leaders.select("bucket", F.col("leader_key").alias("key")), ["bucket", "key"], "left_anti")
-        others = left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-        left = written(left.join(others, "bucket", "left_semi").select(left.columns))
+        if classes is None or not found.isEmpty():
+            known = found if classes is None else found.union(classes.select(F.col("class").alias("leader"), "key"))
+            classes = _components(known)
+            # The least key of a class is no end of a link to itself.
+            named = classes.union(classes.select("class", "class")).distinct()
+            sizes = named.groupBy("class").agg(F.count("*").alias("members"))
+            found_classes = named.join(sizes, "class").select("key", F.col("class").alias("new_class"), F.col("members").alias("new_members"))
+            left = left.join(found_classes, "key", "left")
+            left = left.withColumns({c: F.coalesce(f"new_{c}", c) for c in ("class", "members")}).drop("new_class", "new_members")
+        several = left.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("bucket")
+        left = written(left.join(several, "bucket", "left_semi").select(left.columns))
         if left.isEmpty():
-            return links
+            return classes
         leading *= 4
 
 
@@ -180,7 +193,7 @@ def _named_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
     copies = written(with_text.groupBy("key").agg(F.min("id").alias("id")))
     # One row of each text: that of the least id (repeated rows give equal links).
     texts = with_text.join(copies.select("key", F.col("id").alias("first_id")), "key").where("id <=> first_id").select("key", "text")
-    classes = _components(near_copy_links(texts))
+    classes = near_copy_classes(texts)
     named = copies.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
     # Texts with an id come before those without.
     names = named.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"))

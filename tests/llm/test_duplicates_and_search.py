@@ -36,6 +36,25 @@ def test_classes_of_near_copies(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_classes_join_all_similar_texts_that_share_a_bucket(spark):
+    rng = random.Random(0)
+    original, texts = prose(rng, 200), []
+    for _ in range(100):
+        text = list(original)
+        for at in rng.sample(range(200), 3):
+            text[at] = "".join(rng.choices("klmnop", k=6))
+        texts.append(" ".join(text))
+    buckets = [set(sketch(t.encode())[1]) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and buckets[a] & buckets[b] and aligned_similarity(texts[a].encode(), texts[b].encode()) >= SIMILAR:
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [r["class_id"] for r in got.orderBy("doc_id").collect()] == want
+
+
 def test_one_row_of_each_class_stays(spark):
     words = prose(random.Random(3), 100)
     text, edited, other = " ".join(words), " ".join(words[:99] + ["edited"]), " ".join(words[::-1])
