@@ -1,6 +1,8 @@
 """Lines that recur across documents, found through a tree of line templates.
 
-A line is a row of tokens; tokens with digits are variable fields. The tree has
+A line is a row of tokens; numbers in them are variable fields. Lines with little
+text beside their numbers, such as rows of a table, have no template: they are the
+same only if their numbers are. The tree has
 a level for the number of tokens and one for each of the leading tokens. Below
 its leaf a line belongs to the leaf's template, set by the leaf's most common
 line, if enough tokens agree place by place; where they differ the template has
@@ -21,21 +23,31 @@ from cnvwatch.llm.batches import broadcast_if_small, written
 LEADING = 3
 #: Share of a line's tokens that agree with its template.
 ALIKE = 0.7
+#: Share of its characters that these tokens hold.
+ALIKE_TEXT = 0.5
 #: Documents of different text that hold a template before it counts as recurring.
 LEAST_DOCS = 10
-VARIABLE = "<*>"
+#: A number, date or time, and what stands for it in a template.
+NUMBER, VARIABLE = r"[0-9]++(?:[.,:/-][0-9]++)*+", "<*>"
+#: Letters that a template has at least, in all and for each of its numbers.
+LEAST_LETTERS, LETTERS_PER_NUMBER = 10, 5
 
 
-def _tokens(line: str) -> Column:
-    masked = F.regexp_replace(F.trim(line), r"(?<!\S)[^\s0-9]*+[0-9]\S*", VARIABLE)
-    return F.split(masked, r"\s+")
+def _has_template(line: Column) -> Column:
+    """Whether a line has enough text beside its numbers."""
+    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+    numbers = F.regexp_count(line, F.lit(NUMBER))
+    return ~line.rlike("[0-9]") | ((letters >= LEAST_LETTERS) & (letters >= LETTERS_PER_NUMBER * numbers))
 
 
 def _tokenized_lines(texts: DataFrame) -> DataFrame:
     """(`doc`, `line_no`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
-    lines = lines.select("doc", "line_no", _tokens("content").alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
+    lines = lines.withColumn("general", _has_template(F.col("content")))
+    masked = F.when(F.col("general"), F.regexp_replace("content", NUMBER, VARIABLE)).otherwise(F.col("content"))
+    lines = lines.select("doc", "line_no", "general", F.split(F.trim(masked), r"\s+").alias("tokens"))
+    # A line without a template is alone in its leaf.
+    leaf = F.xxhash64(F.size("tokens"), F.when(F.col("general"), F.slice("tokens", 1, LEADING)).otherwise(F.col("tokens")))
     return lines.select("doc", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
 
 
@@ -56,8 +68,9 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
 
     variants = written(lines.join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
     common = variants.where("line = common").select("leaf", F.col("tokens").alias("template"))
-    agree = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda same: same))
-    alike = variants.join(common, "leaf").where(agree >= ALIKE * F.size("tokens")).select("leaf", "line")
+    same = F.filter(F.zip_with("tokens", "template", lambda a, b: F.when(a == b, a)), lambda token: token.isNotNull())
+    agree = (F.size(same) >= ALIKE * F.size("tokens")) & (F.length(F.array_join(same, "")) >= ALIKE_TEXT * F.length(F.array_join("tokens", "")))
+    alike = variants.join(common, "leaf").where(agree).select("leaf", "line")
     in_template = lines.join(alike, ["leaf", "line"]).select("leaf", "doc").distinct()
     templates = in_template.groupBy("leaf").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper"))
     templates = alike.join(templates.where(f"docs >= {least_docs}"), "leaf").select("line", "keeper")

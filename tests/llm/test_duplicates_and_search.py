@@ -103,6 +103,18 @@ def test_recurring_templates_are_dropped_but_for_one_document(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_that_differ_in_more_than_numbers_stay(spark):
+    rng = random.Random(11)
+    signs = [chr(c) for c in range(0x4E00, 0x4F00)]
+    rows = []
+    for i in range(12):
+        unspaced = "".join(rng.choices(signs, k=40)) + str(i) + "".join(rng.choices(signs, k=40))
+        rows.append((i, f"{i} {i * 7} 2024-01-{i + 10}\n{unspaced}\nRate: {i}.5\nOn this day: {unspaced[:40]}\n1 2 3"))
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["text"].removesuffix("\n1 2 3") for r in got} == {i: text.removesuffix("\n1 2 3") for i, text in rows}
+    assert sorted(r["n_dropped"] for r in got) == [0] + [1] * 11
+
+
 def test_nearest_vectors_reach_most_of_the_exact_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 32))
