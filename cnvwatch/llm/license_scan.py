@@ -1,7 +1,8 @@
 """License notices in texts: exact phrases, and text blocks that hold most of a notice's words.
 
-The second part is a set-similarity join between text blocks (sentences and
-lines) and notice templates. Words are put in order of their frequency in the
+The second part is a set-similarity join between text blocks and notice
+templates. Blocks are sentences, which may run over several lines, but not over
+a blank one. Words are put in order of their frequency in the
 corpus, rarest first. A block that holds the required share of a template
 shares one of the template's first, rarest words, so only blocks with such a
 word are looked at (prefix filter). They need enough words (length filter), and
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 #: What separates words, after A-Z became small letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BLOCK_ENDS = r"\n|(?<=[.!?;])\s+"
+#: Blank lines, also those of a comment, and ends of sentences.
+BLOCK_ENDS = r"\n[^\S\n]*+[#*/;%-]*+[^\S\n]*+(?=\n)|(?<=[.!?;])\s+"
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 #: Notices as licensors write them.
 NOTICES = (
