@@ -7,23 +7,28 @@ table, and the vectors found there are ranked by their exact distance.
 
 Every batch of vectors is a segment of the index with all tables. Queries meet
 the segments in blocks, and each segment gives its best few for each query.
+Queries that find fewer than asked for are compared with all vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import values_of
+from cnvwatch.llm.batches import values_of, written
 
 TABLES = 24
 #: Axes that a query looks into in each table.
-PROBES = 5
+PROBES = 8
+
+
+#: Distances that an exact comparison holds in memory at the same time.
+AT_ONCE = 1 << 20
 
 
 class Rotations:
@@ -75,6 +80,25 @@ def nearest_in_segment(ids: np.ndarray, vectors: np.ndarray, queries: list[tuple
             yield number, int(ids[found[i]]), float(distances[i])
 
 
+def nearest_of_all(ids: np.ndarray, vectors: np.ndarray, queries: list[tuple[int, int, np.ndarray]], best: int) -> Iterator[tuple[int, int, float]]:
+    """(query number, vector id, distance) of the segment's nearest vectors of each query."""
+    squares = np.square(vectors).sum(axis=1)
+    step = max(1, AT_ONCE // len(ids))
+    for at in range(0, len(queries), step):
+        part = queries[at : at + step]
+        asked = np.stack([q for _, _, q in part])
+        own_squares = np.square(asked).sum(axis=1)
+        rough = squares - 2 * (asked @ vectors.T) + own_squares[:, None]
+        for (number, own, query), row, square in zip(part, rough, own_squares, strict=True):
+            row[ids == own] = np.inf
+            # Products round differently from differences, so all that may be among the best are measured again.
+            limit = np.partition(row, best - 1)[best - 1] if best < len(row) else np.inf
+            found = np.flatnonzero((row <= limit + 1e-9 * (square + squares)) & (ids != own))
+            distances = np.sqrt(np.square(vectors[found] - query).sum(axis=1))
+            for i in np.lexsort((ids[found], distances))[:best]:
+                yield number, int(ids[found[i]]), float(distances[i])
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -93,7 +117,8 @@ def nearest_vectors(
     vectors of its own length. Repeated rows count as often as they occur.
 
     Queries go to the executors in blocks of at most `block`, each in a pass of
-    its own over the vectors.
+    its own over the vectors. Those for which the index holds fewer than `best`
+    go there once more, to be compared with all vectors.
     """
     context = vectors.sparkSession.sparkContext
     wanted = queries.select(F.col(f"`{key}`").cast("bigint"), F.col(f"`{vector}`").cast("array<double>")).where(F.col(f"`{key}`").isNotNull())
@@ -111,11 +136,11 @@ def nearest_vectors(
                 part = []
         yield part
 
-    found = []
-    for part in blocks():
+    def search(part: list, nearest: Callable[..., Iterator[tuple[int, int, float]]]) -> DataFrame:
+        """The best vectors of each query, with `n`, how many they are."""
         shared = context.broadcast(part)
 
-        def search(batches, shared=shared):
+        def run(batches):
             for batch in batches:
                 ids, values = batch.column(0).to_numpy(), values_of(batch.column(1))
                 good = np.flatnonzero(usable(values))
@@ -125,13 +150,23 @@ def nearest_vectors(
                     asked = [q for q in shared.value if len(q[2]) == length]
                     own = good[lengths == length]
                     if asked:
-                        hits += nearest_in_segment(ids[own], np.stack([values[i] for i in own]), asked, best, tables, probes)
+                        hits += nearest(ids[own], np.stack([values[i] for i in own]), asked, best)
                 names = {number: own for number, own, _ in shared.value}
                 columns = [[h[0] for h in hits], [names[h[0]] for h in hits], [h[1] for h in hits], [h[2] for h in hits]]
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["number", "query_id", "vec_id", "score"])
 
-        found.append(rows.mapInArrow(search, "number bigint, query_id bigint, vec_id bigint, score double"))
-    order = Window.partitionBy("number").orderBy("score", "vec_id")
-    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        found = rows.mapInArrow(run, "number bigint, query_id bigint, vec_id bigint, score double")
+        of_query = Window.partitionBy("number")
+        ranked = found.withColumn("rank", F.row_number().over(of_query.orderBy("score", "vec_id"))).where(F.col("rank") <= best)
+        return ranked.withColumn("n", F.count("*").over(of_query))
+
+    results = []
+    for part in blocks():
+        found = written(search(part, partial(nearest_in_segment, tables=tables, probes=probes))).where(F.col("n") == best)
+        results.append(found)
+        complete = {r["number"] for r in found.select("number").distinct().collect()}
+        short = [query for query in part if query[0] not in complete]
+        if short:
+            results.append(search(short, nearest_of_all))
+    return reduce(DataFrame.union, results).select("query_id", "rank", "vec_id", "score")

@@ -133,6 +133,22 @@ def test_nearest_vectors_reach_most_of_the_exact_ones(spark):
     assert len(found) == 150 and hits >= 135
 
 
+def test_every_query_gets_as_many_vectors_as_there_are(spark):
+    rng = np.random.default_rng(7)
+    few = rng.normal(size=(9, 64))
+    cluster = rng.normal(size=32) + 1e-3 * rng.normal(size=(600, 32))
+    apart = rng.normal(size=(20, 32))
+    vectors = [*few, *cluster, *apart]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id < 9 or vec_id >= 609"), block=11).collect()
+    for query in [*range(9), *range(609, 629)]:
+        others = [i for i in range(len(vectors)) if i != query and len(vectors[i]) == len(vectors[query])]
+        exact = sorted(others, key=lambda i: np.square(vectors[i] - vectors[query]).sum())[:10]
+        own = [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query]
+        assert len(own) == len(exact)
+        assert query >= 9 or own == exact
+
+
 def test_pipeline_drops_copies_passages_and_letterless_texts(spark, scratch):
     rng = random.Random(8)
     passage = prose(rng, 12)
