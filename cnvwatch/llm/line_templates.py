@@ -10,6 +10,10 @@ a variable field. Other lines are templates of their own.
 
 A template that enough different documents hold is boilerplate. It stays in one
 of them and is dropped from the others.
+
+A long line is no coincidence, so it recurs from the second document on. Near
+copies of the document that keeps it keep it as well: there the whole text is
+repeated, not a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ ALIKE = 0.7
 ALIKE_TEXT = 0.5
 #: Documents of different text that hold a template before it counts as recurring.
 LEAST_DOCS = 10
+#: Characters from which on a line recurs if two unlike documents hold it.
+LONG = 150
+#: Share of their runs of three words that near copies have in common.
+COPIED = 0.7
 #: A number, date or time, and what stands for it in a template.
 NUMBER, VARIABLE = r"[0-9]++(?:[.,:/-][0-9]++)*+", "<*>"
 #: Letters that a template has at least, in all and for each of its numbers.
@@ -41,14 +49,29 @@ def _has_template(line: Column) -> Column:
 
 
 def _tokenized_lines(texts: DataFrame) -> DataFrame:
-    """(`doc`, `line_no`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
+    """(`doc`, `line_no`, `long`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
     lines = lines.withColumn("general", _has_template(F.col("content")))
     masked = F.when(F.col("general"), F.regexp_replace("content", NUMBER, VARIABLE)).otherwise(F.col("content"))
-    lines = lines.select("doc", "line_no", "general", F.split(F.trim(masked), r"\s+").alias("tokens"))
+    lines = lines.select("doc", "line_no", "general", (F.length(F.trim("content")) >= LONG).alias("long"), F.split(F.trim(masked), r"\s+").alias("tokens"))
     # A line without a template is alone in its leaf.
     leaf = F.xxhash64(F.size("tokens"), F.when(F.col("general"), F.slice("tokens", 1, LEADING)).otherwise(F.col("tokens")))
-    return lines.select("doc", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+    return lines.select("doc", "line_no", "long", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+
+
+def _repeated_passages(texts: DataFrame, lines: DataFrame, few: DataFrame) -> DataFrame:
+    """(`line`, `doc`) of the long ones among a few documents' lines (`line`, `keeper`), where `doc` is no near copy of the keeper."""
+    held = lines.where("long").select("line", "doc").join(few, "line").where("doc != keeper").distinct()
+    held = written(held)
+    pairs = held.select("doc", "keeper").distinct()
+    wanted = pairs.select("doc").union(pairs.select("keeper")).distinct()
+    words = texts.join(broadcast_if_small(wanted), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", F.split("text", r"\s+").alias("words"))
+    runs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    words = written(words.select("doc", F.array_distinct(runs).alias("runs")))
+    pairs = pairs.join(words, "doc").join(words.select(F.col("doc").alias("keeper"), F.col("runs").alias("kept")), "keeper")
+    shared = F.size(F.array_intersect("runs", "kept"))
+    unlike = pairs.where(shared < COPIED * (F.size("runs") + F.size("kept") - shared)).select("doc", "keeper")
+    return held.join(unlike, ["doc", "keeper"]).select("line", "doc")
 
 
 def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
@@ -77,15 +100,18 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
 
     own = counted.where(f"docs >= {least_docs}").select("line", "keeper").join(templates, "line", "left_anti")
     recurring = written(templates.union(own))
-    return lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")
+    dropped = lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")
+    few = counted.where(f"docs between 2 and {least_docs - 1}").select("line", "keeper").join(recurring, "line", "left_anti")
+    passages = written(_repeated_passages(texts, lines, few))
+    return dropped.union(lines.join(broadcast_if_small(passages), ["line", "doc"]).select("doc", "line_no"))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", least_docs: int = LEAST_DOCS) -> DataFrame:
     """All documents and columns, with `text` freed of recurring lines and `n_dropped`, the number of lines dropped.
 
     A line recurs if `least_docs` documents of different text hold its template,
-    so copies of a whole document count once and stay as they are among
-    themselves. Of each template one document keeps its lines. Blank lines stay.
+    or two that are no near copies if it is long, so copies of a whole document
+    count once and stay as they are among themselves. Of each template one document keeps its lines. Blank lines stay.
     Null and empty texts stay as they are; a column `n_dropped` is replaced.
     """
     keyed = docs.drop("n_dropped").withColumn("__doc", F.xxhash64(f"`{text}`"))

@@ -115,6 +115,18 @@ def test_lines_that_differ_in_more_than_numbers_stay(spark):
     assert sorted(r["n_dropped"] for r in got) == [0] + [1] * 11
 
 
+def test_long_passages_recur_from_the_second_document_on(spark):
+    rng = random.Random(12)
+    passage, short = " ".join(prose(rng, 55)), "See also below"
+    texts = ["\n".join([" ".join(prose(rng, 90)), passage, short]) for _ in range(3)]
+    whole = [" ".join(prose(rng, 60)) for _ in range(3)]
+    texts += ["\n".join(whole), "\n".join([*whole[:2], whole[2] + " edited"])]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert sorted(r["n_dropped"] for r in got[:3]) == [0, 1, 1]
+    assert sum(passage in r["text"] for r in got) == 1 and all(short in r["text"] for r in got[:3])
+    assert [r["text"] for r in got[3:]] == texts[3:]
+
+
 def test_nearest_vectors_reach_most_of_the_exact_ones(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 32))
