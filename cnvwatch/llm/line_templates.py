@@ -11,6 +11,10 @@ a variable field. Other lines are templates of their own.
 A template that enough different documents hold is boilerplate. It stays in one
 of them and is dropped from the others.
 
+The leaf's other lines may hold more families. Each line is filed under all
+patterns that leave out one stretch of its tokens, as long as the share that may
+differ. Lines that differ only in one field, such as a name, meet in a pattern.
+
 A long line is no coincidence, so it recurs from the second document on. Near
 copies of the document that keeps it keep it as well: there the whole text is
 repeated, not a passage.
@@ -59,6 +63,25 @@ def _tokenized_lines(texts: DataFrame) -> DataFrame:
     return lines.select("doc", "line_no", "long", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
 
 
+def _families(variants: DataFrame, held: DataFrame, least_docs: int) -> DataFrame:
+    """(`line`, `keeper`) for those of a leaf's lines that are equal but for one stretch of tokens in enough documents."""
+    gap = F.floor(F.size("tokens") * (1 - ALIKE) + 1e-9).cast("int")
+    starts = F.sequence(F.lit(LEADING + 1), F.size("tokens") - F.col("gap") + 1)
+    rows = variants.withColumn("gap", gap).where(f"gap > 0 and size(tokens) - gap >= {LEADING}")
+    rows = rows.select("leaf", "line", "tokens", "gap", F.explode(starts).alias("start"))
+    before = F.slice("tokens", F.lit(1), F.col("start") - 1)
+    after = F.slice("tokens", F.col("start") + F.col("gap"), F.size("tokens"))
+    rows = rows.where(F.length(F.array_join(F.concat(before, after), "")) >= ALIKE_TEXT * F.length(F.array_join("tokens", "")))
+    patterns = written(rows.select("line", F.xxhash64("leaf", "start", before, after).alias("pattern")))
+    in_pattern = patterns.join(held.select("line", "doc"), "line")
+    common = in_pattern.groupBy("pattern").agg(F.count_distinct("doc").alias("docs")).where(f"docs >= {least_docs}")
+    # A line belongs to the pattern that most documents hold.
+    best = patterns.join(common, "pattern").groupBy("line").agg(F.max(F.struct("docs", "pattern")).alias("best"))
+    best = written(best.select("line", "best.pattern"))
+    keepers = best.join(held.select("line", "doc"), "line").groupBy("pattern").agg(F.min("doc").alias("keeper"))
+    return best.join(keepers, "pattern").select("line", "keeper")
+
+
 def _repeated_passages(texts: DataFrame, lines: DataFrame, few: DataFrame) -> DataFrame:
     """(`line`, `doc`) of the long ones among a few documents' lines (`line`, `keeper`), where `doc` is no near copy of the keeper."""
     held = lines.where("long").select("line", "doc").join(few, "line").where("doc != keeper").distinct()
@@ -98,6 +121,10 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
     templates = in_template.groupBy("leaf").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper"))
     templates = alike.join(templates.where(f"docs >= {least_docs}"), "leaf").select("line", "keeper")
 
+    templates = written(templates)
+    others = variants.join(templates, "line", "left_anti")
+    templates = written(templates.union(_families(others, held, least_docs)))
+
     own = counted.where(f"docs >= {least_docs}").select("line", "keeper").join(templates, "line", "left_anti")
     recurring = written(templates.union(own))
     dropped = lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")

@@ -115,6 +115,16 @@ def test_lines_that_differ_in_more_than_numbers_stay(spark):
     assert sorted(r["n_dropped"] for r in got) == [0] + [1] * 11
 
 
+def test_families_of_lines_with_the_same_first_words(spark):
+    rng = random.Random(13)
+    names = prose(rng, 24)
+    ends = ["wrote this page for our readers", "sells fresh bread near the station"]
+    rows = [(i, f"{' '.join(prose(rng, 9))}\nThe well known {names[i]} {ends[i % 2]}") for i in range(24)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert [sum(end in r["text"] for r in got) for end in ends] == [1, 1]
+    assert sum(r["n_dropped"] for r in got) == 22
+
+
 def test_long_passages_recur_from_the_second_document_on(spark):
     rng = random.Random(12)
     passage, short = " ".join(prose(rng, 55)), "See also below"
