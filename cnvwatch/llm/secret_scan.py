@@ -46,8 +46,8 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     Rule("git_token", r"gh[oprsu]_[A-Za-z0-9]{36,255}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,250}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,4000}\.eyJ[A-Za-z0-9_-]{10,4000}\.[A-Za-z0-9_-]{10,4000}"),
-    Rule("url_login", r"://[^\s/:@]{1,100}:[^\s/:@]{1,100}@"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 #: More alternatives than this in one stretch of an expression are cut there, which only weakens the query.
@@ -103,7 +103,7 @@ def _derive(tree) -> tuple[set[str] | None, object]:
             if all(s is not None for s, _ in parts):
                 strings = set().union(*(s for s, _ in parts))
             query = _join("or", [q for _, q in parts])
-        elif op in (ops.MAX_REPEAT, ops.MIN_REPEAT):
+        elif op in (ops.MAX_REPEAT, ops.MIN_REPEAT, ops.POSSESSIVE_REPEAT):
             least, most, part = value
             inner, inner_query = _derive(part)
             if inner is not None and (least, most) == (0, 1):
