@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from cnvwatch.llm.batches import map_columns
 from cnvwatch.llm.contamination import find_test_passages
+from cnvwatch.llm.fingerprints import fingerprint_components
 from cnvwatch.llm.language import identify_language, train_language_model
 from cnvwatch.llm.license_scan import find_licenses
 from cnvwatch.llm.line_templates import drop_recurring_lines
 from cnvwatch.llm.near_duplicates import near_duplicate_classes
 from cnvwatch.llm.page_text import extract_page_text
+from cnvwatch.llm.resampling import resample_towards
 from cnvwatch.llm.secret_scan import BASE_RULES, find_secrets
 from cnvwatch.llm.tokenizer import decode_tokens, encode_texts
 from cnvwatch.llm.url_filter import judge_urls, train_url_model
@@ -133,3 +135,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     vectors = read(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark; every document comes with its weight."""
+    return resample_towards(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of documents that nearly equal fingerprints connect."""
+    return fingerprint_components(read(spark, tables_dir, "documents"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 
 _LOWER = [b + 32 if 65 <= b <= 90 else b for b in range(256)]
@@ -15,6 +18,24 @@ def words(text: bytes | None) -> list[bytes]:
     return text.translate(_SPACED).split() if text else []
 
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def stretches(text: bytes, length: int = 1 << 20) -> Iterator[bytes]:
+    """The text in pieces of about `length` bytes that end before a blank, so that few of its words are objects at once."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + length)
+        end = blank.start() if blank else len(text)
+        yield text[at:end]
+        at = end
+
+
+def word_stretches(text: bytes | None) -> Iterator[list[bytes]]:
+    """The text's words in lists of bounded size, in order."""
+    return (part.split() for part in stretches((text or b"").translate(_SPACED)))
+
+
 def mixed(numbers: np.ndarray) -> np.ndarray:
     """64-bit numbers whose bits all depend on all bits of the given ones."""
     numbers = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
