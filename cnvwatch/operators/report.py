@@ -54,3 +54,15 @@ def cnv_passing_samples(report: DataFrame, naming: NamingRules = DEFAULT_NAMING)
 def coverage_passing_samples(report: DataFrame) -> DataFrame:
     """Report rows passing the current coverage grade, whatever their CNV status."""
     return report.where(F.col("exome_qc_updated") == "PASS")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that `new` has more often than `old` ('added') and the other way round ('removed'), each as often as it does.
+
+    Whole rows are compared, null equal to null. Taking the removed rows from
+    `old` and adding the added ones gives `new`.
+    """
+    both = old.withColumn("more", F.lit(-1)).union(new.select(old.columns).withColumn("more", F.lit(1)))
+    changed = both.groupBy(*old.columns).agg(F.sum("more").alias("more")).where("more != 0")
+    change = F.when(F.col("more") > 0, "added").otherwise("removed")
+    return changed.select(change.alias("change"), *old.columns, F.explode(F.expr("sequence(1L, abs(more))")).alias("time")).drop("time")

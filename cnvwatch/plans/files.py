@@ -29,6 +29,12 @@ def status_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.status_change_history(Archive.load(spark, data_dir).status_files)
 
 
+def mislabelled_files(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
+    """Metrics and coverage files that name another sample than their folder."""
+    r = QcReport.load(spark, data_dir, prefix, root)
+    return audits.mislabelled_files(r.sample_files, r.archive, r.naming)
+
+
 def controls_summary(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """Status, noise metrics and call count of every negative-control folder, computed as for samples."""
     r = QcReport.load(spark, data_dir, prefix, root)

@@ -71,6 +71,18 @@ def trimmed_regression_fit(spark: SparkSession, data_dir: str, prefix: str = "",
     return trends.trimmed_regression_fit(QcReport.load(spark, data_dir, prefix, root).run_stats_clinical)
 
 
+def report_changes(spark: SparkSession, data_dir: str, since: datetime | str = "2023-06-30", prefix: str = "",
+                   root: str = DEFAULT_ROOT) -> DataFrame:
+    """Rows that deliveries landed after `since` (UTC) added to the sample report or removed from it.
+
+    A corrected result gives a removed and an added row, so a lab can find the
+    results that it has issued and must correct.
+    """
+    archive = Archive.load(spark, data_dir, root)
+    old, new = QcReport(archive.landed_by(since), prefix), QcReport(archive, prefix)
+    return report.row_changes(old.all_samples, new.all_samples)
+
+
 def report_as_of(spark: SparkSession, data_dir: str, as_of: datetime | str = "2023-06-30 00:00:00",
                  prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:
     """Clinical run statistics as they stood at `as_of` (UTC), from deliveries landed by then."""
