@@ -3,7 +3,8 @@
 `QcReport` wires the scans, the CNV and coverage tables, the sample report,
 the rollups and the trends together. Each table is built once per report
 object and shared by everything that uses it, so one Spark plan can feed all
-outputs; nothing is computed until a table is read or written.
+outputs. Only coverage records are computed at once; all else waits until a table
+is read or written.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cnvwatch.config import (
 )
 from cnvwatch.operators import coverage as cov
 from cnvwatch.operators import cnv, report, rollups, trends
+from cnvwatch.session import materialize
 from cnvwatch.sources import catalog
 from cnvwatch.sources.archive import Archive
 
@@ -91,6 +93,8 @@ class QcReport:
 
     @cached_property
     def filled_coverage(self) -> DataFrame:
+        # Filling reads the records twice; they are parsed and written once.
+        self.coverage_records = materialize(self.coverage_records)
         return cov.fill_coverage(self.coverage_records)
 
     @cached_property

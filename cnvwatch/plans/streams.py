@@ -26,7 +26,8 @@ def stream_call_counts(spark: SparkSession, data_dir: str, root: str = DEFAULT_R
 
 def _streamed_archive(spark: SparkSession, data_dir: str, root: str, kinds: tuple[str, ...]) -> Archive:
     archive = Archive.load(spark, data_dir, root)
-    replaced = {f"{k}_files": feeds.stream_current_bodies(spark, data_dir, k) for k in kinds}
+    bodies = feeds.stream_checked_bodies(spark, data_dir, kinds)
+    replaced = {f"{kind}_files": table.select("file_path", "landed_at", "content") for kind, table in bodies.items()}
     return archive.with_feeds(**replaced)
 
 
@@ -37,9 +38,13 @@ def stream_cnv_samples(spark: SparkSession, data_dir: str, root: str = DEFAULT_R
 
 
 def stream_validation_issues(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    """File problems kept current from the status, metrics and coverage feeds read as streams."""
-    archive = _streamed_archive(spark, data_dir, root, ("status", "metrics", "coverage"))
-    return validation.validate_qc_files(QcReport(archive).sample_files, archive)
+    """File problems kept current from the status, metrics and coverage feeds read as streams.
+
+    Bodies are checked once, when they arrive. Bad ones are kept in folders of
+    their own (`bad=true`) until a clean delivery of the same path replaces them.
+    """
+    bodies = feeds.stream_checked_bodies(spark, data_dir)
+    return validation.issue_rows(validation.checked_files(QcReport.load(spark, data_dir, root=root).sample_files, bodies))
 
 
 def stream_run_failure_rates(spark: SparkSession, data_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:

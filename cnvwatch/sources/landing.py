@@ -57,43 +57,9 @@ def current_bed_lines(bed: DataFrame, files: DataFrame | None = None, salt_bucke
     return salted_join(bed, current, ["file_path", "landed_at"], F.col("line_no"), salt_buckets).distinct()
 
 
-def _body_summary(feed: DataFrame) -> DataFrame:
-    per_delivery = feed.groupBy("file_path", "landed_at").agg(F.max("content").alias("content"))
-    return per_delivery.groupBy("file_path").agg(
-        F.max(F.struct("landed_at", F.octet_length("content").cast("bigint").alias("bytes"))).alias("cur"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-
-
-def _bed_summary(bed: DataFrame) -> DataFrame:
-    per_delivery = distinct_bed_lines(bed).groupBy("file_path", "landed_at").agg(
-        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes")
-    )
-    return per_delivery.groupBy("file_path").agg(
-        F.max(F.struct("landed_at", "bytes")).alias("cur"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-
-
-def landed_files(archive: Archive) -> DataFrame:
-    """One row per file kind and delivered path: current delivery, delivery count, listing flag, size.
-
-    body_bytes is the UTF-8 length of the current body; for BED files it is the
-    sum over the current delivery's distinct lines of their length plus one.
-    """
-    parts = []
-    for kind in FILE_KINDS:
-        summary = _bed_summary(archive.bed_lines) if kind == "bed" else _body_summary(archive.feed(kind))
-        parts.append(summary.select(F.lit(kind).alias("file_kind"), "file_path", "cur", "deliveries"))
-    summaries = parts[0]
-    for part in parts[1:]:
-        summaries = summaries.unionByName(part)
+def with_listing(summaries: DataFrame, archive: Archive) -> DataFrame:
+    """Landed files with `listed`, whether the archive's listing holds their path as a file."""
     listed = archive.tree.where(~F.col("is_dir")).select(F.col("entry_path").alias("file_path"), F.lit(True).alias("listed"))
     return summaries.join(listed, "file_path", "left").select(
-        "file_kind",
-        "file_path",
-        F.col("cur.landed_at").alias("current_landed_at"),
-        "deliveries",
-        F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
-        F.col("cur.bytes").alias("body_bytes"),
+        "file_kind", "file_path", "current_landed_at", "deliveries", F.coalesce("listed", F.lit(False)).alias("listed"), "body_bytes"
     )

@@ -5,29 +5,36 @@ maintain the state every QC table needs:
 
 * body feeds (status, metrics, coverage): each micro-batch is merged into a
   table holding the current body of every path (greatest landed_at, then
-  greatest body), so a re-delivery replaces the older body whenever it lands;
-* BED lines: repeated (file_path, landed_at, line_no) rows are dropped by a
-  stateful de-duplication and call lines are counted per delivery by a
-  stateful aggregation, so one huge file is counted in parallel and rows of a
-  file may arrive in any order and in any batch.
-
-Merges go through `foreachBatch` into versioned tables: batch N writes
-version N from the newest version below N, so a batch replayed after a failure
-rewrites the same version and the result never holds a delivery twice. Progress is checkpointed, so a
-stopped query resumes where it left off. No watermark is set: a delivery is
-applied however late it lands.
+  greatest body), so a re-delivery replaces the older body whenever it lands.
+  Bodies are checked on arrival and bad ones are kept apart;
+* BED lines: each delivery has a bitmap of the numbers of its call lines, so
+  repeated lines count once, one huge file is counted in parallel and its rows may
+  arrive in any order and in any batch. A line takes one bit.
+
+Merges go through `foreachBatch` into tables with versions: batch N writes
+version N from the versions below N, so a batch replayed after a failure
+rewrites the same version and the result never holds a delivery twice. Progress
+is checkpointed, so a stopped query resumes where it left off. No watermark is
+set: a delivery is applied however late it lands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cnvwatch.session import job_dir, list_names, path_exists
-from cnvwatch.sources.archive import BED_FEED_SCHEMA, BODY_FEED_SCHEMA, FEED_TABLES, TABLE_SCHEMAS
+from cnvwatch.operators.validation import BODY_ISSUES
+from cnvwatch.session import is_folder, job_dir, list_names, path_exists
+from cnvwatch.sources.archive import FEED_TABLES, TABLE_SCHEMAS
 from cnvwatch.sources.parsers import is_call_line
+from cnvwatch.streaming.buckets import BucketedTable
 
-COUNTS_SCHEMA = "file_path string, landed_at timestamp, cnv_calls bigint"
+BODIES_SCHEMA = ("file_path string, landed_at timestamp, content string, issues array<struct<issue: string, detail: string>>, "
+                 "deliveries array<timestamp>, bad boolean")
+CALLS_SCHEMA = "file_path string, landed_at timestamp, stretch bigint, calls binary"
 
 
 class VersionedTable:
@@ -56,39 +63,57 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
 
 
-def feed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed `table` as a stream of the Parquet files named `{table}.parquet` or `{table}/*.parquet`."""
+def feed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 64) -> DataFrame:
+    """The feed `table` as a stream of the Parquet files `{table}.parquet`, `{table}.parquet/*` or `{table}/*`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     src = source_dir.rstrip("/")
-    if path_exists(spark, f"{src}/{table}"):
-        # A landing folder of the feed's files.
-        return reader.parquet(f"{src}/{table}")
+    for folder in (f"{src}/{table}", f"{src}/{table}.parquet"):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(src)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def follow(spark: SparkSession, source_dir: str, table: str, merge: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Start a query that hands every delivery that has landed, and that none before it has seen, to `merge`."""
+    writer = feed_stream(spark, source_dir, table).writeStream.foreachBatch(merge)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for queries that run side by side; fail if one did."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+
+
+class CurrentBodies:
+    """The current body of every path of a body feed, with its issues; bad bodies lie in folders of their own."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, kind: str, state_dir: str) -> None:
+        self.spark, self.source, self.kind, self.dir = spark, source_dir, kind, state_dir
+        self.table = BucketedTable(spark, f"{state_dir}/current", BODIES_SCHEMA, ["file_path"], apart=("bad",))
 
+    def _combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("landed_at", "content")).alias("latest")
+        new = batch.groupBy("file_path").agg(latest, F.collect_set("landed_at").alias("deliveries")).select("file_path", "latest.*", "deliveries")
+        both = stored.drop("bad").unionByName(new.withColumn("issues", BODY_ISSUES[self.kind]("content")))
+        merged = both.groupBy("file_path").agg(
+            F.max(F.struct("landed_at", "content", "issues")).alias("latest"),
+            F.array_distinct(F.flatten(F.collect_list("deliveries"))).alias("deliveries"),
+        )
+        return merged.select("file_path", "latest.*", "deliveries").withColumn("bad", F.size("issues") > 0)
 
-def stream_current_bodies(spark: SparkSession, source_dir: str, kind: str, state_dir: str | None = None) -> DataFrame:
-    """Process every delivery of a body feed that has landed and return the current body of each path."""
-    table = FEED_TABLES[kind]
-    state = state_dir or job_dir(spark, f"stream_{table}", source_dir)
-    target = VersionedTable(spark, f"{state}/current", BODY_FEED_SCHEMA)
+    def start(self) -> StreamingQuery:
+        """Start merging the deliveries that have landed since the last time."""
+        return follow(self.spark, self.source, FEED_TABLES[self.kind], lambda batch, epoch: self.table.merge(batch, epoch, self._combine), f"{self.dir}/checkpoint")
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merged = target.latest(epoch).unionByName(batch.select("file_path", "landed_at", "content"))
-        current = merged.groupBy("file_path").agg(F.max(F.struct("landed_at", "content")).alias("cur"))
-        target.commit(current.select("file_path", "cur.landed_at", "cur.content"), epoch)
 
-    query = (
-        feed_stream(spark, source_dir, table).writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start()
-    )
-    _run(query)
-    return target.latest()
+def stream_checked_bodies(spark: SparkSession, source_dir: str, kinds: tuple[str, ...] = tuple(BODY_ISSUES)) -> dict[str, DataFrame]:
+    """Process every delivery of the body feeds that has landed and return the current bodies of each kind, with their issues."""
+    kept = {kind: CurrentBodies(spark, source_dir, kind, job_dir(spark, f"stream_{FEED_TABLES[kind]}", source_dir)) for kind in kinds}
+    finish(*[bodies.start() for bodies in kept.values()])
+    return {kind: bodies.table.read() for kind, bodies in kept.items()}
 
 
 def stream_bed_call_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -97,22 +122,16 @@ def stream_bed_call_counts(spark: SparkSession, source_dir: str, state_dir: str
     Result columns: file_path, landed_at (current delivery), cnv_calls.
     """
     state = state_dir or job_dir(spark, "stream_bed_lines", source_dir)
-    target = VersionedTable(spark, f"{state}/per_delivery", COUNTS_SCHEMA)
-    lines = feed_stream(spark, source_dir, "bed_lines").dropDuplicates(["file_path", "landed_at", "line_no"])
-    per_delivery = lines.groupBy("file_path", "landed_at").agg(
-        F.sum(is_call_line("line").cast("bigint")).alias("cnv_calls")
-    )
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        # Updated deliveries carry their new running totals; they replace the stored rows.
-        kept = target.latest(epoch).join(batch.select("file_path", "landed_at"), ["file_path", "landed_at"], "left_anti")
-        target.commit(kept.unionByName(batch.select("file_path", "landed_at", "cnv_calls")), epoch)
-
-    query = (
-        per_delivery.writeStream.outputMode("update").foreachBatch(merge)
-        .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start()
-    )
-    _run(query)
-    stored = target.latest()
-    latest = stored.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    return latest.join(stored, ["file_path", "landed_at"]).select("file_path", "landed_at", "cnv_calls")
+    table = BucketedTable(spark, f"{state}/calls", CALLS_SCHEMA, ["file_path"])
+    stretch = ["file_path", "landed_at", "stretch"]
+
+    def combine(stored: DataFrame, lines: DataFrame) -> DataFrame:
+        # Lines that are no calls set no bit, but their delivery still counts as one.
+        call = F.when(is_call_line("line"), F.bitmap_bit_position("line_no"))
+        new = lines.withColumns({"stretch": F.bitmap_bucket_number("line_no"), "call": call}).groupBy(*stretch).agg(F.bitmap_construct_agg("call").alias("calls"))
+        return stored.unionByName(new).groupBy(*stretch).agg(F.bitmap_or_agg("calls").alias("calls"))
+
+    finish(follow(spark, source_dir, "bed_lines", lambda batch, epoch: table.merge(batch, epoch, combine), f"{state}/checkpoint"))
+    counted = table.read().groupBy("file_path", "landed_at").agg(F.sum(F.bitmap_count("calls")).alias("cnv_calls"))
+    latest = counted.groupBy("file_path").agg(F.max(F.struct("landed_at", "cnv_calls")).alias("latest"))
+    return latest.select("file_path", "latest.*")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cnvwatch.operators.deliveries import late_deliveries
 from cnvwatch.operators.predictor import cnv_failure_predictor
-from cnvwatch.operators.validation import InvalidQcFile, raise_on_issues, validate_qc_files
+from cnvwatch.operators.validation import InvalidQcFile, checked_bodies, checked_files, raise_on_issues, validate_qc_files
 from cnvwatch.plans.report import QcReport
-from cnvwatch.plans.sinks import quarantine, write_coverage_stats, write_dataset
+from cnvwatch.plans.sinks import quarantined, write_coverage_stats, write_dataset
 from cnvwatch.sources.parsers import coverage_documents, coverage_fields
 from conftest import ArchiveBuilder, coverage_body, status_body
 
@@ -48,7 +48,8 @@ def test_bad_bodies_are_kept_apart_and_strict_mode_names_the_first(spark):
     report = QcReport(b.archive(spark))
     issues = validate_qc_files(report.sample_files, report.archive)
     assert [r["issue"] for r in issues.collect()] == ["coverage_bad_json"]
-    assert [r["file_path"] for r in quarantine(report.archive, issues).collect()] == [f"{folder}/CP1.coverage.json"]
+    bad = quarantined(checked_files(report.sample_files, checked_bodies(report.archive))).collect()
+    assert [(r["file_path"], r["issues"], r["content"][-5:]) for r in bad] == [(f"{folder}/CP1.coverage.json", ["coverage_bad_json"], " junk")]
     with pytest.raises(InvalidQcFile, match="CP1.coverage.json"):
         raise_on_issues(issues)
 
