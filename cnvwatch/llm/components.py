@@ -17,7 +17,6 @@ def connected(links: DataFrame) -> DataFrame:
     Links from a node to itself count for nothing.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -26,8 +25,8 @@ def connected(links: DataFrame) -> DataFrame:
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         edges = wide.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = written(edges.union(least).distinct())
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
+        # Done when every node has one link, to a node that has none.
+        ends = edges.select("a", F.lit(1).alias("links")).union(edges.select("b", F.lit(0)))
+        if ends.groupBy("a").agg(F.sum("links").alias("up"), F.count_if(F.col("links") == 0).alias("down")).where("up > 1 or up = 1 and down > 0").isEmpty():
             # The least node of a component is no end of a link to itself.
             return edges.select(F.col("a").alias("node"), F.col("b").alias("least")).union(edges.select("b", "b").distinct())
-        before = state

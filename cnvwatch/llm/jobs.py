@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import map_columns
 from cnvwatch.llm.contamination import find_test_passages
 from cnvwatch.llm.fingerprints import fingerprint_components
 from cnvwatch.llm.language import identify_language, train_language_model
@@ -53,22 +49,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token numbers and of the text decoded from them."""
-    encoded = encode_texts(read(spark, tables_dir, "documents"))
-    decoded = decode_tokens(encoded, keep=("doc_id", "token_ids"))
-
-    def start():
-        return lambda rows: [(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),) for ids in rows]
-
-    decoded = decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
-    hashed = map_columns(
-        decoded, ["token_ids"], ["doc_id", "n_tokens", "decoded_sha256"], {"ids_sha256": ("string", pa.string())}, start
-    )
-    return hashed.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = encode_texts(read(spark, tables_dir, "documents"), packed=True)
+    n_tokens = F.size("token_ids").cast("bigint")
+    hashed = encoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("token_bytes", 256).alias("ids_sha256"), "token_ids")
+    decoded = decode_tokens(hashed, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ patterns that leave out one stretch of its tokens, as long as the share that may
 differ. Lines that differ only in one field, such as a name, meet in a pattern.
 
 A long line is no coincidence, so it recurs from the second document on. Near
-copies of the document that keeps it keep it as well: there the whole text is
-repeated, not a passage.
+copies of the document that keeps a line keep it as well: there the whole text is
+repeated, not a passage. They stay whole, so that they can still be told as copies.
 """
 
 from __future__ import annotations
@@ -53,14 +53,15 @@ def _has_template(line: Column) -> Column:
 
 
 def _tokenized_lines(texts: DataFrame) -> DataFrame:
-    """(`doc`, `line_no`, `long`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
+    """(`doc`, `line_no`, `size`, `long`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
     lines = lines.withColumn("general", _has_template(F.col("content")))
     masked = F.when(F.col("general"), F.regexp_replace("content", NUMBER, VARIABLE)).otherwise(F.col("content"))
-    lines = lines.select("doc", "line_no", "general", (F.length(F.trim("content")) >= LONG).alias("long"), F.split(F.trim(masked), r"\s+").alias("tokens"))
+    size = F.length(F.trim("content"))
+    lines = lines.select("doc", "line_no", size.alias("size"), "general", (size >= LONG).alias("long"), F.split(F.trim(masked), r"\s+").alias("tokens"))
     # A line without a template is alone in its leaf.
     leaf = F.xxhash64(F.size("tokens"), F.when(F.col("general"), F.slice("tokens", 1, LEADING)).otherwise(F.col("tokens")))
-    return lines.select("doc", "line_no", "long", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+    return lines.select("doc", "line_no", "size", "long", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
 
 
 def _families(variants: DataFrame, held: DataFrame, least_docs: int) -> DataFrame:
@@ -97,6 +98,15 @@ def _repeated_passages(texts: DataFrame, lines: DataFrame, few: DataFrame) -> Da
     return held.join(unlike, ["doc", "keeper"]).select("line", "doc")
 
 
+def _without_copies(dropped: DataFrame, lines: DataFrame) -> DataFrame:
+    """(`doc`, `line_no`) of the lines to drop (`doc`, `line_no`, `size`, `keeper`), but for documents that are near copies of one keeper."""
+    shared = dropped.groupBy("doc", "keeper").agg(F.sum("size").alias("shared"))
+    shared = shared.groupBy("doc").agg(F.max("shared").alias("shared"))
+    whole = lines.select("doc", "line_no", "size").join(broadcast_if_small(shared), "doc").dropDuplicates(["doc", "line_no"])
+    copies = whole.groupBy("doc", "shared").agg(F.sum("size").alias("all")).where(f"shared >= {COPIED} * all").select("doc")
+    return dropped.join(copies, "doc", "left_anti").select("doc", "line_no")
+
+
 def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """(`doc`, `line_no`) of the lines to drop from a table of texts (`doc`, `text`), where `doc` is a hash of the text.
 
@@ -127,7 +137,8 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
 
     own = counted.where(f"docs >= {least_docs}").select("line", "keeper").join(templates, "line", "left_anti")
     recurring = written(templates.union(own))
-    dropped = lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no")
+    dropped = lines.join(broadcast_if_small(recurring), "line").where("doc != keeper").select("doc", "line_no", "size", "keeper")
+    dropped = _without_copies(written(dropped.distinct()), lines)
     few = counted.where(f"docs between 2 and {least_docs - 1}").select("line", "keeper").join(recurring, "line", "left_anti")
     passages = written(_repeated_passages(texts, lines, few))
     return dropped.union(lines.join(broadcast_if_small(passages), ["line", "doc"]).select("doc", "line_no"))

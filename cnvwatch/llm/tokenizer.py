@@ -44,16 +44,20 @@ def byte_characters() -> dict[int, str]:
 
 
 class Remembered(dict):
-    """A bounded memory of a function from strings to bytes."""
+    """A bounded memory of a function from strings to bytes, which keeps what has been asked for of late."""
 
     def __init__(self, function: Callable[[str], bytes]) -> None:
         super().__init__()
         self.function = function
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        found = self.function(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
         if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED // 2:
+            if len(self) >= REMEMBERED // 4:
+                self.older = dict(self)
                 self.clear()
             self[key] = found
         return found
@@ -142,10 +146,10 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "text", keep: tuple[str, ...] = ("doc_id",), packed: bool = False) -> DataFrame:
     """The `keep` columns of every document with `token_ids`, the token numbers of its whole text.
 
-    Null and empty texts have none. Repeated rows are repeated; other columns
+    With `packed`, they also come as `token_bytes`, four little-endian bytes each. Null and empty texts have none. Repeated rows are repeated; other columns
     are left out. The driver reads the tokenizer file (a few MB) and sends it to
     the executors.
     """
@@ -153,9 +157,15 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
 
     def start():
         tokens = tokenizer_of(content.value)
-        return lambda texts: [(tokens.encode(t or ""),) for t in texts]
 
-    return map_columns(docs, [text], list(keep), {"token_ids": ("array<int>", pa.list_(pa.int32()))}, start)
+        def encode(text: str | None) -> tuple:
+            ids = tokens.encode(text or "")
+            return (ids, ids.astype("<i4").tobytes()) if packed else (ids,)
+
+        return lambda texts: list(map(encode, texts))
+
+    results = {"token_ids": ("array<int>", pa.list_(pa.int32()))} | ({"token_bytes": ("binary", pa.binary())} if packed else {})
+    return map_columns(docs, [text], list(keep), results, start)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, ids: str = "token_ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -48,15 +48,26 @@ _CODES = mixed(np.array(_LOWER, "uint64") + np.uint64(1)) * np.array(_IN_WORD, "
 _PLACES = mixed(np.arange(_LONGEST, dtype="uint64") + np.uint64(1000)) | np.uint64(1)
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """A 64-bit hash of each word, in order; the same in every process."""
-    codes = _CODES[np.frombuffer(text or b"", "uint8")]
-    inside = codes != 0
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
-    if len(inside) and inside[0]:
-        starts = np.concatenate([[0], starts])
+def word_hashes(text: bytes | None, whole_up_to: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each word, in order; the same in every process.
+
+    Words of more than `whole_up_to` bytes, such as lines of a script without
+    blanks, count as a row of single characters instead.
+    """
+    data = np.frombuffer(text or b"", "uint8")
+    codes = _CODES[data]
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = codes != 0
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, "uint64")
+    if whole_up_to is not None and (long := ends - starts > whole_up_to).any():
+        steps = np.zeros(len(codes) + 1, "int8")
+        steps[starts[long]], steps[ends[long]] = 1, -1
+        # A character's later bytes are those that begin with the bits 10.
+        characters = (np.cumsum(steps[:-1], dtype="int8") > 0) & (data & 0xC0 != 0x80)
+        starts = np.union1d(starts, np.flatnonzero(characters))
     first = starts[0]
     place = np.arange(first, len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
     # Separators have code 0, so a word's sum may run on to the next word's start.

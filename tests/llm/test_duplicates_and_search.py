@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from cnvwatch.llm.line_templates import drop_recurring_lines
-from cnvwatch.llm.near_duplicates import SIMILAR, aligned_similarity, near_duplicate_classes, sketch, without_near_copies
+from cnvwatch.llm.near_duplicates import SIMILAR, aligned_similarity, indexed, near_duplicate_classes, sketch, without_near_copies
 from cnvwatch.llm.vector_search import nearest_vectors
 
 
@@ -48,7 +48,7 @@ def test_classes_join_all_similar_texts_that_share_a_bucket(spark):
     want = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if want[a] != want[b] and buckets[a] & buckets[b] and aligned_similarity(texts[a].encode(), texts[b].encode()) >= SIMILAR:
+            if want[a] != want[b] and buckets[a] & buckets[b] and aligned_similarity(indexed(texts[a].encode()), indexed(texts[b].encode())) >= SIMILAR:
                 low, high = sorted((want[a], want[b]))
                 want = [low if c == high else c for c in want]
     got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
@@ -72,7 +72,7 @@ def test_bitmaps_never_rule_out_similar_texts():
         words = prose(rng, rng.choice([6, 40, 150, 3000]))
         edited = [w for w in words if rng.random() > 0.02 * (trial % 3)]
         a, b = " ".join(words).encode(), " ".join(edited).encode()
-        if aligned_similarity(a, b) >= SIMILAR:
+        if aligned_similarity(indexed(a), indexed(b)) >= SIMILAR:
             similar += 1
             (n, _, left), (m, _, right) = sketch(a), sketch(b)
             differing = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(left, right, strict=True))
@@ -83,9 +83,9 @@ def test_bitmaps_never_rule_out_similar_texts():
 def test_alignment_counts_runs_kept_in_order():
     words = prose(random.Random(2), 100)
     text = " ".join(words).encode()
-    assert aligned_similarity(text, text) == 1
-    assert aligned_similarity(text, " ".join(words[:50] + ["new"] + words[50:]).encode()) == pytest.approx(92 / (96 + 97 - 92))
-    assert aligned_similarity(text, " ".join(words[50:] + words[:50]).encode()) < 0.8
+    assert aligned_similarity(indexed(text), indexed(text)) == 1
+    assert aligned_similarity(indexed(text), indexed(" ".join(words[:50] + ["new"] + words[50:]).encode())) == pytest.approx(92 / (96 + 97 - 92))
+    assert aligned_similarity(indexed(text), indexed(" ".join(words[50:] + words[:50]).encode())) < 0.8
 
 
 def test_recurring_templates_are_dropped_but_for_one_document(spark):
@@ -180,3 +180,28 @@ def test_pipeline_drops_copies_passages_and_letterless_texts(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()) == list(range(30))
+
+
+def test_near_copies_stay_whole_until_one_is_left(spark):
+    rng = random.Random(12)
+    article = [" ".join(prose(rng, 12)) for _ in range(20)]
+    rows = []
+    for at in range(15):
+        lines = list(article)
+        lines[at] = " ".join([*lines[at].split()[:-1], "edited"])
+        rows.append((at, "\n".join(lines)))
+    rows += [(100 + i, "\n".join([" ".join(prose(rng, 60)), "Share this page with all of your friends", " ".join(prose(rng, 60))])) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs.selectExpr("*", "length(text) n_chars"), "")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_one_of_near_copies(spark, cleaned, "").collect()}
+    assert left.pop(0) == rows[0][1]
+    assert set(left) == set(range(100, 112))
+    assert sum("Share this page" in text for text in left.values()) == 1
+
+
+def test_unspaced_scripts_have_near_copies(spark):
+    rng = random.Random(5)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(1259))
+    docs = [(1, text), (2, text[:600] + "新" + text[601:]), (3, text[::-1])]
+    got = near_duplicate_classes(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {1: 1, 2: 1, 3: 3}
