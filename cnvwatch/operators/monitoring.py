@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cnvwatch.config import DEFAULT_NAMING, NamingRules
 from cnvwatch.functions.qc import dispersion_sum, failure_rate, is_cnv_pass
+from cnvwatch.operators.ranges import cut_by_data
 from cnvwatch.operators.ranking import top_k
 
 COHORT = ["platform", "panel"]
@@ -252,12 +253,13 @@ def oversized_bed_files(counts: DataFrame, factor: float = 10.0, min_calls: int
                           (F.col("cnv_calls") / F.col("total_calls")).alias("share"))
 
 
-def noise_threshold_calibration(cnv_samples: DataFrame, naming: NamingRules = DEFAULT_NAMING) -> DataFrame:
+def noise_threshold_calibration(cnv_samples: DataFrame, naming: NamingRules = DEFAULT_NAMING, ranges: int | None = None) -> DataFrame:
     """Per cohort, the noise-sum cut-off t maximising Youden's J for the rule 'FAIL when noise > t'.
 
     Rows are first reduced to one per distinct noise value with pass and fail
     counts; cumulative counts over those values give sensitivity and
-    specificity of every candidate t. Ties go to the smallest t.
+    specificity of every candidate t. They are summed up within ranges of values,
+    since a cohort has almost as many values as rows. Ties go to the smallest t.
     """
     labelled = cnv_samples.where(F.col("cnv_qc").isin(naming.pass_status, "FAIL")).withColumn(
         "noise", dispersion_sum(F.col("mad"), F.col("iqr"), F.col("bivar"))
@@ -266,19 +268,30 @@ def noise_threshold_calibration(cnv_samples: DataFrame, naming: NamingRules = DE
     per_value = labelled.groupBy(*COHORT, "noise").agg(
         F.count_if(is_pass).alias("n_p"), F.count_if(~is_pass).alias("n_f")
     )
-    upto = Window.partitionBy(*COHORT).orderBy("noise").rowsBetween(Window.unboundedPreceding, 0)
+    per_value = cut_by_data(per_value, COHORT, ["noise"], ranges)
+    upto = Window.partitionBy(*COHORT, "range_no").orderBy("noise").rowsBetween(Window.unboundedPreceding, 0)
+    # One row for each cohort and range.
     whole = Window.partitionBy(*COHORT)
+    earlier = whole.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_value.groupBy(*COHORT, "range_no").agg(F.sum("n_p").alias("p"), F.sum("n_f").alias("f")).select(
+        *COHORT, "range_no",
+        F.coalesce(F.sum("p").over(earlier), F.lit(0)).alias("pass_before"),
+        F.coalesce(F.sum("f").over(earlier), F.lit(0)).alias("fail_before"),
+        F.sum("p").over(whole).alias("n_pass"),
+        F.sum("f").over(whole).alias("n_fail"),
+    )
     scored = (
         per_value
-        .withColumn("pass_le", F.sum("n_p").over(upto))
-        .withColumn("fail_le", F.sum("n_f").over(upto))
-        .withColumn("n_pass", F.sum("n_p").over(whole))
-        .withColumn("n_fail", F.sum("n_f").over(whole))
+        .withColumn("pass_here", F.sum("n_p").over(upto))
+        .withColumn("fail_here", F.sum("n_f").over(upto))
+        .join(totals, [*COHORT, "range_no"])
+        .withColumn("pass_le", F.col("pass_before") + F.col("pass_here"))
+        .withColumn("fail_le", F.col("fail_before") + F.col("fail_here"))
         .where((F.col("n_pass") > 0) & (F.col("n_fail") > 0))
         .withColumn("sensitivity", (F.col("n_fail") - F.col("fail_le")) / F.col("n_fail"))
         .withColumn("specificity", F.col("pass_le") / F.col("n_pass"))
         .withColumn("youden", F.col("sensitivity") + F.col("specificity") - 1.0)
     )
-    best = top_k(scored, COHORT, [F.desc("youden"), F.asc("noise")], 1)
+    best = top_k(scored, COHORT, [F.desc("youden"), F.asc("noise")], 1, spread=["noise"])
     return best.select(*COHORT, F.col("noise").alias("threshold"), "youden", "sensitivity", "specificity",
                        F.col("n_pass").cast("bigint").alias("n_pass"), F.col("n_fail").cast("bigint").alias("n_fail"))

@@ -3,9 +3,9 @@
 Merging intervals is a prefix scan in start order: a call opens a new region
 when it starts at or after the largest end seen before it. A window over a
 whole (cohort, chromosome, type) group would run that scan in one task, and
-one group may hold a large share of all calls. So the scan is split in two
-levels: calls are cut into chunks of `chunk_bases` by start position, each
-chunk is scanned on its own, and the chunks are stitched together by a
+one group, or one place in it, may hold a large share of all calls. So the scan is split in two
+levels: calls are cut into chunks of successive starts with about as many calls
+each, each chunk is scanned on its own, and the chunks are stitched together by a
 second, tiny scan over per-chunk summaries (largest end, regions opened).
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvwatch.functions.qc import strip_chr
-from cnvwatch.session import materialize
+from cnvwatch.operators.ranges import cut_by_data
 
 GROUP = ["platform", "panel", "chrom", "type"]
 
 
-def recurrent_cnv_regions(calls: DataFrame, chunk_bases: int = 1_000_000) -> DataFrame:
+def recurrent_cnv_regions(calls: DataFrame, chunks: int | None = None) -> DataFrame:
     """One row per merged region: its span, number of calls and of distinct (run, sample) pairs.
 
     Calls need start < end (both non-null) and are half-open [start, end);
@@ -31,20 +31,18 @@ def recurrent_cnv_regions(calls: DataFrame, chunk_bases: int = 1_000_000) -> Dat
     kept = kept.select(
         "platform", "panel", strip_chr(F.col("chromosome"), any_case=True).alias("chrom"), "type",
         "run_id", "sample", "line_no", "start", "end",
-        F.floor(F.col("start") / F.lit(chunk_bases)).cast("bigint").alias("chunk"),
     )
-    # The kept calls feed four branches below; write them once.
-    kept = materialize(kept)
     order = ["start", "end", "run_id", "sample", "line_no"]
+    kept = cut_by_data(kept, GROUP, order, chunks).withColumnRenamed("range_no", "chunk")
     in_chunk = Window.partitionBy(*GROUP, "chunk").orderBy(*order)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     # Largest end of the earlier calls of the same chunk.
     local = kept.withColumn("local_prev_end", F.max("end").over(before))
 
     # Chunk summaries, then the largest end of all earlier chunks of the group.
-    chunks = kept.groupBy(*GROUP, "chunk").agg(F.max("end").alias("chunk_end"))
+    summaries = kept.groupBy(*GROUP, "chunk").agg(F.max("end").alias("chunk_end"))
     chunk_order = Window.partitionBy(*GROUP).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.withColumn("carry_end", F.max("chunk_end").over(chunk_order)).select(*GROUP, "chunk", "carry_end")
+    carry = summaries.withColumn("carry_end", F.max("chunk_end").over(chunk_order)).select(*GROUP, "chunk", "carry_end")
 
     # Null-safe keys: chrom and type may be NULL and still form a group.
     scanned = _join_null_safe(local, carry, [*GROUP, "chunk"])
