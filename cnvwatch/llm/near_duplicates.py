@@ -40,7 +40,7 @@ SIMILAR = 0.8
 #: Hash functions, and shingles that each of them takes.
 SKETCHES, TAKEN = 20, 4
 #: Texts of a bucket that lead in the second round, and how many times as many in each one after it; one leads in the first.
-LEADERS, MORE_LEADERS = 64, 64
+LEADERS, MORE_LEADERS = 32, 32
 #: Texts of a bucket from which on they carry their bitmaps along.
 LARGE = 8
 #: Bytes from which on a word counts as a row of characters, so that scripts without blanks have shingles.
@@ -48,7 +48,7 @@ LONG_WORD = 100
 #: Bytes of texts whose shingles a task remembers.
 REMEMBERED = 16 << 20
 #: Numbers of 64 bits in a text's bitmap.
-BITMAP = 32
+BITMAP = 16
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype="uint64"))
 
 
