@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from cnvwatch.session import shared_root
 
@@ -57,9 +58,8 @@ def map_columns(
 
     inputs = [F.col(f"`{c}`").alias(f"__input{i}") for i, c in enumerate(columns)]
     chosen = df.select(*[F.col(f"`{c}`") for c in keep], *inputs)
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[: len(keep)]]
-    schema = ", ".join(kept + [f"`{name}` {kind}" for name, (kind, _) in results.items()])
-    return chosen.mapInArrow(run, schema)
+    made = [StructField(name, DataType.fromDDL(kind)) for name, (kind, _) in results.items()]
+    return chosen.mapInArrow(run, StructType(chosen.schema.fields[: len(keep)] + made))
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:

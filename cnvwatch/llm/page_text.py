@@ -5,8 +5,10 @@ starts a new line; a line's ratio is its characters of text over its tags, and
 lines inside menus, adverts, forms and the like count as having no text. The
 ratios are smoothed with a Gaussian and lines at or above the page's mean form
 the content cluster. Its lines name the content regions (an article, or else
-the innermost enclosing box), whose short lines, such as a heading or a
-one-word paragraph, belong to the text as well.
+the innermost enclosing section), whose short lines, such as list items, table
+cells or a one-word paragraph, belong to the text as well. So do headings right
+before them. Outside articles, lines of a ratio below the mean that are nothing
+but links are menus, wherever they stand.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,28 +33,53 @@ SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form header iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
-#: Words in a class, id or role that mark an element as something beside the main text.
+#: Words for something beside the main text, in a class, id or role.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
     "popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe widget"
     .split()
 )
+#: Words that say nothing of what an element holds. A name of these and ASIDE_WORDS marks an element as beside the text.
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form global group holder icons inner "
+    "item items left links list main outer page panel posts primary right row secondary section signup site slot stories "
+    "sticky thread top unit wrap wrapper".split()
+)
 #: Elements that hold regions of a page.
-BOXES = frozenset("article blockquote body center dd div fieldset li main section table td".split())
-NEVER_ASIDE = frozenset("article body h1 h2 h3 h4 h5 h6 html main".split())
+BOXES = frozenset("article body center div fieldset main section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NEVER_ASIDE = HEADINGS | frozenset("article body html main".split())
 SMOOTHING_RADIUS = 2
 _KERNEL = [math.exp(-(d * d) / 2) for d in range(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1)]
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role says that its element is beside the text: `related-posts` does, `related-work` doesn't."""
+    words = {word for word in re.split(r"[^a-z]+", name.lower()) if len(word) > 1}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | NEUTRAL_WORDS
+
+
+class Line(NamedTuple):
+    """A line of a page; `article` is whether an article holds it, `links` whether all its text is links."""
+
+    text: str
+    tags: int
+    region: int
+    article: bool
+    heading: bool
+    links: bool
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of one page: text, tags and enclosing region of each."""
+    """Collects the lines of one page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[Line] = []
         self._text: list[str] = []
         self._tags = 0
+        self._heading = self._in_link = self._unlinked = False
         self._boxes: list[tuple[str, int]] = []
         self._articles = 0
         self._region = 0
@@ -66,8 +94,8 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text or self._tags:
-            self.lines.append((text, self._tags, self._region))
-        self._text, self._tags = [], 0
+            self.lines.append(Line(text, self._tags, self._region, self._articles > 0, self._heading, not self._unlinked))
+        self._text, self._tags, self._unlinked = [], 0, False
 
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
@@ -77,7 +105,7 @@ class PageLines(HTMLParser):
         for name, value in attrs:
             if name == "hidden":
                 return True
-            if name in ("class", "id", "role") and value and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
+            if name in ("class", "id", "role") and value and any(map(names_aside, value.split())):
                 return True
         return False
 
@@ -98,6 +126,9 @@ class PageLines(HTMLParser):
             self._skipping = ""
         if tag not in INLINE:
             self.end_line()
+            self._heading, self._in_link = tag in HEADINGS, self._in_link and tag not in BOXES
+        elif tag == "a":
+            self._in_link = True
         self._tags += 1
         if self._is_aside(tag, attrs):
             self._skipping, self._nested = tag, 1
@@ -118,6 +149,9 @@ class PageLines(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
+            self._heading = False
+        elif tag == "a":
+            self._in_link = False
         if tag in BOXES and any(name == tag for name, _ in self._boxes):
             while True:
                 name, _ = self._boxes.pop()
@@ -129,6 +163,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skipping:
             self._text.append(data)
+            self._unlinked |= not self._in_link and any(map(str.isalnum, data))
 
 
 def main_text(html: str | None) -> str:
@@ -139,17 +174,27 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    ratios = [len(text) / max(1, tags) for text, tags, _ in page.lines]
+    ratios = [len(line.text) / max(1, line.tags) for line in page.lines]
     padded = [0.0] * SMOOTHING_RADIUS + ratios + [0.0] * SMOOTHING_RADIUS
     smoothed = [sum(w * padded[i + d] for d, w in enumerate(_KERNEL)) / sum(_KERNEL) for i in range(len(ratios))]
     threshold = sum(smoothed) / max(1, len(smoothed))
     # A region counts only by a line that is rich in text itself, not by what smoothing lends it.
     content = {
-        region
-        for (text, _, region), ratio, smooth in zip(page.lines, ratios, smoothed, strict=True)
-        if text and smooth >= threshold and ratio >= threshold / 2
-    } or {region for text, _, region in page.lines if text}
-    return " ".join(text for text, _, region in page.lines if text and region in content)
+        line.region
+        for line, ratio, smooth in zip(page.lines, ratios, smoothed, strict=True)
+        if line.text and smooth >= threshold and ratio >= threshold / 2
+    } or {line.region for line in page.lines}
+
+    texts: list[str] = []
+    belongs = False
+    for line, ratio in zip(reversed(page.lines), reversed(ratios), strict=True):
+        if line.text:
+            if line.region in content:
+                belongs = line.article or ratio >= threshold or not line.links
+            else:
+                belongs = belongs and line.heading
+            texts += [line.text] * belongs
+    return " ".join(reversed(texts))
 
 
 def extract_page_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each rule is a regular expression. From it a Boolean query over trigrams is
 derived that every match must satisfy. Each batch of texts is a segment with
-an inverted index from trigram to the texts that hold it; a rule's query
-intersects and unites those postings, and only the texts it leaves are searched
-with the expression. A rule without mandatory trigrams, such as a run of
+an inverted index, built in one pass, from the rules' trigrams to the texts that
+hold them; a rule's query intersects and unites those postings, and only the
+texts it leaves are searched with the expression. A rule without mandatory trigrams, such as a run of
 hexadecimal digits, is searched for in every text.
 """
 
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from re import _constants as ops  # the standard library's parse trees of expressions
 from re import _parser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,12 +47,15 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     Rule("git_token", r"gh[oprsu]_[A-Za-z0-9]{36,255}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,250}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
+    # A match can't start within a row of its own characters, which would be searched from each of them.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
     Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 #: More alternatives than this in one stretch of an expression are cut there, which only weakens the query.
 MOST_STRINGS = 32
+#: Bytes of a text that are indexed at a time.
+STRETCH = 1 << 20
 
 # A query is True (every text), a trigram, or ("and" | "or", parts).
 
@@ -127,20 +131,48 @@ def trigram_query(pattern: str):
     return _derive(_parser.parse(pattern))[1]
 
 
+def trigrams_of(query) -> set[bytes]:
+    """All trigrams that a query names."""
+    if isinstance(query, tuple):
+        return set().union(*map(trigrams_of, query[1]))
+    return set() if query is True else {query}
+
+
+class Trigrams:
+    """The trigrams to index, and which of all numbers of three bytes are theirs."""
+
+    def __init__(self, trigrams: set[bytes]) -> None:
+        self.numbers = {t: int.from_bytes(t, "little") for t in trigrams}
+        self.wanted = np.zeros(1 << 24, bool)
+        self.wanted[list(self.numbers.values())] = True
+
+    def held(self, text: bytes) -> set[int]:
+        """Numbers of the wanted trigrams that the text holds."""
+        found: set[int] = set()
+        codes = np.frombuffer(text, "uint8")
+        for at in range(0, len(codes) - 2, STRETCH):
+            part = codes[at : at + STRETCH + 2].astype("int32")
+            numbers = part[:-2] | part[1:-1] << 8 | part[2:] << 16
+            found.update(numbers[self.wanted[numbers]].tolist())
+        return found
+
+
 class TrigramIndex:
-    """Postings of one segment: for each trigram asked for, the numbers of the texts that hold it."""
+    """Postings of one segment: for each wanted trigram, the numbers of the texts that hold it."""
 
-    def __init__(self, texts: list[str | None]) -> None:
-        self.texts = [(t or "").encode().lower() for t in texts]
-        self.postings: dict[bytes, set[int]] = {}
+    def __init__(self, texts: list[str | None], trigrams: Trigrams) -> None:
+        self.size, self.trigrams = len(texts), trigrams
+        self.postings: dict[int, set[int]] = {}
+        for i, text in enumerate(texts):
+            for number in trigrams.held((text or "").encode().lower()):
+                self.postings.setdefault(number, set()).add(i)
 
     def search(self, query) -> set[int] | range:
+        """The texts that satisfy a query."""
         if query is True:
-            return range(len(self.texts))
+            return range(self.size)
         if isinstance(query, bytes):
-            if query not in self.postings:
-                self.postings[query] = {i for i, t in enumerate(self.texts) if query in t}
-            return self.postings[query]
+            return self.postings.get(self.trigrams.numbers[query], set())
         found = [set(self.search(part)) for part in query[1]]
         return set.intersection(*found) if query[0] == "and" else set.union(*found)
 
@@ -156,9 +188,10 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
 
     def start():
         plans = [(rank, rule, rule.compiled(), trigram_query(rule.pattern)) for rank, rule in enumerate(rules)]
+        trigrams = Trigrams(set().union(*(trigrams_of(query) for *_, query in plans)))
 
         def apply(texts):
-            index = TrigramIndex(texts)
+            index = TrigramIndex(texts, trigrams)
             found: list[list] = [[] for _ in texts]
             for rank, rule, pattern, query in plans:
                 for i in index.search(query):

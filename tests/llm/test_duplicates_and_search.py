@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cnvwatch.llm.line_templates import drop_recurring_lines
@@ -177,9 +178,15 @@ def test_pipeline_drops_copies_passages_and_letterless_texts(spark, scratch):
     texts = [" ".join(prose(rng, 60)) for _ in range(30)]
     texts += [texts[0], texts[1] + " more", " ".join(prose(rng, 20) + passage), "123 456", None]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
-    docs.write.parquet(f"{scratch}/documents.parquet")
+    # Columns named like those of the stages' results.
+    clashing = ["lang_pred", "score", "n_words", "hits", "items", "n_dropped", "class", "row", "a name"]
+    docs.withColumns({c: F.col("doc_id") for c in clashing}).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()) == list(range(30))
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns and all(r["score"] == r["n_dropped"] == r["hits"] == r["doc_id"] for r in kept.collect())
 
 
 def test_near_copies_stay_whole_until_one_is_left(spark):

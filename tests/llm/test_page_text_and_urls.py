@@ -22,6 +22,20 @@ def test_pages_without_text(html):
     assert main_text(html) in ("", "<")
 
 
+def test_ratio_finds_the_text_of_a_page_without_an_article():
+    text = "<p>The ferry is long enough to carry all of its passengers at once.</p><ul><li>One</li><li>Two</li></ul><table><tr><td>3</td><td>Four</td></tr></table>"
+    html = f"<body><div><a href=/>Home</a> | <a href=/n>News</a></div><div><h1>Ferries</h1></div><div>{text}</div><div><a href=/i>Imprint</a></div></body>"
+    assert main_text(html) == "Ferries The ferry is long enough to carry all of its passengers at once. One Two 3 Four"
+    menu_inside = f"<body><ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/o>Old</a><li><a href=/p>Press</a></ul>{text}</body>"
+    assert main_text(menu_inside) == "The ferry is long enough to carry all of its passengers at once. One Two 3 Four"
+
+
+def test_names_that_only_share_a_word_with_asides_stay():
+    html = """<article><h1>T</h1><section id="related-work"><p>Earlier ferries were slower.</p></section>
+    <p class="lead social-history">They carried mail.</p><div class="related-posts"><p>Read this as well.</p></div><div class="x comments">Nice.</div></article>"""
+    assert main_text(html) == "T Earlier ferries were slower. They carried mail."
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 5), (1, "u", PAGE, 5), (None, None, None, None)], "page_id int, url string, html string, text int")
     assert sorted(r["n_chars"] for r in extract_page_text(pages).collect()) == [0, len(main_text(PAGE)), len(main_text(PAGE))]
