@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import map_columns
+from cnvwatch.llm.batches import map_columns, written
 from cnvwatch.llm.words import words
 
 
@@ -52,8 +53,12 @@ class WindowTables:
             end += 1
 
 
-def window_tables(items: Iterable[tuple[str | None, bytes | None]], window: int) -> list[WindowTables]:
-    """Tables for the items' windows, by length: an item shorter than a window is one of its own length."""
+@lru_cache(maxsize=1)
+def window_tables(items: tuple[tuple[str | None, bytes | None], ...], window: int) -> list[WindowTables]:
+    """Tables for the items' windows, by length: an item shorter than a window is one of its own length.
+
+    A worker keeps the last ones for its next tasks.
+    """
     tables: dict[int, WindowTables] = {}
     for item, text in items:
         found = words(text)
@@ -76,15 +81,15 @@ def joined_runs(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def _blocks(tests: DataFrame, most_chars: int) -> Iterator[list[tuple[str | None, bytes]]]:
+def _blocks(tests: DataFrame, most_chars: int) -> Iterator[tuple[tuple[str | None, bytes], ...]]:
     block, size = [], 0
     for item, text in tests.toLocalIterator():
         block.append((item, text.encode()))
         size += len(text)
         if size >= most_chars:
-            yield block
+            yield tuple(block)
             block, size = [], 0
-    yield block
+    yield tuple(block)
 
 
 def find_test_passages(
@@ -94,7 +99,7 @@ def find_test_passages(
     text: str = "text",
     item: str = "item_id",
     keep: tuple[str, ...] = ("doc_id",),
-    block_chars: int = 8_000_000,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """The `keep` columns of every document with the passages of test items that its whole text holds.
 
@@ -105,8 +110,8 @@ def find_test_passages(
     are repeated; other columns are left out.
 
     The test set goes to the executors in blocks of at most `block_chars`
-    characters and one item, each in a pass of its own, so a large test set needs
-    more passes, not more memory.
+    characters and one item, each in a pass of its own with the documents written
+    between passes, so a large test set needs more passes, not more memory.
     """
     context = docs.sparkSession.sparkContext
     chosen = tests.select(F.col(f"`{item}`").cast("string"), F.col(f"`{text}`")).where(F.col(f"`{text}`").isNotNull())
@@ -120,7 +125,10 @@ def find_test_passages(
         "hits": ("array<struct<start:bigint,end:bigint>>", pa.list_(run)),
         "items": ("array<string>", pa.list_(pa.string())),
     }
-    for block in _blocks(chosen, block_chars):
+    for number, block in enumerate(_blocks(chosen, block_chars)):
+        if number:
+            # One pass ends before the next begins, or the tables of all would be in memory at the same time.
+            found = written(found)
         shared = context.broadcast(block)
 
         def start(shared=shared):

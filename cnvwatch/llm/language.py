@@ -7,7 +7,8 @@ code length of a byte after its context is a fixed number, and all of them are
 kept in one table. A text belongs to the language that codes it in fewest bits.
 
 Letters lose their case first. The training texts' most frequent bytes are
-told apart, the others and all ASCII signs share one class.
+told apart, the others and all ASCII signs share one class, so code lengths are
+exact for these classes, not for single bytes.
 """
 
 from __future__ import annotations
