@@ -6,7 +6,7 @@ sample-level views are single grouped aggregates over the report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvwatch.config import DEFAULT_NAMING, NamingRules
@@ -171,25 +171,14 @@ def metric_correlations(report: DataFrame, xs: tuple[str, ...] = ("x10", "x20",
 
     r is NULL with fewer than two complete pairs or when either column is constant.
     """
-    pairs = report.select(*COHORT, F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x_name"), F.lit(y).alias("y_name"),
-                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-        for x in xs for y in ys
-    ])).alias("p")).select(*COHORT, "p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = pairs.groupBy(*COHORT, "x_name", "y_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "y").alias("cov"),
-        F.stddev_pop("x").alias("sx"),
-        F.stddev_pop("y").alias("sy"),
-    )
-    r = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
-               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cov") / (F.col("sx") * F.col("sy")))))
-    grid = report.select(*COHORT).distinct().select(*COHORT, F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x_name"), F.lit(y).alias("y_name")) for x in xs for y in ys
-    ])).alias("p")).select(*COHORT, "p.*")
-    return grid.join(stats, [*COHORT, "x_name", "y_name"], "left").select(
-        *COHORT, "x_name", "y_name", F.coalesce(F.col("n"), F.lit(0)).alias("n"), r.alias("r")
-    )
+    def correlation(x: str, y: str) -> Column:
+        # These sums take only rows where both values are present.
+        n, cov, of_x, of_y = (f(F.col(y).cast("double"), F.col(x).cast("double")) for f in (F.regr_count, F.regr_sxy, F.regr_sxx, F.regr_syy))
+        r = F.when((of_x > 0) & (of_y > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / (F.sqrt(of_x) * F.sqrt(of_y)))))
+        return F.struct(F.lit(x).alias("x_name"), F.lit(y).alias("y_name"), n.alias("n"), r.alias("r"))
+
+    of_cohort = report.groupBy(*COHORT).agg(F.array(*[correlation(x, y) for x in xs for y in ys]).alias("pairs"))
+    return of_cohort.select(*COHORT, F.inline("pairs"))
 
 
 def sample_latest_result(by_run: DataFrame) -> DataFrame:

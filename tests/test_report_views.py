@@ -175,3 +175,21 @@ def test_regions_equal_merging_calls_one_by_one(spark, chunks):
         want += [(str(kind), a, b, n, len(s)) for a, b, n, s in merged]
     got = recurrent_cnv_regions(calls, chunks).collect()
     assert sorted((str(r["type"]), r["region_start"], r["region_end"], r["num_calls"], r["num_samples"]) for r in got) == sorted(want)
+
+
+def test_correlations_use_the_rows_where_both_values_are_present(spark):
+    rng = random.Random(9)
+    xs, ys = ("x10", "x20", "x50"), ("noise", "calls")
+    rows = [("A", "P", *[rng.choice([None, rng.random()]) for _ in xs[:2]], 0.1, rng.random(), rng.randrange(9)) for _ in range(50)]
+    rows += [("B", "P", 1.0, None, 3.0, 0.5, 7), ("B", "P", 2.0, None, 1.0, 0.7, None), ("B", "P", 4.0, 1.0, None, 1.1, None)]
+    report = spark.createDataFrame(rows, "platform string, panel string, x10 double, x20 double, x50 double, noise double, calls int").repartition(5)
+    found = {(r["platform"], r["x_name"], r["y_name"]): (r["n"], r["r"]) for r in monitoring.metric_correlations(report, xs, ys).collect()}
+    assert len(found) == 12
+    for (platform, x, y), (n, r) in found.items():
+        at = 2 + xs.index(x), 5 + ys.index(y)
+        both = np.array([[row[i] for i in at] for row in rows if row[0] == platform and None not in [row[i] for i in at]], float)
+        assert n == len(both)
+        if len(both) < 2 or x == "x50" and platform == "A":
+            assert r is None
+        else:
+            assert r == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-12)
