@@ -29,6 +29,15 @@ class BucketedTable:
         #: Columns whose values are written to folders of their own within a bucket.
         self.apart = apart
 
+    def _complete(self) -> list[int]:
+        """Versions that were written to their end, newest first."""
+        versions = sorted((n for n in list_names(self.spark, self.path) if n.startswith("v=")), reverse=True)
+        return [int(name[2:]) for name in versions if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
+
+    def next_version(self) -> int:
+        """The version after the newest complete one; 0 for a table that doesn't exist yet."""
+        return max(self._complete(), default=-1) + 1
+
     def _newest(self, before: int | None) -> dict[int, str]:
         """The folder of each bucket."""
         versions = sorted((n for n in list_names(self.spark, self.path) if n.startswith("v=")), reverse=True)

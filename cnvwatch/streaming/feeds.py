@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cnvwatch.operators.validation import BODY_ISSUES
-from cnvwatch.session import is_folder, job_dir, list_names, path_exists
+from cnvwatch.session import is_folder, job_dir
 from cnvwatch.sources.archive import FEED_TABLES, TABLE_SCHEMAS
 from cnvwatch.sources.parsers import is_call_line
 from cnvwatch.streaming.buckets import BucketedTable
@@ -37,32 +37,6 @@ BODIES_SCHEMA = ("file_path string, landed_at timestamp, content string, issues
 CALLS_SCHEMA = "file_path string, landed_at timestamp, stretch bigint, calls binary"
 
 
-class VersionedTable:
-    """A table rewritten as numbered versions `v=<n>`; readers take the newest complete one."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        found = []
-        for name in list_names(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest below `before`: what a merge that writes version `before` starts from."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:012d}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
-
-
 def feed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 64) -> DataFrame:
     """The feed `table` as a stream of the Parquet files `{table}.parquet`, `{table}.parquet/*` or `{table}/*`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -116,22 +90,36 @@ def stream_checked_bodies(spark: SparkSession, source_dir: str, kinds: tuple[str
     return {kind: bodies.table.read() for kind, bodies in kept.items()}
 
 
-def stream_bed_call_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Process every BED line that has landed; return call counts of each file's current delivery.
+class CallCounts:
+    """Call counts of BED files, kept as a bitmap of the call lines of each delivery."""
 
-    Result columns: file_path, landed_at (current delivery), cnv_calls.
-    """
-    state = state_dir or job_dir(spark, "stream_bed_lines", source_dir)
-    table = BucketedTable(spark, f"{state}/calls", CALLS_SCHEMA, ["file_path"])
-    stretch = ["file_path", "landed_at", "stretch"]
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = BucketedTable(spark, path, CALLS_SCHEMA, ["file_path"])
 
-    def combine(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(stored: DataFrame, lines: DataFrame) -> DataFrame:
+        stretch = ["file_path", "landed_at", "stretch"]
         # Lines that are no calls set no bit, but their delivery still counts as one.
         call = F.when(is_call_line("line"), F.bitmap_bit_position("line_no"))
         new = lines.withColumns({"stretch": F.bitmap_bucket_number("line_no"), "call": call}).groupBy(*stretch).agg(F.bitmap_construct_agg("call").alias("calls"))
         return stored.unionByName(new).groupBy(*stretch).agg(F.bitmap_or_agg("calls").alias("calls"))
 
-    finish(follow(spark, source_dir, "bed_lines", lambda batch, epoch: table.merge(batch, epoch, combine), f"{state}/checkpoint"))
-    counted = table.read().groupBy("file_path", "landed_at").agg(F.sum(F.bitmap_count("calls")).alias("cnv_calls"))
-    latest = counted.groupBy("file_path").agg(F.max(F.struct("landed_at", "cnv_calls")).alias("latest"))
-    return latest.select("file_path", "latest.*")
+    def merge(self, lines: DataFrame, version: int) -> None:
+        self.table.merge(lines, version, self._combine)
+
+    def current(self) -> DataFrame:
+        """(`file_path`, `landed_at`, `cnv_calls`) of each file's current delivery."""
+        counted = self.table.read().groupBy("file_path", "landed_at").agg(F.sum(F.bitmap_count("calls")).alias("cnv_calls"))
+        latest = counted.groupBy("file_path").agg(F.max(F.struct("landed_at", "cnv_calls")).alias("latest"))
+        return latest.select("file_path", "latest.*")
+
+
+def stream_bed_call_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Process every BED line that has landed; return call counts of each file's current delivery.
+
+    Result columns: file_path, landed_at (current delivery), cnv_calls.
+    """
+    state = state_dir or job_dir(spark, "stream_bed_lines", source_dir)
+    counts = CallCounts(spark, f"{state}/calls")
+    finish(follow(spark, source_dir, "bed_lines", counts.merge, f"{state}/checkpoint"))
+    return counts.current()

@@ -2,10 +2,11 @@
 
 Deliveries are applied in batches of any size and order. Each batch is first
 merged into state tables that hold the current body of every path (for BED
-files, the distinct line keys of every delivery with a call flag); merging is
+files, a bitmap of every delivery's call lines); merging is
 idempotent, so a replayed or reordered batch changes nothing. Then only the
 sample folders (or runs) the batch touches are recomputed and swapped into the
-stored table. A batch is known by the deliveries it holds, and applied batches
+stored table. All tables are cut into buckets, and a batch rewrites only those that
+hold its rows. A batch is known by the deliveries it holds, and applied batches
 are logged, so a restart skips what was done and nothing else.
 """
 
@@ -21,29 +22,31 @@ from cnvwatch.operators import cnv
 from cnvwatch.operators.report import clinical_samples, sample_report
 from cnvwatch.operators.rollups import RUN_STATS_COLUMNS, run_stats
 from cnvwatch.plans.report import QcReport
-from cnvwatch.session import list_names
+from cnvwatch.session import list_names, materialize
 from cnvwatch.sources.archive import BODY_FEED_SCHEMA, Archive
-from cnvwatch.sources.parsers import is_call_line
-from cnvwatch.streaming.feeds import VersionedTable
+from cnvwatch.sources.landing import current_bodies
+from cnvwatch.streaming.buckets import BucketedTable
+from cnvwatch.streaming.feeds import CallCounts
 
-LINE_KEYS_SCHEMA = "file_path string, landed_at timestamp, line_no bigint, is_call boolean"
 CNV_TABLE_SCHEMA = ("platform string, panel string, run_id string, sample string, cnv_qc string, stdev double, "
                     "mad double, iqr double, bivar double, cnv_calls bigint, last_landed_at timestamp")
 RUN_STATS_SCHEMA = ", ".join(
     f"{c} {'string' if c in ('platform', 'panel', 'run_id') else 'bigint' if c.startswith('num_') else 'double'}"
     for c in RUN_STATS_COLUMNS
 )
+SAMPLE_KEY = ["platform", "panel", "run_id", "sample"]
+RUN_KEY = SAMPLE_KEY[:3]
 BODY_FEEDS = ("status_files", "metrics_files", "coverage_files")
 
 
 class DeliveryState:
-    """Current bodies and BED line keys merged from every applied batch, under `state_dir`."""
+    """Current bodies and BED call counts merged from every applied batch, under `state_dir`."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
         self.dir = state_dir.rstrip("/")
-        self.bodies = {t: VersionedTable(spark, f"{self.dir}/{t}", BODY_FEED_SCHEMA) for t in BODY_FEEDS}
-        self.lines = VersionedTable(spark, f"{self.dir}/bed_line_keys", LINE_KEYS_SCHEMA)
+        self.bodies = {t: BucketedTable(spark, f"{self.dir}/{t}", BODY_FEED_SCHEMA, ["file_path"]) for t in BODY_FEEDS}
+        self.calls = CallCounts(spark, f"{self.dir}/bed_calls")
 
     def applied(self) -> set[str]:
         return {n[len("batch="):] for n in list_names(self.spark, f"{self.dir}/applied") if n.startswith("batch=")}
@@ -55,24 +58,14 @@ class DeliveryState:
     def merge(self, batch: dict[str, DataFrame], version: int) -> None:
         for table in BODY_FEEDS:
             if table in batch:
-                merged = self.bodies[table].latest(version).unionByName(batch[table].select("file_path", "landed_at", "content"))
-                cur = merged.groupBy("file_path").agg(F.max(F.struct("landed_at", "content")).alias("c"))
-                self.bodies[table].commit(cur.select("file_path", "c.landed_at", "c.content"), version)
+                new = batch[table].select("file_path", "landed_at", "content")
+                self.bodies[table].merge(new, version, lambda stored, more: current_bodies(stored.unionByName(more)))
         if "bed_lines" in batch:
-            keys = batch["bed_lines"].select("file_path", "landed_at", "line_no", is_call_line("line").alias("is_call"))
-            merged = self.lines.latest(version).unionByName(keys).dropDuplicates(["file_path", "landed_at", "line_no"])
-            self.lines.commit(merged, version)
+            self.calls.merge(batch["bed_lines"], version)
 
     def archive(self, base: Archive, before: int | None = None) -> Archive:
         """`base` with its body feeds replaced by the current bodies, or by those before a version."""
-        return base.with_feeds(**{t: self.bodies[t].latest(before) for t in BODY_FEEDS})
-
-    def bed_counts(self) -> DataFrame:
-        """Call counts of each BED file's current delivery."""
-        keys = self.lines.latest()
-        per_delivery = keys.groupBy("file_path", "landed_at").agg(F.count_if("is_call").alias("cnv_calls"))
-        latest = keys.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-        return latest.join(per_delivery, ["file_path", "landed_at"]).select("file_path", "landed_at", "cnv_calls")
+        return base.with_feeds(**{t: self.bodies[t].read(before) for t in BODY_FEEDS})
 
 
 def touched_folders(batch: dict[str, DataFrame]) -> DataFrame:
@@ -95,35 +88,27 @@ def batch_identity(batch: dict[str, DataFrame]) -> str:
     return hashlib.sha256(";".join(parts).encode()).hexdigest()[:32]
 
 
-def _next_version(table: VersionedTable) -> int:
-    versions = table._versions()
-    return versions[-1] + 1 if versions else 0
-
-
 def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
     """Apply one batch of deliveries and return the maintained CNV sample table.
 
     `base` supplies the listing and the layouts; its feeds are ignored.
     """
     state = DeliveryState(spark, state_dir)
-    table = VersionedTable(spark, f"{state_dir}/cnv_samples", CNV_TABLE_SCHEMA)
+    table = BucketedTable(spark, f"{state_dir}/cnv_samples", CNV_TABLE_SCHEMA, SAMPLE_KEY)
     batch_id = batch_identity(batch)
     if batch_id in state.applied():
-        return table.latest()
-    version = _next_version(table)
+        return table.read()
+    version = table.next_version()
     state.merge(batch, version)
-    report = QcReport(state.archive(base), bed_counts=state.bed_counts())
+    report = QcReport(state.archive(base), bed_counts=state.calls.current())
     folders = report.sample_files
-    first = not table._versions()
-    if not first:
+    if version:
         folders = folders.join(touched_folders(batch), "sample_dir", "left_semi")
     fresh = cnv.cnv_sample_table(folders, report.archive, report.naming, with_landed=True,
                                  bed_counts=report.bed_counts).drop("sample_dir")
-    keys = ["platform", "panel", "run_id", "sample"]
-    kept = table.latest().join(fresh.select(*keys), keys, "left_anti")
-    table.commit(kept.unionByName(fresh), version)
+    table.merge(materialize(fresh), version, lambda stored, new: stored.join(new, SAMPLE_KEY, "left_anti").unionByName(new))
     state.mark_applied(batch_id)
-    return table.latest()
+    return table.read()
 
 
 def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
@@ -135,29 +120,31 @@ def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, D
     after the batch. (One record can change how its whole run is filled up.)
     """
     state = DeliveryState(spark, state_dir)
-    table = VersionedTable(spark, f"{state_dir}/run_stats_clinical", RUN_STATS_SCHEMA)
+    table = BucketedTable(spark, f"{state_dir}/run_stats_clinical", RUN_STATS_SCHEMA, RUN_KEY, buckets=8)
     batch_id = batch_identity(batch)
     if batch_id in state.applied():
-        return table.latest()
-    version = _next_version(table)
+        return table.read()
+    version = table.next_version()
     cohort_sample = ["platform", "panel", F.col("sample_key").alias("sample")]
     known = QcReport(state.archive(base, version)).graded_coverage
     state.merge(batch, version)
-    report = QcReport(state.archive(base), bed_counts=state.bed_counts())
-    run_key = ["platform", "panel", "run_id"]
+    report = QcReport(state.archive(base), bed_counts=state.calls.current())
     folders = report.sample_files
     touched = folders.join(touched_folders(batch), "sample_dir", "left_semi")
-    runs = touched.select(*run_key).distinct()
+    runs = touched.select(*RUN_KEY).distinct()
     if "coverage_files" in batch:
-        named = known.unionByName(report.graded_coverage).join(runs, run_key, "left_semi").select(*cohort_sample)
-        runs = runs.unionByName(folders.join(named, ["platform", "panel", "sample"], "left_semi").select(*run_key)).distinct()
-    first = not table._versions()
-    cnv_rows = report.cnv_samples if first else report.cnv_samples.join(runs, run_key, "left_semi")
+        named = known.unionByName(report.graded_coverage).join(runs, RUN_KEY, "left_semi").select(*cohort_sample)
+        runs = runs.unionByName(folders.join(named, ["platform", "panel", "sample"], "left_semi").select(*RUN_KEY)).distinct()
+    if not version:
+        runs = folders.select(*RUN_KEY).distinct()
+    runs = materialize(runs)
+    cnv_rows = report.cnv_samples.join(runs, RUN_KEY, "left_semi")
     fresh = run_stats(clinical_samples(sample_report(cnv_rows, report.graded_coverage), report.naming), report.naming)
-    kept = table.latest() if first else table.latest().join(runs, run_key, "left_anti")
-    table.commit(kept.unionByName(fresh.select(*RUN_STATS_COLUMNS)) if not first else fresh, version)
+    # A run that no longer has clinical samples comes without statistics, and leaves the table.
+    changed = materialize(runs.join(fresh.select(*RUN_STATS_COLUMNS).withColumn("found", F.lit(True)), RUN_KEY, "left"))
+    table.merge(changed, version, lambda stored, new: stored.join(new, RUN_KEY, "left_anti").unionByName(new.where("found").drop("found")))
     state.mark_applied(batch_id)
-    return table.latest()
+    return table.read()
 
 
 def split_feeds(archive: Archive, parts: int, seed: int = 5) -> list[dict[str, DataFrame]]:

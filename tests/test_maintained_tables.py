@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+
 from cnvwatch.plans.report import QcReport
 from cnvwatch.sources.landing import current_bodies
-from cnvwatch.streaming.feeds import VersionedTable
+from cnvwatch.streaming.buckets import BucketedTable
 from cnvwatch.streaming.incremental import incremental_run_stats, upsert_cnv_samples
 from conftest import ArchiveBuilder, bed_body, coverage_body, later, metrics_body, status_body
 
@@ -69,8 +71,18 @@ def test_run_statistics_follow_changed_fill_and_names_in_documents(spark, scratc
 def test_a_replayed_merge_starts_from_the_version_before(spark, scratch):
     b = two_runs()
     feed = b.archive(spark).status_files
-    table = VersionedTable(spark, f"{scratch}/bodies", "file_path string, landed_at timestamp, content string")
-    for version in (0, 1, 1):
-        merged = table.latest(version).unionByName(feed)
-        table.commit(current_bodies(merged), version)
-        assert table.latest().count() == 4
+    table = BucketedTable(spark, f"{scratch}/bodies", "file_path string, landed_at timestamp, content string", ["file_path"], buckets=4)
+    for version, following in ((0, 1), (1, 2), (1, 2)):
+        table.merge(feed, version, lambda stored, new: current_bodies(stored.unionByName(new)))
+        assert (table.read().count(), table.next_version()) == (4, following)
+
+
+def test_a_batch_rewrites_only_the_parts_that_it_touches(spark, scratch):
+    b = two_runs()
+    upsert_cnv_samples(spark, b.archive(spark), batch_of(b.archive(spark)), scratch)
+    more = next_delivery(b, "status", RUNS[0], "CP2", ".cnv.qc", status_body("FAIL"))
+    upsert_cnv_samples(spark, b.archive(spark), batch_of(more.archive(spark)), scratch)
+    for table, written in (("status_files", 1), ("metrics_files", 0), ("bed_calls", 0), ("cnv_samples", 1)):
+        versions = sorted(glob.glob(f"{scratch}/{table}/v=*"))
+        assert len(versions) == 2
+        assert len(glob.glob(f"{versions[1]}/bucket=*")) == written
