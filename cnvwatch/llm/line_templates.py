@@ -39,6 +39,8 @@ LEAST_DOCS = 10
 LONG = 150
 #: Share of their runs of three words that near copies have in common.
 COPIED = 0.7
+#: Tokens of a line whose sums are made together.
+STRETCH = 256
 #: A number, date or time, and what stands for it in a template.
 NUMBER, VARIABLE = r"[0-9]++(?:[.,:/-][0-9]++)*+", "<*>"
 #: Letters that a template has at least, in all and for each of its numbers.
@@ -46,34 +48,65 @@ LEAST_LETTERS, LETTERS_PER_NUMBER = 10, 5
 
 
 def _has_template(line: Column) -> Column:
-    """Whether a line has enough text beside its numbers."""
+    """Whether a line that holds digits has enough text beside its numbers."""
     letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
-    numbers = F.regexp_count(line, F.lit(NUMBER))
-    return ~line.rlike("[0-9]") | ((letters >= LEAST_LETTERS) & (letters >= LETTERS_PER_NUMBER * numbers))
+    return letters >= F.greatest(F.lit(LEAST_LETTERS), LETTERS_PER_NUMBER * F.regexp_count(line, F.lit(NUMBER)))
 
 
 def _tokenized_lines(texts: DataFrame) -> DataFrame:
     """(`doc`, `line_no`, `size`, `long`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
-    lines = lines.withColumn("general", _has_template(F.col("content")))
-    masked = F.when(F.col("general"), F.regexp_replace("content", NUMBER, VARIABLE)).otherwise(F.col("content"))
+    # Most lines hold no digits, and need none of the slower patterns.
+    lines = lines.withColumn("digits", F.col("content").rlike("[0-9]"))
+    lines = lines.withColumn("general", F.when(F.col("digits"), _has_template(F.col("content"))).otherwise(True))
+    masked = F.when(F.col("digits") & F.col("general"), F.regexp_replace("content", NUMBER, VARIABLE)).otherwise(F.col("content"))
     size = F.length(F.trim("content"))
-    lines = lines.select("doc", "line_no", size.alias("size"), "general", (size >= LONG).alias("long"), F.split(F.trim(masked), r"\s+").alias("tokens"))
+    lines = lines.select("doc", "line_no", size.alias("size"), "general", F.split(F.trim(masked), r"\s+").alias("tokens"))
     # A line without a template is alone in its leaf.
     leaf = F.xxhash64(F.size("tokens"), F.when(F.col("general"), F.slice("tokens", 1, LEADING)).otherwise(F.col("tokens")))
-    return lines.select("doc", "line_no", "size", "long", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+    return lines.select("doc", "line_no", "size", (F.col("size") >= LONG).alias("long"), leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+
+
+def _sums(tokens: Column) -> Column:
+    """For each place in a row of tokens, and for its end, the hash and the length of all tokens before it.
+
+    Hashes tell places apart and add up by exclusive or, so those of any stretch follow from two sums.
+    Sums are made stretch by stretch, since each one added copies those before it.
+    """
+
+    def added(sums: Column, hashed: Column, length: Column) -> Column:
+        last = F.element_at(sums, -1)
+        return F.concat(sums, F.array(F.struct(last.hash.bitwiseXOR(hashed).alias("hash"), (last.length + length).alias("length"))))
+
+    def within(number: Column) -> Column:
+        first = number * STRETCH
+        return F.aggregate(F.slice(tokens, first + 1, F.lit(STRETCH)), none, lambda sums, t: added(sums, F.xxhash64(first + F.size(sums), t), F.length(t)))
+
+    none = F.array(F.struct(F.lit(0).cast("bigint").alias("hash"), F.lit(0).alias("length")))
+    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(tokens) - 1) / STRETCH).cast("int")), within)
+
+    def joined(sums: Column, stretch: Column) -> Column:
+        last = F.element_at(sums, -1)
+        more = F.transform(F.slice(stretch, F.lit(2), F.size(stretch)), lambda s: F.struct(last.hash.bitwiseXOR(s.hash).alias("hash"), (last.length + s.length).alias("length")))
+        return F.concat(sums, more)
+
+    return F.aggregate(stretches, none, joined)
 
 
 def _families(variants: DataFrame, held: DataFrame, least_docs: int) -> DataFrame:
     """(`line`, `keeper`) for those of a leaf's lines that are equal but for one stretch of tokens in enough documents."""
     gap = F.floor(F.size("tokens") * (1 - ALIKE) + 1e-9).cast("int")
-    starts = F.sequence(F.lit(LEADING + 1), F.size("tokens") - F.col("gap") + 1)
     rows = variants.withColumn("gap", gap).where(f"gap > 0 and size(tokens) - gap >= {LEADING}")
-    rows = rows.select("leaf", "line", "tokens", "gap", F.explode(starts).alias("start"))
-    before = F.slice("tokens", F.lit(1), F.col("start") - 1)
-    after = F.slice("tokens", F.col("start") + F.col("gap"), F.size("tokens"))
-    rows = rows.where(F.length(F.array_join(F.concat(before, after), "")) >= ALIKE_TEXT * F.length(F.array_join("tokens", "")))
-    patterns = written(rows.select("line", F.xxhash64("leaf", "start", before, after).alias("pattern")))
+    rows = rows.select("leaf", "line", "gap", F.size("tokens").alias("size"), _sums(F.col("tokens")).alias("sums"))
+
+    def pattern(start: Column) -> Column:
+        """Hash of the tokens outside the gap, or null if they hold too little of the text."""
+        before, behind, all_ = F.get("sums", start), F.get("sums", start + F.col("gap")), F.get("sums", F.col("size"))
+        rest = all_.length - behind.length + before.length
+        return F.when(rest >= ALIKE_TEXT * all_.length, F.xxhash64("leaf", start, all_.hash.bitwiseXOR(behind.hash).bitwiseXOR(before.hash)))
+
+    found = F.transform(F.sequence(F.lit(LEADING), F.col("size") - F.col("gap")), pattern)
+    patterns = written(rows.select("line", F.explode(found).alias("pattern")).where("pattern is not null"))
     in_pattern = patterns.join(held.select("line", "doc"), "line")
     common = in_pattern.groupBy("pattern").agg(F.count_distinct("doc").alias("docs")).where(f"docs >= {least_docs}")
     # A line belongs to the pattern that most documents hold.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cnvwatch.llm.line_templates import drop_recurring_lines
+from cnvwatch.llm.line_templates import _families, _sums, drop_recurring_lines
 from cnvwatch.llm.near_duplicates import SIMILAR, aligned_similarity, indexed, near_duplicate_classes, sketch, without_near_copies
 from cnvwatch.llm.vector_search import nearest_vectors
 
@@ -126,6 +127,26 @@ def test_families_of_lines_with_the_same_first_words(spark):
     assert sum(r["n_dropped"] for r in got) == 22
 
 
+def test_families_of_very_long_lines_equal_trying_every_gap(spark):
+    """A field of several words lies across the places where sums of a line's tokens are joined."""
+    rng = random.Random(12)
+    words = ["all", "of", "it", *(f"{rng.choice('bdfgk')}{'a' * rng.randrange(1, 9)}" for _ in range(3000))]
+    rows = []
+    for i in range(12):
+        line = [*words]
+        for at in (255, 256, 700):
+            line[at] = f"name{chr(97 + i)}"
+        own = " ".join("".join(rng.choices("lmnoprst", k=6)) for _ in range(6000))
+        rows.append((i, f"{own}\n{' '.join(line)}"))
+    variants = spark.createDataFrame([(1, i, text.split("\n")[1].split()) for i, text in rows], "leaf bigint, line bigint, tokens array<string>")
+    sums = variants.select("tokens", _sums(F.col("tokens")).alias("sums")).first()
+    assert [s["length"] for s in sums["sums"]] == [0, *itertools.accumulate(map(len, sums["tokens"]))]
+    held = variants.selectExpr("line", "line as doc")
+    assert {tuple(r) for r in _families(variants, held, 10).collect()} == {(i, 0) for i in range(12)}
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(r["n_dropped"] for r in got) == [0] + [1] * 11
+
+
 def test_long_passages_recur_from_the_second_document_on(spark):
     rng = random.Random(12)
     passage, short = " ".join(prose(rng, 55)), "See also below"
