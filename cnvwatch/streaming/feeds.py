@@ -37,9 +37,13 @@ BODIES_SCHEMA = ("file_path string, landed_at timestamp, content string, issues
 CALLS_SCHEMA = "file_path string, landed_at timestamp, stretch bigint, calls binary"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 64) -> DataFrame:
-    """The feed `table` as a stream of the Parquet files `{table}.parquet`, `{table}.parquet/*` or `{table}/*`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+def feed_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The feed `table` as a stream of the Parquet files `{table}.parquet`, `{table}.parquet/*` or `{table}/*`.
+
+    All files that are new make one batch. Each batch rewrites the buckets it
+    touches, mostly all, so many batches would write the table many times.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     src = source_dir.rstrip("/")
     for folder in (f"{src}/{table}", f"{src}/{table}.parquet"):
         if is_folder(spark, folder):
