@@ -34,3 +34,13 @@ def test_all_new_files_of_a_feed_make_one_batch(spark, scratch):
     batches = []
     feeds.finish(feeds.follow(spark, scratch, "status_files", lambda batch, epoch: batches.append(batch.count()), f"{scratch}/checkpoint"))
     assert batches == [70]
+
+
+def test_small_files_leave_a_task_together(monkeypatch):
+    schema = pa.schema([("path", pa.string()), ("text", pa.string())])
+    monkeypatch.setattr(file_tree, "ROWS", 4)
+    monkeypatch.setattr(file_tree, "TEXT", 10)
+    rows = [("a", "1"), ("b", ""), ("c", None), ("d", "2"), ("e", "x" * 12), ("f", "3")]
+    batches = list(file_tree.batched(iter(rows), schema))
+    assert [b.num_rows for b in batches] == [4, 1, 1]
+    assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == rows
