@@ -40,7 +40,7 @@ def controls_summary(spark: SparkSession, data_dir: str, prefix: str = "", root:
     r = QcReport.load(spark, data_dir, prefix, root)
     controls = r.samples.where("is_control").drop("is_control")
     folders = catalog.folder_contents(r.archive, controls, r.naming)
-    return cnv.cnv_sample_table(folders, r.archive, r.naming)
+    return cnv.cnv_sample_table(folders, r.archive)
 
 
 def read_qc_status(spark: SparkSession, data_dir: str, prefix: str = "", root: str = DEFAULT_ROOT) -> DataFrame:

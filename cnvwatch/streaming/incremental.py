@@ -104,7 +104,7 @@ def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, Data
     folders = report.sample_files
     if version:
         folders = folders.join(touched_folders(batch), "sample_dir", "left_semi")
-    fresh = cnv.cnv_sample_table(folders, report.archive, report.naming, with_landed=True,
+    fresh = cnv.cnv_sample_table(folders, report.archive, with_landed=True,
                                  bed_counts=report.bed_counts).drop("sample_dir")
     table.merge(materialize(fresh), version, lambda stored, new: stored.join(new, SAMPLE_KEY, "left_anti").unionByName(new))
     state.mark_applied(batch_id)

@@ -44,3 +44,9 @@ def test_small_files_leave_a_task_together(monkeypatch):
     batches = list(file_tree.batched(iter(rows), schema))
     assert [b.num_rows for b in batches] == [4, 1, 1]
     assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == rows
+
+
+def test_calls_are_counted_in_one_pass_over_the_lines(spark):
+    counts = cnv.call_counts_by_file(_archive(spark).bed_lines)
+    assert "Join" not in _plan(counts)
+    assert sorted(r["cnv_calls"] for r in counts.collect()) == [3, 4, 5]
