@@ -50,3 +50,15 @@ def test_calls_are_counted_in_one_pass_over_the_lines(spark):
     counts = cnv.call_counts_by_file(_archive(spark).bed_lines)
     assert "Join" not in _plan(counts)
     assert sorted(r["cnv_calls"] for r in counts.collect()) == [3, 4, 5]
+
+
+def test_repeated_bed_lines_are_removed_where_the_join_put_them(spark):
+    archive = _archive(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = landing.current_bed_lines(archive.bed_lines.union(archive.bed_lines))
+        assert "Exchange" not in _plan(lines).split("SortMergeJoin")[0]
+        assert lines.count() == archive.bed_lines.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
