@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnvwatch.config import DEFAULT_NAMING, NamingRules
+from cnvwatch.session import materialize
 
 # Coverage metrics every record has after the run-level zero fill.
 FEATURES = ("specificity", "mean_qs", "perfect_index", "q30", "x10", "x20", "x50", "mean_coverage")
@@ -62,5 +63,6 @@ def score_samples(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def cnv_failure_predictor(cnv_samples: DataFrame, graded: DataFrame) -> DataFrame:
     """Train on the training split, then score every row: held-out ones and new samples without a status, too."""
-    rows = training_rows(cnv_samples, graded)
+    # Scaling, training and scoring each read the rows; they are joined and written once.
+    rows = materialize(training_rows(cnv_samples, graded))
     return score_samples(train_failure_model(rows), rows)

@@ -62,3 +62,14 @@ def test_repeated_bed_lines_are_removed_where_the_join_put_them(spark):
         assert lines.count() == archive.bed_lines.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_failure_model_scores_rows_that_were_joined_once(spark):
+    key = "platform string, panel string, run_id string"
+    samples = [("Nextseq", "Exome", "R", f"S{i}", "PASS" if i % 3 else "FAIL") for i in range(60)]
+    graded = [("Nextseq", "Exome", "R", f"S{i}", *[float(i % 3 + j) for j in range(8)]) for i in range(60)]
+    features = ", ".join(f"{name} double" for name in predictor.FEATURES)
+    scored = predictor.cnv_failure_predictor(
+        spark.createDataFrame(samples, f"{key}, sample string, cnv_qc string"), spark.createDataFrame(graded, f"{key}, sample_key string, {features}"))
+    assert "Join" not in _plan(scored)
+    assert all(r["predicted_fail"] == (r["cnv_qc"] == "FAIL") for r in scored.collect())
