@@ -104,8 +104,7 @@ def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, Data
     folders = report.sample_files
     if version:
         folders = folders.join(touched_folders(batch), "sample_dir", "left_semi")
-    fresh = cnv.cnv_sample_table(folders, report.archive, with_landed=True,
-                                 bed_counts=report.bed_counts).drop("sample_dir")
+    fresh = cnv.cnv_sample_table(folders, report.archive, with_landed=True, bed_counts=report.bed_counts).drop("sample_dir")
     table.merge(materialize(fresh), version, lambda stored, new: stored.join(new, SAMPLE_KEY, "left_anti").unionByName(new))
     state.mark_applied(batch_id)
     return table.read()
@@ -126,20 +125,24 @@ def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, D
         return table.read()
     version = table.next_version()
     cohort_sample = ["platform", "panel", F.col("sample_key").alias("sample")]
-    known = QcReport(state.archive(base, version)).graded_coverage
+    before = QcReport(state.archive(base, version))
+    known = before.graded_coverage if version and "coverage_files" in batch else None
     state.merge(batch, version)
     report = QcReport(state.archive(base), bed_counts=state.calls.current())
+    # The listing is the same before and after.
+    report.sample_files = before.sample_files
+    graded = report.graded_coverage
     folders = report.sample_files
     touched = folders.join(touched_folders(batch), "sample_dir", "left_semi")
     runs = touched.select(*RUN_KEY).distinct()
-    if "coverage_files" in batch:
-        named = known.unionByName(report.graded_coverage).join(runs, RUN_KEY, "left_semi").select(*cohort_sample)
+    if known is not None:
+        named = known.unionByName(graded).join(runs, RUN_KEY, "left_semi").select(*cohort_sample)
         runs = runs.unionByName(folders.join(named, ["platform", "panel", "sample"], "left_semi").select(*RUN_KEY)).distinct()
     if not version:
         runs = folders.select(*RUN_KEY).distinct()
     runs = materialize(runs)
     cnv_rows = report.cnv_samples.join(runs, RUN_KEY, "left_semi")
-    fresh = run_stats(clinical_samples(sample_report(cnv_rows, report.graded_coverage), report.naming), report.naming)
+    fresh = run_stats(clinical_samples(sample_report(cnv_rows, graded), report.naming), report.naming)
     # A run that no longer has clinical samples comes without statistics, and leaves the table.
     changed = materialize(runs.join(fresh.select(*RUN_STATS_COLUMNS).withColumn("found", F.lit(True)), RUN_KEY, "left"))
     table.merge(changed, version, lambda stored, new: stored.join(new, RUN_KEY, "left_anti").unionByName(new.where("found").drop("found")))

@@ -73,3 +73,13 @@ def test_failure_model_scores_rows_that_were_joined_once(spark):
         spark.createDataFrame(samples, f"{key}, sample string, cnv_qc string"), spark.createDataFrame(graded, f"{key}, sample_key string, {features}"))
     assert "Join" not in _plan(scored)
     assert all(r["predicted_fail"] == (r["cnv_qc"] == "FAIL") for r in scored.collect())
+
+
+def test_a_batch_searches_the_listing_once(spark, scratch, monkeypatch):
+    searched = []
+    contents = catalog.folder_contents
+    monkeypatch.setattr(catalog, "folder_contents", lambda *a, **k: searched.append(1) or contents(*a, **k))
+    archive = _archive(spark)
+    stats = incremental.incremental_run_stats(spark, archive, incremental.split_feeds(archive, 1)[0], scratch)
+    assert len(searched) == 1
+    assert [r["num_samples"] for r in stats.collect()] == [3]
