@@ -83,3 +83,8 @@ def test_a_batch_searches_the_listing_once(spark, scratch, monkeypatch):
     stats = incremental.incremental_run_stats(spark, archive, incremental.split_feeds(archive, 1)[0], scratch)
     assert len(searched) == 1
     assert [r["num_samples"] for r in stats.collect()] == [3]
+def test_run_statistics_are_not_computed_again_after_a_report_is_written(spark, scratch):
+    report = QcReport(_archive(spark))
+    sinks.write_report(report, scratch)
+    assert "Join" not in _plan(report.run_stats_clinical)
+    assert [r["num_samples"] for r in report.run_stats_clinical.collect()] == [3]
