@@ -13,9 +13,11 @@ in it. The others choose new leaders, more in each round and from the smallest
 classes first, who are compared with the texts of other classes. A bucket is done
 when all that are left in it are of one class, so no link between two classes is
 missed in any bucket.
-Texts of large buckets carry a bitmap of their shingles. Each bit in which two
-of them differ proves a shingle that only one has, so pairs with too many such
-bits are left out before their texts are fetched, and no similar pair is. They
+Texts of large buckets carry a bitmap, each bit of which tells whether an odd
+number of their shingles falls on it. Shingles that two texts share cancel out,
+however many they are, and each bit in which the texts differ proves a shingle
+that only one has. So pairs with too many such bits are left out before their
+texts are fetched, and no similar pair is. They
 also carry their large buckets, so that a pair is taken from the first that it
 shares and not from each.
 """
@@ -67,9 +69,8 @@ def labelled_shingles(text: bytes | None) -> np.ndarray:
 def sketch(text: bytes | None) -> tuple[int, list[int], list[int]]:
     """The number of shingles, a bucket for each hash function (none for a text without words) and the bitmap."""
     shingles = labelled_shingles(text)
-    bits = np.zeros(64 * BITMAP, bool)
-    bits[shingles % np.uint64(len(bits))] = True
-    bitmap = np.packbits(bits).view("int64").tolist()
+    places = (shingles % np.uint64(64 * BITMAP)).astype("int64")
+    bitmap = np.packbits(np.bincount(places, minlength=64 * BITMAP) % 2).view("int64").tolist()
     if not len(shingles):
         return 0, [], bitmap
     taken = min(TAKEN, len(shingles))

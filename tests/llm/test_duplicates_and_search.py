@@ -82,6 +82,13 @@ def test_bitmaps_never_rule_out_similar_texts():
     assert similar > 100
 
 
+def test_bitmaps_tell_texts_apart_that_end_in_the_same_long_refrain():
+    rng = random.Random(8)
+    (n, _, left), (m, _, right) = (sketch(" ".join(prose(rng, 150) + ["fa", "la"] * 280).encode()) for _ in range(2))
+    differing = sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(left, right, strict=True))
+    assert differing > (n + m) * (1 - SIMILAR) / (1 + SIMILAR)
+
+
 def test_alignment_counts_runs_kept_in_order():
     words = prose(random.Random(2), 100)
     text = " ".join(words).encode()
