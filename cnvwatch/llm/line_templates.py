@@ -53,9 +53,13 @@ def _has_template(line: Column) -> Column:
     return letters >= F.greatest(F.lit(LEAST_LETTERS), LETTERS_PER_NUMBER * F.regexp_count(line, F.lit(NUMBER)))
 
 
-def _tokenized_lines(texts: DataFrame) -> DataFrame:
-    """(`doc`, `line_no`, `size`, `long`, `leaf`, `line`, `tokens`) for every line that isn't blank; `line` is a hash of its tokens."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
+def _lines(texts: DataFrame) -> DataFrame:
+    """(`doc`, `line_no`, `content`) for every line that isn't blank."""
+    return texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content")).where(r"content rlike '\\S'")
+
+
+def _tokenized(lines: DataFrame) -> DataFrame:
+    """(`doc`, `line_no`, `size`, `long`, `leaf`, `line`, `tokens`) for lines with their `content`; `line` is a hash of the tokens."""
     # Most lines hold no digits, and need none of the slower patterns.
     lines = lines.withColumn("digits", F.col("content").rlike("[0-9]"))
     lines = lines.withColumn("general", F.when(F.col("digits"), _has_template(F.col("content"))).otherwise(True))
@@ -116,6 +120,18 @@ def _families(variants: DataFrame, held: DataFrame, least_docs: int) -> DataFram
     return best.join(keepers, "pattern").select("line", "keeper")
 
 
+def _variants(texts: DataFrame, lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """(`leaf`, `line`, `common`, `tokens`) once for each different line of the leaves (`leaf`, `common`).
+
+    Few lines are in such leaves, so tokens are made again from one place of each and not kept for all lines.
+    """
+    places = lines.join(broadcast_if_small(leaves), "leaf", "left_semi").groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("at"))
+    places = written(places.select("at.*"))
+    holders = texts.join(broadcast_if_small(places.select("doc").distinct()), "doc", "left_semi")
+    found = _lines(holders).join(broadcast_if_small(places), ["doc", "line_no"], "left_semi")
+    return _tokenized(found).join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"])
+
+
 def _repeated_passages(texts: DataFrame, lines: DataFrame, few: DataFrame) -> DataFrame:
     """(`line`, `doc`) of the long ones among a few documents' lines (`line`, `keeper`), where `doc` is no near copy of the keeper."""
     held = lines.where("long").select("line", "doc").join(few, "line").where("doc != keeper").distinct()
@@ -145,7 +161,7 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
 
     Texts that the table repeats come back as often.
     """
-    lines = written(_tokenized_lines(texts))
+    lines = written(_tokenized(_lines(texts)).drop("tokens"))
     held = lines.select("leaf", "line", "doc").distinct()
     counted = written(held.groupBy("leaf", "line").agg(F.count("*").alias("docs"), F.min("doc").alias("keeper")))
     # Ranks differ between lines, so that every attempt of a task finds the same one.
@@ -155,7 +171,7 @@ def recurring_lines(texts: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame
     )
     leaves = written(leaves.where(f"docs >= {least_docs} and variants > 1").select("leaf", "common"))
 
-    variants = written(lines.join(broadcast_if_small(leaves), "leaf").select("leaf", "line", "common", "tokens").dropDuplicates(["line"]))
+    variants = written(_variants(texts, lines, leaves))
     common = variants.where("line = common").select("leaf", F.col("tokens").alias("template"))
     same = F.filter(F.zip_with("tokens", "template", lambda a, b: F.when(a == b, a)), lambda token: token.isNotNull())
     agree = (F.size(same) >= ALIKE * F.size("tokens")) & (F.length(F.array_join(same, "")) >= ALIKE_TEXT * F.length(F.array_join("tokens", "")))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cnvwatch.llm import batches
 from cnvwatch.llm.line_templates import _families, _sums, drop_recurring_lines
 from cnvwatch.llm.near_duplicates import SIMILAR, aligned_similarity, indexed, near_duplicate_classes, sketch, without_near_copies
 from cnvwatch.llm.vector_search import nearest_vectors
@@ -112,6 +113,17 @@ def test_recurring_templates_are_dropped_but_for_one_document(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_search_for_recurring_lines_keeps_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, "\n".join([" ".join(prose(rng, 2000)), f"Posted by guest on day {i} of the year"])) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(batches, "shared_root", lambda spark: f"{tmp_path}/kept")
+    assert drop_recurring_lines(docs).agg(F.sum("n_dropped")).first()[0] == 99
+    texts, kept = (sum(f.stat().st_size for f in (tmp_path / name).rglob("*.parquet")) for name in ("docs", "kept"))
+    assert kept < texts / 2
+
+
 def test_lines_that_differ_in_more_than_numbers_stay(spark):
     rng = random.Random(11)
     signs = [chr(c) for c in range(0x4E00, 0x4F00)]
