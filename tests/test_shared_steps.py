@@ -46,6 +46,20 @@ def test_small_files_leave_a_task_together(monkeypatch):
     assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == rows
 
 
+def test_a_report_for_a_prefix_leaves_out_files_of_other_runs(spark):
+    build = ArchiveBuilder()
+    for run in ("220501_A", "220601_B"):
+        folder = build.sample_dir("Nextseq", "Exome", run, "Sample_220501")
+        build.deliver("status", f"{folder}/220501.cnv.qc", status_body("PASS"))
+        build.deliver("bed", f"{folder}/220501.cnv.bed", bed_body(3))
+    archive = build.archive(spark)
+    found = QcReport(archive, prefix="2205").archive
+    for table, path in ((found.status_files, "file_path"), (found.bed_lines, "file_path"), (found.tree, "entry_path")):
+        paths = [r[path] for r in table.select(path).collect()]
+        assert paths and all("/220501_A" in p for p in paths)
+    assert QcReport(archive).archive.status_files.count() == 2
+
+
 def test_calls_are_counted_in_one_pass_over_the_lines(spark):
     counts = cnv.call_counts_by_file(_archive(spark).bed_lines)
     assert "Join" not in _plan(counts)
