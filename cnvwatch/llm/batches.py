@@ -17,6 +17,28 @@ from cnvwatch.session import shared_root
 AT_ONCE = 500
 
 
+_kept: dict[tuple, object] = {}
+_asked_for: set[tuple] = set()
+
+
+def kept_by_worker(make: Callable, *args):
+    """`make(*args)`, such as search tables, which a worker keeps as long as its next tasks ask for it too."""
+    key = (make, *args)
+    if key not in _kept:
+        _kept[key] = make(*args)
+    _asked_for.add(key)
+    return _kept[key]
+
+
+def started(start: Callable[[], Callable]) -> Callable:
+    """What `start` returns. Workers outlive jobs, so what earlier tasks kept goes unless it is asked for again."""
+    _asked_for.clear()
+    apply = start()
+    for key in _kept.keys() - _asked_for:
+        del _kept[key]
+    return apply
+
+
 def values_of(column: pa.Array) -> list:
     """The column's values as Python objects; lists of numbers come as numpy arrays, with NaN for null floats."""
     if not pa.types.is_list(column.type) or column.type.value_type not in (pa.int32(), pa.int64(), pa.float32(), pa.float64()):
@@ -39,25 +61,27 @@ def map_columns(
     values for each of `columns` (None for null) and returns as many tuples.
     `results` names the tuple's members with their Spark and Arrow types. With
     `as_bytes`, strings arrive as UTF-8 bytes. Tasks hold one Arrow batch at a time,
-    and Python objects for AT_ONCE of its rows.
+    and Python objects for AT_ONCE of its rows. A column that is both kept and used is
+    in the batch once.
     """
     names = list(results)
     types = [kind for _, kind in results.values()]
+    sent = [*keep, *[c for c in columns if c not in keep]]
+    places = [sent.index(c) for c in columns]
 
     def run(batches):
-        apply = start()
+        apply = started(start)
         for batch in batches:
             for at in range(0, batch.num_rows, AT_ONCE):
                 rows = batch.slice(at, AT_ONCE)
-                values = rows.columns[len(keep) :]
+                values = [rows.column(place) for place in places]
                 if as_bytes:
                     values = [v.cast(pa.binary()) if pa.types.is_string(v.type) else v for v in values]
                 found = apply(*map(values_of, values))
                 made = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)]
                 yield pa.RecordBatch.from_arrays([*rows.columns[: len(keep)], *made], keep + names)
 
-    inputs = [F.col(f"`{c}`").alias(f"__input{i}") for i, c in enumerate(columns)]
-    chosen = df.select(*[F.col(f"`{c}`") for c in keep], *inputs)
+    chosen = df.select(*[F.col(f"`{c}`") for c in sent])
     made = [StructField(name, DataType.fromDDL(kind)) for name, (kind, _) in results.items()]
     return chosen.mapInArrow(run, StructType(chosen.schema.fields[: len(keep)] + made))
 

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cnvwatch.llm.batches import map_columns, written
+from cnvwatch.llm.batches import kept_by_worker, map_columns, written
 from cnvwatch.llm.words import words
 
 
@@ -53,12 +52,8 @@ class WindowTables:
             end += 1
 
 
-@lru_cache(maxsize=1)
 def window_tables(items: tuple[tuple[str | None, bytes | None], ...], window: int) -> list[WindowTables]:
-    """Tables for the items' windows, by length: an item shorter than a window is one of its own length.
-
-    A worker keeps the last ones for its next tasks.
-    """
+    """Tables for the items' windows, by length: an item shorter than a window is one of its own length."""
     tables: dict[int, WindowTables] = {}
     for item, text in items:
         found = words(text)
@@ -116,8 +111,13 @@ def find_test_passages(
     context = docs.sparkSession.sparkContext
     chosen = tests.select(F.col(f"`{item}`").cast("string"), F.col(f"`{text}`")).where(F.col(f"`{text}`").isNotNull())
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    # Texts are most of the rows, so they travel once: back from a pass only if they are kept or another pass follows.
+    source, further = (text, []) if text in keep else ("__text", ["__text"])
     found = docs.select(
-        *[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("__text"), none.alias("hits"), F.array().cast("array<string>").alias("items")
+        *[F.col(f"`{c}`") for c in keep],
+        *[F.col(f"`{text}`").alias(c) for c in further],
+        none.alias("hits"),
+        F.array().cast("array<string>").alias("items"),
     )
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     results = {
@@ -125,14 +125,14 @@ def find_test_passages(
         "hits": ("array<struct<start:bigint,end:bigint>>", pa.list_(run)),
         "items": ("array<string>", pa.list_(pa.string())),
     }
-    for number, block in enumerate(_blocks(chosen, block_chars)):
-        if number:
-            # One pass ends before the next begins, or the tables of all would be in memory at the same time.
-            found = written(found)
+    blocks = _blocks(chosen, block_chars)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
         shared = context.broadcast(block)
 
         def start(shared=shared):
-            tables = window_tables(shared.value, window)
+            tables = kept_by_worker(window_tables, shared.value, window)
 
             def search(text, hits, items):
                 found = words(text)
@@ -146,5 +146,10 @@ def find_test_passages(
 
             return lambda *columns: list(map(search, *columns))
 
-        found = map_columns(found, ["__text", "hits", "items"], [*keep, "__text"], results, start, as_bytes=True)
-    return found.drop("__text")
+        kept = [*keep] if following is None else [*keep, *further]
+        found = map_columns(found, [source, "hits", "items"], kept, results, start, as_bytes=True)
+        if following is not None:
+            # One pass ends before the next begins, or the tables of all would be in memory at the same time.
+            found = written(found)
+        block = following
+    return found

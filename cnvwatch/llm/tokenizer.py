@@ -15,14 +15,13 @@ import json
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from cnvwatch.llm.batches import map_columns
+from cnvwatch.llm.batches import kept_by_worker, map_columns
 
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -134,12 +133,6 @@ class BytePairTokenizer:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def tokenizer_of(content: str) -> BytePairTokenizer:
-    """One tokenizer for a worker's tasks, which share what it remembers."""
-    return BytePairTokenizer(content)
-
-
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file; by default the byte-level vocabulary in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -156,7 +149,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def start():
-        tokens = tokenizer_of(content.value)
+        tokens = kept_by_worker(BytePairTokenizer, content.value)
 
         def encode(text: str | None) -> tuple:
             ids = tokens.encode(text or "")
@@ -173,7 +166,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None, ids: str = "
     content = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def start():
-        tokens = tokenizer_of(content.value)
+        tokens = kept_by_worker(BytePairTokenizer, content.value)
         return lambda rows: [(tokens.decode([] if r is None else r.tolist()),) for r in rows]
 
     return map_columns(encoded, [ids], list(keep), {"text": ("string", pa.string())}, start)

@@ -21,22 +21,26 @@ from cnvwatch.session import shared_root
 
 
 def as_rows(docs: DataFrame) -> DataFrame:
-    """The text of every document beside its whole row, whose columns can't clash with those of a result."""
-    return docs.select("text", F.struct("*").alias("row"))
+    """The text of every document beside its other columns in one, so that they can't clash with those of a result."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def from_rows(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Such rows with the columns of `docs` again."""
+    return rows.select("text", "row.*").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
     model = train_language_model(docs)
-    return identify_language(as_rows(docs), model, keep=("row",)).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return from_rows(identify_language(as_rows(docs), model, keep=("text", "row")).where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without boilerplate lines; those that held nothing else go."""
-    others = F.struct(*[c for c in docs.columns if c != "text"])
-    cleaned = drop_recurring_lines(docs.select("text", others.alias("row"))).where(r"n_dropped = 0 or text rlike '\\S'")
+    cleaned = drop_recurring_lines(as_rows(docs)).where(r"n_dropped = 0 or text rlike '\\S'")
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return cleaned.select("text", F.col("row").withField("n_chars", n_chars).alias("row")).select("text", "row.*").select(docs.columns)
+    return from_rows(cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars)), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     tests = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_test_passages(as_rows(docs), tests, keep=("row",)).where("size(hits) = 0").select("row.*")
+    return from_rows(find_test_passages(as_rows(docs), tests, keep=("text", "row")).where("size(hits) = 0"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

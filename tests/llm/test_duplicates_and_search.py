@@ -229,6 +229,34 @@ def test_pipeline_drops_copies_passages_and_letterless_texts(spark, scratch):
         assert kept.columns == docs.columns and all(r["score"] == r["n_dropped"] == r["hits"] == r["doc_id"] for r in kept.collect())
 
 
+def test_texts_are_sent_to_python_once(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(["one two three", "four five"])], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, "four five")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    sent, plain = [], type(docs).mapInArrow
+
+    def recorded(self, func, schema, *args, **kwargs):
+        back = plain(self, func, schema, *args, **kwargs)
+        sent.append((*[df.schema.simpleString().count("text:") for df in (self, back)], len(self.columns)))
+        return back
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_test_passages(spark, docs, scratch).collect()] == [0]
+    assert sent == [(1, 1, 4)]  # text, the other columns, hits and items
+    assert corpus_pipeline.keep_known_languages(spark, docs, scratch).count() == 2
+    assert sent[-1] == (1, 1, 2)
+
+
+def test_workers_keep_only_what_the_last_task_asked_for():
+    made = []
+
+    def task(name):
+        return batches.started(lambda: batches.kept_by_worker(made.append, name))
+
+    for name in "aabba":
+        task(name)
+    assert made == ["a", "b", "a"]
+
+
 def test_near_copies_stay_whole_until_one_is_left(spark):
     rng = random.Random(12)
     article = [" ".join(prose(rng, 12)) for _ in range(20)]
