Recurrent regions: know regions by their start and join calls where they lie

Symptom: recurrent_cnv_regions shuffled every call about five times after cutting the calls into chunks.
Evidence: Over 0.01 GB of tables it wrote 68 MB and read 96 MB of shuffle data. Null-safe joins with the chunk summaries could not use the windows' partitioning, and numbering the regions took a second window and join.
Fix: Group keys are never null within the job, so the one join left needs no shuffle of the calls. A region is known by its start instead of a running number.
Effect: at 1 GB of input CPU 1729 -> 1699 s, shuffle 7.35 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 53 -> 54 s, peak JVM execution memory of a task 629 -> 629 MB; at 6 GB of input CPU 9063 -> 8771 s, shuffle 43.94 -> 30.47 GB, spill 0.95 -> 1.01 GB, read 5.86 -> 5.86 GB, longest task 69 -> 69 s, peak JVM execution memory of a task 1585 -> 1585 MB; with hot keys, at 1 GB of input CPU 1983 -> 1749 s, shuffle 7.35 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 61 -> 55 s, peak JVM execution memory of a task 629 -> 629 MB.

@@ -6,7 +6,8 @@ whole (cohort, chromosome, type) group would run that scan in one task, and
 one group, or one place in it, may hold a large share of all calls. So the scan is split in two
 levels: calls are cut into chunks of successive starts with about as many calls
 each, each chunk is scanned on its own, and the chunks are stitched together by a
-second, tiny scan over per-chunk summaries (largest end, regions opened).
+second, tiny scan over per-chunk summaries (largest end, last region opened).
+A region is known by its start, so no call has to be numbered.
 """
 
 from __future__ import annotations
@@ -28,52 +29,36 @@ def recurrent_cnv_regions(calls: DataFrame, chunks: int | None = None) -> DataFr
     each time.
     """
     kept = calls.where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("start") < F.col("end")))
-    kept = kept.select(
-        "platform", "panel", strip_chr(F.col("chromosome"), any_case=True).alias("chrom"), "type",
-        "run_id", "sample", "line_no", "start", "end",
-    )
-    order = ["start", "end", "run_id", "sample", "line_no"]
-    kept = cut_by_data(kept, GROUP, order, chunks).withColumnRenamed("range_no", "chunk")
-    in_chunk = Window.partitionBy(*GROUP, "chunk").orderBy(*order)
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    # Largest end of the earlier calls of the same chunk.
-    local = kept.withColumn("local_prev_end", F.max("end").over(before))
+    kept = kept.withColumn("chrom", strip_chr(F.col("chromosome"), any_case=True))
+    # Rows without a chromosome or type form a group too. With a key that is never null, the
+    # join below finds the calls where the windows have put them.
+    keys = [F.coalesce(F.concat(F.lit("="), F.col(k)), F.lit("")).alias(k) for k in GROUP]
+    kept = kept.select(*keys, "run_id", "sample", "line_no", "start", "end")
+    cut = cut_by_data(kept, GROUP, ["start", "end", "run_id", "sample", "line_no"], chunks).withColumnRenamed("range_no", "chunk")
 
-    # Chunk summaries, then the largest end of all earlier chunks of the group.
-    summaries = kept.groupBy(*GROUP, "chunk").agg(F.max("end").alias("chunk_end"))
-    chunk_order = Window.partitionBy(*GROUP).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summaries.withColumn("carry_end", F.max("chunk_end").over(chunk_order)).select(*GROUP, "chunk", "carry_end")
+    # Each call with the start of its region, as far as the calls of its chunk tell.
+    in_chunk = Window.partitionBy(*GROUP, "chunk").orderBy("start")
+    earlier_end = F.max("end").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    scanned = cut.select(*GROUP, "chunk", "run_id", "sample", "start", "end", earlier_end.alias("earlier_end"))
+    opened = F.when(_opens("start", "earlier_end"), F.col("start"))
+    local = scanned.withColumn("local_start", F.max(opened).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
 
-    # Null-safe keys: chrom and type may be NULL and still form a group.
-    scanned = _join_null_safe(local, carry, [*GROUP, "chunk"])
-    prev_end = F.greatest(F.col("local_prev_end"), F.col("carry_end"))
-    opened = scanned.withColumn(
-        "opens", F.when(prev_end.isNull() | (F.col("start") >= prev_end), 1).otherwise(0)
-    )
+    # What earlier chunks of the group hand on: their largest end, and the start of the last region they open.
+    earlier = Window.partitionBy(*GROUP).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = local.groupBy(*GROUP, "chunk").agg(F.max("end").alias("chunk_end"), F.max("local_start").alias("last_start"))
+    carried = summaries.withColumn("carry_end", F.max("chunk_end").over(earlier))
+    last_opened = F.when(_opens("last_start", "carry_end"), F.col("last_start"))
+    carried = carried.select(*GROUP, "chunk", "carry_end", F.max(last_opened).over(earlier).alias("carry_start"))
 
-    # Region number = regions opened in earlier chunks + regions opened so far in this chunk.
-    opened_per_chunk = opened.groupBy(*GROUP, "chunk").agg(F.sum("opens").alias("chunk_opens"))
-    offsets = opened_per_chunk.withColumn(
-        "offset",
-        F.coalesce(F.sum("chunk_opens").over(chunk_order), F.lit(0)),
-    ).select(*GROUP, "chunk", "offset")
-    running = Window.partitionBy(*GROUP, "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = _join_null_safe(opened.withColumn("local_region", F.sum("opens").over(running)), offsets,
-                               [*GROUP, "chunk"])
-    regions = numbered.withColumn("region", F.col("offset") + F.col("local_region"))
-    return regions.groupBy(*GROUP, "region").agg(
-        F.min("start").alias("region_start"),
+    region_start = F.when(_opens("local_start", "carry_end"), F.col("local_start")).otherwise(F.col("carry_start"))
+    regions = local.join(carried, [*GROUP, "chunk"]).groupBy(*GROUP, region_start.alias("region_start")).agg(
         F.max("end").alias("region_end"),
         F.count(F.lit(1)).alias("num_calls"),
         F.count_distinct("run_id", "sample").alias("num_samples"),
-    ).drop("region")
+    )
+    return regions.withColumns({k: F.when(F.col(k) != "", F.substring(k, 2, 1 << 30)) for k in GROUP})
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on `keys` where NULL equals NULL."""
-    r = right.select(*[F.col(k).alias("r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r["r_" + k])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*["r_" + k for k in keys])
+def _opens(start: str, earlier_end: str) -> F.Column:
+    """Whether a call that starts here opens a region: no earlier call reaches beyond its start."""
+    return F.col(earlier_end).isNull() | (F.col(start) >= F.col(earlier_end))

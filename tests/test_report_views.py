@@ -177,6 +177,24 @@ def test_regions_equal_merging_calls_one_by_one(spark, chunks):
     assert sorted((str(r["type"]), r["region_start"], r["region_end"], r["num_calls"], r["num_samples"]) for r in got) == sorted(want)
 
 
+def test_regions_join_calls_where_the_scan_has_put_them(spark):
+    call = "platform string, panel string, run_id string, sample string, line_no bigint, chromosome string, start bigint, end bigint, type string"
+    twice = [("P", "A", "r", "s1", 1, "chr1", 10, 20, "DEL")] * 2
+    odd = [(None, "A", "r", "s1", 1, None, 10, 20, ""), (None, "A", "r", None, 2, None, 15, 30, ""), (None, "A", "r", "s2", 3, None, 40, None, ""), ("P", "A", "r", "s1", 4, "", 10, 20, None)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        regions = recurrent_cnv_regions(spark.createDataFrame(twice + odd, call), 3)
+        # Calls are dealt by chunk for the scan and for its summaries, and by region for the result.
+        plan = regions._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 6
+        assert sorted(map(tuple, regions.collect()), key=str) == [
+            ("P", "A", "", None, 10, 20, 1, 1), ("P", "A", "1", "DEL", 10, 20, 2, 1), (None, "A", None, "", 10, 30, 2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert recurrent_cnv_regions(spark.createDataFrame([], call)).count() == 0
+
+
 def test_correlations_use_the_rows_where_both_values_are_present(spark):
     rng = random.Random(9)
     xs, ys = ("x10", "x20", "x50"), ("noise", "calls")
