Run statistics by batches: read deliveries twice, search the listing once

Symptom: incremental_run_stats read each batch of deliveries up to five times, searched the same listing for every batch and parsed all stored coverage files twice.
Evidence: Over 0.01 GB of tables, three batches read 3,026,182 rows; over 0.11 GB, 30,405,424.
Fix: One pass over a batch notes its files and their checksums, which tell which batch it is and what it touches; a second pass merges it. Batches share one search of the listing. Of the coverage files as they were before, only those delivered again are parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2892 -> 2183 s, shuffle 5.26 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 7.87 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 11102 -> 7308 s, shuffle 31.10 -> 30.05 GB, spill 4.00 -> 4.37 GB, read 50.69 -> 47.29 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1829 -> 1829 MB; with hot keys, at 1 GB of input CPU 2812 -> 2192 s, shuffle 5.26 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 7.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -69,7 +69,8 @@ def incremental_run_stats(spark: SparkSession, data_dir: str, batches: int = 3,
     """Clinical run statistics maintained by applying the feeds in `batches` batches."""
     base = Archive.load(spark, data_dir, root)
     state = job_dir(spark, "incremental_run_stats", data_dir, str(batches))
+    listed = incremental.ListedFolders(base)
     table = None
     for batch in incremental.split_feeds(base, batches):
-        table = incremental.incremental_run_stats(spark, base, batch, state)
+        table = incremental.incremental_run_stats(spark, base, batch, state, listed)
     return table

@@ -60,9 +60,15 @@ class BucketedTable:
         # Folder names below the base path would add columns of their own.
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(none.columns)
 
-    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Write `combine(stored, batch)` as a version, where `stored` are the rows of the buckets that the batch touches."""
-        touched = [row["bucket"] for row in batch.select(self.bucket.alias("bucket")).distinct().collect()]
+    def merge(
+        self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame], keys: DataFrame | None = None,
+    ) -> None:
+        """Write `combine(stored, batch)` as a version, where `stored` are the rows of the buckets that the batch touches.
+
+        `keys`, a table of the batch's keys, spares reading the batch to find these buckets.
+        """
+        keyed = batch if keys is None else keys
+        touched = [row["bucket"] for row in keyed.select(self.bucket.alias("bucket")).distinct().collect()]
         if version % WHOLE_EVERY == WHOLE_EVERY - 1:
             touched = list(range(self.buckets))
         merged = combine(self.read(version, touched), batch).withColumn("bucket", self.bucket)

@@ -108,8 +108,9 @@ class CallCounts:
         new = lines.withColumns({"stretch": F.bitmap_bucket_number("line_no"), "call": call}).groupBy(*stretch).agg(F.bitmap_construct_agg("call").alias("calls"))
         return stored.unionByName(new).groupBy(*stretch).agg(F.bitmap_or_agg("calls").alias("calls"))
 
-    def merge(self, lines: DataFrame, version: int) -> None:
-        self.table.merge(lines, version, self._combine)
+    def merge(self, lines: DataFrame, version: int, files: DataFrame | None = None) -> None:
+        """Merge BED lines; `files`, a table of their files, is as `keys` in `BucketedTable.merge`."""
+        self.table.merge(lines, version, self._combine, files)
 
     def current(self) -> DataFrame:
         """(`file_path`, `landed_at`, `cnv_calls`) of each file's current delivery."""

@@ -13,16 +13,18 @@ are logged, so a restart skips what was done and nothing else.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnvwatch.functions.text import parent_dir
 from cnvwatch.operators import cnv
+from cnvwatch.operators.coverage import graded_coverage, normalize_coverage_sample, read_coverage
 from cnvwatch.operators.report import clinical_samples, sample_report
 from cnvwatch.operators.rollups import RUN_STATS_COLUMNS, run_stats
 from cnvwatch.plans.report import QcReport
-from cnvwatch.session import list_names, materialize
+from cnvwatch.session import list_names, materialize, spread
 from cnvwatch.sources.archive import BODY_FEED_SCHEMA, Archive
 from cnvwatch.sources.landing import current_bodies
 from cnvwatch.streaming.buckets import BucketedTable
@@ -55,35 +57,60 @@ class DeliveryState:
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
             f"{self.dir}/applied/batch={batch_id}")
 
-    def merge(self, batch: dict[str, DataFrame], version: int) -> None:
+    def merge(self, batch: dict[str, DataFrame], files: dict[str, DataFrame], version: int) -> None:
+        """Merge the deliveries of a batch, whose `delivered_files` are given."""
         for table in BODY_FEEDS:
             if table in batch:
                 new = batch[table].select("file_path", "landed_at", "content")
-                self.bodies[table].merge(new, version, lambda stored, more: current_bodies(stored.unionByName(more)))
+                self.bodies[table].merge(new, version, lambda stored, more: current_bodies(stored.unionByName(more)), files[table])
         if "bed_lines" in batch:
-            self.calls.merge(batch["bed_lines"], version)
+            self.calls.merge(batch["bed_lines"], version, files["bed_lines"])
 
-    def archive(self, base: Archive, before: int | None = None) -> Archive:
-        """`base` with its body feeds replaced by the current bodies, or by those before a version."""
-        return base.with_feeds(**{t: self.bodies[t].read(before) for t in BODY_FEEDS})
+    def archive(self, base: Archive) -> Archive:
+        """`base` with its body feeds replaced by the current bodies."""
+        return base.with_feeds(**{t: self.bodies[t].read() for t in BODY_FEEDS})
 
 
-def touched_folders(batch: dict[str, DataFrame]) -> DataFrame:
-    """Sample folders holding a file of the batch."""
+class ListedFolders:
+    """The sample folders of an archive's listing; it is searched when a batch first needs them."""
+
+    def __init__(self, base: Archive) -> None:
+        self.base = base
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """Non-control sample folders with their expected QC files, dealt to all tasks as parsing takes time, not bytes."""
+        return materialize(spread(QcReport(self.base).sample_files, "sample_dir"))
+
+
+def delivered_files(batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The files of each feed of a batch, with the number of their rows and two sums over these, whatever their order.
+
+    They tell which batch it is and what it touches, so that its rows are read only here and when they are merged.
+    """
+    files = {}
+    for table, df in batch.items():
+        body = ["line_no", "line"] if table == "bed_lines" else ["content"]
+        row = F.xxhash64("file_path", "landed_at", *body)
+        sums = [F.count("*").alias("n"), F.bit_xor(row).alias("mix"), F.sum(F.pmod(row, F.lit(1 << 31))).alias("total")]
+        files[table] = materialize(df.groupBy("file_path").agg(*sums))
+    return files
+
+
+def touched_folders(files: dict[str, DataFrame]) -> DataFrame:
+    """Sample folders holding a delivered file."""
     paths = None
-    for df in batch.values():
+    for df in files.values():
         p = df.select("file_path")
         paths = p if paths is None else paths.unionByName(p)
     return paths.select(parent_dir(F.col("file_path")).alias("sample_dir")).distinct()
 
 
-def batch_identity(batch: dict[str, DataFrame]) -> str:
-    """An id for the deliveries of a batch, whatever their order."""
+def batch_identity(files: dict[str, DataFrame]) -> str:
+    """An id for the deliveries of a batch, from its `delivered_files`."""
     parts = []
-    for table, df in sorted(batch.items()):
-        body = ["line_no", "line"] if table == "bed_lines" else ["content"]
-        row = F.xxhash64("file_path", "landed_at", *body)
-        n, mix, total = df.agg(F.count("*"), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
+    for table, df in sorted(files.items()):
+        n, mix, total = df.agg(F.coalesce(F.sum("n"), F.lit(0)), F.bit_xor("mix"), F.sum("total")).first()
         parts.append(f"{table}:{n}:{mix}:{total}")
     return hashlib.sha256(";".join(parts).encode()).hexdigest()[:32]
 
@@ -95,48 +122,54 @@ def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, Data
     """
     state = DeliveryState(spark, state_dir)
     table = BucketedTable(spark, f"{state_dir}/cnv_samples", CNV_TABLE_SCHEMA, SAMPLE_KEY)
-    batch_id = batch_identity(batch)
+    files = delivered_files(batch)
+    batch_id = batch_identity(files)
     if batch_id in state.applied():
         return table.read()
     version = table.next_version()
-    state.merge(batch, version)
+    state.merge(batch, files, version)
     report = QcReport(state.archive(base), bed_counts=state.calls.current())
     folders = report.sample_files
     if version:
-        folders = folders.join(touched_folders(batch), "sample_dir", "left_semi")
+        folders = folders.join(touched_folders(files), "sample_dir", "left_semi")
     fresh = cnv.cnv_sample_table(folders, report.archive, with_landed=True, bed_counts=report.bed_counts).drop("sample_dir")
     table.merge(materialize(fresh), version, lambda stored, new: stored.join(new, SAMPLE_KEY, "left_anti").unionByName(new))
     state.mark_applied(batch_id)
     return table.read()
 
 
-def incremental_run_stats(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
+def incremental_run_stats(
+    spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str, listed: ListedFolders | None = None,
+) -> DataFrame:
     """Apply one batch of deliveries and return the maintained clinical run statistics.
 
     Only runs touched by the batch are recomputed: runs of folders holding a
     delivered file and, as coverage pairs by sample within a cohort, every run of
     the cohort with a sample that these runs' coverage records name, before or
     after the batch. (One record can change how its whole run is filled up.)
+    `listed`, made from `base` and given with every batch, has the listing searched
+    once for all of them.
     """
     state = DeliveryState(spark, state_dir)
     table = BucketedTable(spark, f"{state_dir}/run_stats_clinical", RUN_STATS_SCHEMA, RUN_KEY, buckets=8)
-    batch_id = batch_identity(batch)
+    files = delivered_files(batch)
+    batch_id = batch_identity(files)
     if batch_id in state.applied():
         return table.read()
     version = table.next_version()
-    cohort_sample = ["platform", "panel", F.col("sample_key").alias("sample")]
-    before = QcReport(state.archive(base, version))
-    known = before.graded_coverage if version and "coverage_files" in batch else None
-    state.merge(batch, version)
+    state.merge(batch, files, version)
     report = QcReport(state.archive(base), bed_counts=state.calls.current())
-    # The listing is the same before and after.
-    report.sample_files = before.sample_files
-    graded = report.graded_coverage
-    folders = report.sample_files
-    touched = folders.join(touched_folders(batch), "sample_dir", "left_semi")
+    report.sample_files = folders = (listed or ListedFolders(base)).files
+    # Filling reads the records twice; they are parsed and written once.
+    graded = graded_coverage(materialize(report.coverage_records), report.coverage_rule, report.legacy_rule, report.naming)
+    touched = folders.join(touched_folders(files), "sample_dir", "left_semi")
     runs = touched.select(*RUN_KEY).distinct()
-    if known is not None:
-        named = known.unionByName(graded).join(runs, RUN_KEY, "left_semi").select(*cohort_sample)
+    if version and "coverage_files" in batch:
+        # Files that the batch doesn't hold have the same records before and after.
+        replaced = state.bodies["coverage_files"].read(version).join(files["coverage_files"], "file_path", "left_semi")
+        known = normalize_coverage_sample(read_coverage(folders, base.with_feeds(coverage_files=replaced)), report.naming)
+        names = [*RUN_KEY, F.col("sample_key").alias("sample")]
+        named = known.select(*names).unionByName(graded.select(*names)).join(runs, RUN_KEY, "left_semi")
         runs = runs.unionByName(folders.join(named, ["platform", "panel", "sample"], "left_semi").select(*RUN_KEY)).distinct()
     if not version:
         runs = folders.select(*RUN_KEY).distinct()

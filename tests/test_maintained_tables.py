@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import glob
+import hashlib
+
+from pyspark.sql import functions as F
 
 from cnvwatch.plans.report import QcReport
+from cnvwatch.sources.archive import BODY_FEED_SCHEMA
 from cnvwatch.sources.landing import current_bodies
 from cnvwatch.streaming.buckets import BucketedTable
-from cnvwatch.streaming.incremental import incremental_run_stats, upsert_cnv_samples
-from conftest import ArchiveBuilder, bed_body, coverage_body, later, metrics_body, status_body
+from cnvwatch.streaming.incremental import batch_identity, delivered_files, incremental_run_stats, upsert_cnv_samples
+from conftest import T0, ArchiveBuilder, bed_body, coverage_body, later, metrics_body, status_body
 
 FEEDS = ("status_files", "metrics_files", "coverage_files", "bed_lines")
 RUNS = ("210104_A_1", "210105_A_2")
@@ -68,6 +72,33 @@ def test_run_statistics_follow_changed_fill_and_names_in_documents(spark, scratc
         assert rows(table) == rows(QcReport(b.archive(spark)).run_stats_clinical)
 
 
+def test_a_run_loses_the_record_that_an_earlier_delivery_of_another_run_gave_it(spark, scratch):
+    b = two_runs()
+    next_delivery(b, "coverage", RUNS[0], "CP2", ".coverage.json", coverage_body("CP3", 36, 90, 99, 98, 97, 44, 200))
+    incremental_run_stats(spark, b.archive(spark), batch_of(b.archive(spark)), scratch)
+    folder = b.sample_dir("Nextseq", "LynchHRD", RUNS[0], "Sample_CP2")
+    more = ArchiveBuilder()
+    for build in (b, more):
+        build.deliver("coverage", f"{folder}/CP2.coverage.json", coverage_body("CP2", 36, 90, 99, 98, 97, 44, 200), later(4), list_it=False)
+    table = incremental_run_stats(spark, b.archive(spark), batch_of(more.archive(spark)), scratch)
+    assert rows(table) == rows(QcReport(b.archive(spark)).run_stats_clinical)
+
+
+def test_a_batch_is_known_by_all_its_rows(spark):
+    def row(path, content):
+        return path, T0, content
+
+    feeds = [[row("a", "x"), row("a", "x"), row("b", None), row(None, "y")], [row("a", "x"), row("b", None), row(None, "y")], []]
+    known = []
+    for feed in feeds:
+        df = spark.createDataFrame(feed, BODY_FEED_SCHEMA)
+        ids = {batch_identity(delivered_files({"status_files": d})) for d in (df, df.orderBy(F.desc("file_path")))}
+        sums = df.agg(F.count("*"), F.expr("bit_xor(xxhash64(file_path, landed_at, content))"), F.expr("sum(pmod(xxhash64(file_path, landed_at, content), 2147483648L))")).first()
+        assert ids == {hashlib.sha256(":".join(map(str, ["status_files", *sums])).encode()).hexdigest()[:32]}
+        known += ids
+    assert len(set(known)) == 3
+
+
 def test_a_replayed_merge_starts_from_the_version_before(spark, scratch):
     b = two_runs()
     feed = b.archive(spark).status_files

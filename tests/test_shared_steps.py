@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pyarrow as pa
 from conftest import T0, ArchiveBuilder, bed_body, coverage_body, metrics_body, status_body
+from pyspark.sql import functions as F
 
 from cnvwatch.operators import cnv, predictor
-from cnvwatch.plans import sinks
+from cnvwatch.plans import sinks, streams
 from cnvwatch.plans.report import QcReport
 from cnvwatch.sources import catalog, file_tree, landing
-from cnvwatch.sources.archive import BODY_FEED_SCHEMA
+from cnvwatch.sources.archive import BODY_FEED_SCHEMA, TABLE_SCHEMAS
 from cnvwatch.streaming import feeds, incremental
 
 
@@ -97,6 +98,31 @@ def test_a_batch_searches_the_listing_once(spark, scratch, monkeypatch):
     stats = incremental.incremental_run_stats(spark, archive, incremental.split_feeds(archive, 1)[0], scratch)
     assert len(searched) == 1
     assert [r["num_samples"] for r in stats.collect()] == [3]
+
+
+def test_batches_of_one_listing_share_its_search(spark, scratch, monkeypatch):
+    searched = []
+    contents = catalog.folder_contents
+    monkeypatch.setattr(catalog, "folder_contents", lambda *a, **k: searched.append(1) or contents(*a, **k))
+    archive = _archive(spark)
+    for table in TABLE_SCHEMAS:
+        frame = {"panel_layouts": archive.layouts, "tree_entries": archive.tree}.get(table) or getattr(archive, table)
+        frame.write.parquet(f"{scratch}/{table}.parquet")
+    stats = streams.incremental_run_stats(spark, scratch, batches=2, root=archive.root)
+    assert len(searched) == 1
+    assert [r["num_samples"] for r in stats.collect()] == [3]
+
+
+def test_rows_of_a_batch_are_read_once_to_know_them_and_once_to_merge_them(spark, scratch):
+    archive = _archive(spark)
+    batch = incremental.split_feeds(archive, 1)[0]
+    rows = sum(df.count() for df in batch.values())
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda path: read.add(1) or True, "boolean")
+    incremental.incremental_run_stats(spark, archive, {table: df.where(seen("file_path")) for table, df in batch.items()}, scratch)
+    assert read.value == 2 * rows
+
+
 def test_run_statistics_are_not_computed_again_after_a_report_is_written(spark, scratch):
     report = QcReport(_archive(spark))
     sinks.write_report(report, scratch)
