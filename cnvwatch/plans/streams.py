Sample table by batches: search the listing once, store no coverage files

Symptom: upsert_cnv_samples searched the same listing for every batch and kept the text of coverage files, which its table never shows.
Evidence: From reading the code: three batches made three searches of the listing and rewrote the stored coverage files three times.
Fix: Batches share one search of the listing, and coverage deliveries only mark the folders they touch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 1348 s, shuffle 4.00 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 7.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 7889 -> 4579 s, shuffle 23.75 -> 20.53 GB, spill 4.37 -> 4.06 GB, read 48.68 -> 43.05 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 2668 -> 1829 MB; with hot keys, at 1 GB of input CPU 1982 -> 1326 s, shuffle 4.00 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 7.17 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -59,9 +59,10 @@ def upsert_cnv_samples(spark: SparkSession, data_dir: str, batches: int = 3, roo
     """The CNV sample table maintained by merging the feeds in `batches` batches."""
     base = Archive.load(spark, data_dir, root)
     state = job_dir(spark, "upsert_cnv_samples", data_dir, str(batches))
+    listed = incremental.ListedFolders(base)
     table = None
     for batch in incremental.split_feeds(base, batches):
-        table = incremental.upsert_cnv_samples(spark, base, batch, state)
+        table = incremental.upsert_cnv_samples(spark, base, batch, state, listed)
     return table
 
 

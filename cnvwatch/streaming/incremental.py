@@ -115,10 +115,13 @@ def batch_identity(files: dict[str, DataFrame]) -> str:
     return hashlib.sha256(";".join(parts).encode()).hexdigest()[:32]
 
 
-def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str) -> DataFrame:
+def upsert_cnv_samples(
+    spark: SparkSession, base: Archive, batch: dict[str, DataFrame], state_dir: str, listed: ListedFolders | None = None,
+) -> DataFrame:
     """Apply one batch of deliveries and return the maintained CNV sample table.
 
-    `base` supplies the listing and the layouts; its feeds are ignored.
+    `base` supplies the listing and the layouts; its feeds are ignored. `listed` is
+    as in `incremental_run_stats`.
     """
     state = DeliveryState(spark, state_dir)
     table = BucketedTable(spark, f"{state_dir}/cnv_samples", CNV_TABLE_SCHEMA, SAMPLE_KEY)
@@ -127,9 +130,10 @@ def upsert_cnv_samples(spark: SparkSession, base: Archive, batch: dict[str, Data
     if batch_id in state.applied():
         return table.read()
     version = table.next_version()
-    state.merge(batch, files, version)
+    # Coverage files belong to sample folders, but the table shows nothing of what they hold.
+    state.merge({name: feed for name, feed in batch.items() if name != "coverage_files"}, files, version)
     report = QcReport(state.archive(base), bed_counts=state.calls.current())
-    folders = report.sample_files
+    folders = (listed or ListedFolders(base)).files
     if version:
         folders = folders.join(touched_folders(files), "sample_dir", "left_semi")
     fresh = cnv.cnv_sample_table(folders, report.archive, with_landed=True, bed_counts=report.bed_counts).drop("sample_dir")

@@ -111,6 +111,9 @@ def test_batches_of_one_listing_share_its_search(spark, scratch, monkeypatch):
     stats = streams.incremental_run_stats(spark, scratch, batches=2, root=archive.root)
     assert len(searched) == 1
     assert [r["num_samples"] for r in stats.collect()] == [3]
+    table = streams.upsert_cnv_samples(spark, scratch, batches=2, root=archive.root)
+    assert len(searched) == 2
+    assert sorted(r["cnv_calls"] for r in table.collect()) == [3, 4, 5]
 
 
 def test_rows_of_a_batch_are_read_once_to_know_them_and_once_to_merge_them(spark, scratch):
